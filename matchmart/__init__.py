@@ -1,3 +1 @@
 """A PySpark warehouse and analytics library for esports match feeds."""
-
-__version__ = "0.1.0"

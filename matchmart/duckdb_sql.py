@@ -11,6 +11,7 @@ from pathlib import Path
 from matchmart.sources.feeds import FEED_NAMES
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENT_NAMES = frozenset(_FILES)
 
 
 def statement(name: str) -> str:

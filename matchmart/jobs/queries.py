@@ -10,11 +10,12 @@ from matchmart.jobs import dashboard, drills, extract, late_results, screening,
 from matchmart.jobs.refresh import refresh_layer
 from matchmart.jobs.stored_layers import StoredLayers, open_layer
 from matchmart.operators.joins import lookup_optional
-from matchmart.plans import dimensions
+from matchmart.plans import dimensions, normalized
 from matchmart.plans.layers import DWH, REL
 from matchmart.sources.csv_records import file_report
 from matchmart.sources.feeds import LAYOUTS, open_feeds
 from matchmart.sources.scratch import scratch_path
+from matchmart.sources.tables import TableFolder
 
 # An analyst's question across three layers: how many of each map's results reach the dashboard?
 MAP_FUNNEL_SQL = """
@@ -62,6 +63,20 @@ def stage_picks_files(spark: SparkSession, feed_dir: str) -> DataFrame:
     return staging.stage_delivered_files(records, "picks", _new_location(spark))["picks"]
 
 
+def staged_results(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stage the feeds, and read the results table back by its layer and name."""
+    location = _new_location(spark)
+    staging.stage_tables(spark, open_feeds(spark, feed_dir), location)
+    return StoredLayers(spark, location).table("staging", "results")
+
+
+def stored_matches(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store just the normalized match table with its declared types, and read it back."""
+    folder = TableFolder(spark, _new_location(spark))
+    folder.write("match", REL.tables["match"].stored(normalized.match(open_feeds(spark, feed_dir))))
+    return folder["match"]
+
+
 def screen_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Screen the feeds, and count the rows per verdict."""
     return screening.screen_feeds(spark, feed_dir, _new_location(spark))
@@ -77,6 +92,11 @@ def refresh_dwh_layer(spark: SparkSession, feed_dir: str) -> DataFrame:
     return refresh_layer(spark, DWH, feed_dir, _new_location(spark)).report()
 
 
+def dwh_rule_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Refresh the warehouse, and report how many rows break each of its rules."""
+    return refresh_layer(spark, DWH, feed_dir, _new_location(spark)).rule_report()
+
+
 def failed_refresh_keeps_layer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Publish the normalized layer from screened feeds, then refresh it from unscreened ones."""
     kept = _kept_feeds(spark, feed_dir)

@@ -47,7 +47,7 @@ def _plausible_values(training: DataFrame, stats: Sequence[str]) -> dict[str, st
 
     A lost decimal point makes a value ten times too large, so that is undone first.
     """
-    values = derive(stat_values(training, stats), stat_value="round(stat_value, 1)")
+    values = derive(stat_values(training, stats), stat_value="rint(stat_value * 10) / 10")
     quartiles = exact_quantiles(values, ["stat"], "stat_value", q1=0.25, q3=0.75).collect()
     tamed = {stat: stat for stat in stats}
     for stat, q1, q3 in quartiles:

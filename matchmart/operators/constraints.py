@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchmart.operators.aggregates import count_by, summarize
 from matchmart.operators.joins import keep_without_parent
@@ -15,13 +14,15 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return count_by(keep_all_present(df, *keys), keys).where("n_rows > 1")
 
 
-def check_references(child: DataFrame, parent: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """The foreign keys that no parent row has. A key with a null passes.
+def check_references(
+    child: DataFrame, parent: DataFrame, keys: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The foreign keys that no parent row has, counted separately for ``by``. A null passes.
 
     ``keys`` maps each child column to its parent column. The child is counted per key before the
     join, so a hot key reaches it as one row.
     """
-    used = count_by(keep_all_present(child, *keys), list(keys))
+    used = count_by(keep_all_present(child, *keys), [*keys, *by])
     known = parent.selectExpr(*(f"{theirs} AS {ours}" for ours, theirs in keys.items()))
     return keep_without_parent(used, known, list(keys))
 
@@ -32,6 +33,11 @@ def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpivot_named(nulls, columns, "column_name", "n_rows").where("n_rows > 0")
 
 
-def check_domain(df: DataFrame, column: str, allowed: Sequence[int | str]) -> DataFrame:
+def is_outside(column: str, allowed: Sequence[int]) -> str:
+    """The condition that the column holds a value other than the allowed ones. A null passes."""
+    return f"{column} NOT IN ({', '.join(map(str, allowed))})"
+
+
+def check_domain(df: DataFrame, column: str, allowed: Sequence[int]) -> DataFrame:
     """The column's values that aren't allowed. A null passes."""
-    return count_by(df.where(~F.col(column).isin(*allowed)), [column])
+    return count_by(df.where(is_outside(column, allowed)), [column])

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchmart.functions.cells import quoted
 
@@ -15,9 +16,7 @@ _COPIES_PER_PORTION = 1000
 
 def derive(df: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the input, in one projection."""
-    columns = {name: quoted(name) for name in df.columns}
-    columns.update({name: f"{sql} AS {quoted(name)}" for name, sql in expressions.items()})
-    return df.selectExpr(*columns.values())
+    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def keep_all_present(df: DataFrame, *columns: str) -> DataFrame:

@@ -27,6 +27,10 @@ class ForeignKey:
     parent: str
     columns: Mapping[str, str]
 
+    @property
+    def rule(self) -> str:
+        return f"in_{self.parent}({', '.join(self.columns)})"
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from matchmart.functions.cells import clean, clean_int, clean_text
+from matchmart.functions.cells import clean, clean_int, clean_text, quoted
 from matchmart.functions.outcomes import resolve_slot
 from matchmart.operators.aggregates import collapse_max, distinct_rows, summarize, top_k_by
 from matchmart.operators.joins import lookup_required
@@ -40,7 +40,8 @@ IS_MAP = f"map_name <> '{UNUSED_VETO_STEP}'"
 def typed(feed: DataFrame, name: str, columns: Iterable[str] | None = None) -> DataFrame:
     """The named feed with the listed columns, or all of them, read as their kinds."""
     layout = LAYOUTS[name]
-    return derive(feed, **{column: clean(column, layout[column]) for column in columns or layout})
+    read = {column: f"{clean(column, layout[column])} AS {column}" for column in columns or layout}
+    return feed.selectExpr(*(read.get(column) or quoted(column) for column in feed.columns))
 
 
 def matches(picks: DataFrame) -> DataFrame:

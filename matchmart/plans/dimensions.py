@@ -3,7 +3,10 @@
 They hold every name and id that any feed mentions, also in rows that the other tables drop.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.functions.cells import clean_text
 from matchmart.operators.aggregates import collapse_max, distinct_rows
@@ -11,7 +14,9 @@ from matchmart.operators.joins import lookup_roles
 from matchmart.operators.keys import assign_keys
 from matchmart.operators.reshape import derive, gather_values, keep_all_present, union_all
 from matchmart.plans.cleaned import typed
+from matchmart.session import concurrently
 from matchmart.sources.feeds import MAP_SLOTS, VETO_STEPS
+from matchmart.sources.scratch import materialize
 from matchmart.sources.tables import Tables
 
 TEAM_COLUMNS = {
@@ -28,6 +33,24 @@ MAP_COLUMNS = {
 }
 
 
+class Dimensions(NamedTuple):
+    """The three shared tables."""
+
+    teams: DataFrame
+    maps: DataFrame
+    events: DataFrame
+
+
+def build_dimensions(spark: SparkSession, feeds: Tables) -> Dimensions:
+    """Compute the three tables side by side, once for all that will read them."""
+    builds = {
+        "teams": partial(teams, feeds),
+        "maps": partial(maps, feeds),
+        "events": lambda: materialize(events(feeds)),
+    }
+    return Dimensions(**concurrently(spark, builds))
+
+
 def distinct_names(cells: DataFrame, column: str) -> DataFrame:
     """The distinct trimmed, non-blank names among raw cells."""
     return distinct_rows(derive(cells, **{column: clean_text(column)}), column)

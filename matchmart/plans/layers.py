@@ -1,12 +1,13 @@
-"""The two layers: which builder makes each table, and which tables must be there first."""
+"""The two layers: which builder makes each table, and which tables must be stored first."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from matchmart.plans import dimensions, normalized, warehouse
+from matchmart.plans import normalized, warehouse
 from matchmart.plans.catalog import DWH_TABLES, REL_TABLES, TableSpec
+from matchmart.plans.dimensions import Dimensions
 from matchmart.sources.tables import Tables
 
 Builders = dict[str, Callable[[], DataFrame]]
@@ -16,47 +17,38 @@ Builders = dict[str, Callable[[], DataFrame]]
 class Layer:
     """A set of tables that is published as a whole.
 
-    Each phase takes the feeds and the tables of the earlier phases, and returns builders that are
-    independent of each other.
+    ``from_feeds`` gives the builders of the tables that need only the feeds and the dimensions.
+    ``from_stored`` gives those of the remaining tables, which read the stored first ones.
     """
 
     name: str
     tables: Mapping[str, TableSpec]
-    phases: tuple[Callable[[Tables, Tables], Builders], ...]
+    from_feeds: Callable[[Tables, Dimensions], Builders]
+    from_stored: Callable[[Tables], Builders] | None = None
 
 
-def _entities(feeds: Tables, built: Tables) -> Builders:
+def _normalized_model(feeds: Tables, shared: Dimensions) -> Builders:
+    teams, maps, events = shared
     return {
-        "team": lambda: dimensions.teams(feeds),
-        "map": lambda: dimensions.maps(feeds),
-        "event": lambda: dimensions.events(feeds),
+        "team": lambda: teams,
+        "map": lambda: maps,
+        "event": lambda: events,
         "match": lambda: normalized.match(feeds),
-        "player": lambda: normalized.player(feeds),
-    }
-
-
-def _associations(feeds: Tables, built: Tables) -> Builders:
-    teams, maps = built["team"], built["map"]
-    return {
         "match_team": lambda: normalized.match_team(feeds, teams),
         "match_map": lambda: normalized.match_map(feeds, maps),
         "veto_action": lambda: normalized.veto_action(normalized.match(feeds), teams, maps),
         "economy_round": lambda: normalized.economy_round(feeds, maps),
+        "player": lambda: normalized.player(feeds),
         "player_map": lambda: normalized.player_map(feeds, teams, maps),
     }
 
 
-def _dimensions(feeds: Tables, built: Tables) -> Builders:
-    return {
-        "dim_team": lambda: dimensions.teams(feeds),
-        "dim_map": lambda: dimensions.maps(feeds),
-        "dim_event": lambda: dimensions.events(feeds),
-    }
-
-
-def _facts(feeds: Tables, built: Tables) -> Builders:
-    teams, maps = built["dim_team"], built["dim_map"]
+def _warehouse_base(feeds: Tables, shared: Dimensions) -> Builders:
+    teams, maps, events = shared
     return {
+        "dim_team": lambda: teams,
+        "dim_map": lambda: maps,
+        "dim_event": lambda: events,
         "fact_match": lambda: warehouse.fact_match(feeds, teams),
         "fact_match_map": lambda: warehouse.fact_match_map(feeds, maps),
         "fact_veto_action": lambda: warehouse.fact_veto_action(feeds, teams, maps),
@@ -65,8 +57,9 @@ def _facts(feeds: Tables, built: Tables) -> Builders:
     }
 
 
-def _star(feeds: Tables, built: Tables) -> Builders:
-    matches, played, lines = built["fact_match"], built["fact_match_map"], built["fact_player_map"]
+def _star(stored: Tables) -> Builders:
+    matches, lines = stored["fact_match"], stored["fact_player_map"]
+    played = stored["fact_match_map"]
     return {
         "dim_date": lambda: warehouse.dim_date(matches),
         "dim_player": lambda: warehouse.dim_player(lines),
@@ -75,6 +68,6 @@ def _star(feeds: Tables, built: Tables) -> Builders:
     }
 
 
-REL = Layer("rel", REL_TABLES, (_entities, _associations))
-DWH = Layer("dwh", DWH_TABLES, (_dimensions, _facts, _star))
+REL = Layer("rel", REL_TABLES, _normalized_model)
+DWH = Layer("dwh", DWH_TABLES, _warehouse_base, _star)
 LAYERS = {layer.name: layer for layer in (REL, DWH)}

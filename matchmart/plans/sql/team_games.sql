@@ -1,5 +1,5 @@
 -- Every pair of a results row and a dated picks row of its match, once for each team of picks.
-SELECT match_id, map_name, p.event_id, match_date,
+SELECT match_id, map_name, p.event_id, match_date, best_of,
        unnest([1, 2])::SMALLINT AS team_slot,
        unnest([p.team_1, p.team_2]) AS team_name,
        unnest([p.team_2, p.team_1]) AS opponent_name,

@@ -172,7 +172,7 @@ def _name_the_teams(spellings: DataFrame, links: DataFrame) -> DataFrame:
     reasons = summarize(
         links.selectExpr("explode(array(first, second)) AS folded", "first", "evidence"),
         ["folded"],
-        evidence="coalesce(min(if(folded = first, evidence, NULL)), min(evidence))",
+        evidence="coalesce(max(if(folded = first, evidence, NULL)), max(evidence))",
     )
     grouped = derive(
         lookup_optional(lookup_optional(spellings, groups, ["folded"]), reasons, ["folded"]),

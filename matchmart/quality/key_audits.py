@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from matchmart.functions.cells import clean, text_or_unknown
 from matchmart.operators.aggregates import count_by, sum_by, summarize
 from matchmart.operators.constraints import check_references, check_unique
-from matchmart.operators.joins import keep_with_parent, lookup_optional
+from matchmart.operators.joins import lookup_optional
 from matchmart.operators.reshape import derive, keep_all_present, union_all
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH, PLAYED_MAP
 from matchmart.sources.feeds import FEED_KEYS, FEED_NAMES, LAYOUTS
+from matchmart.sources.scratch import materialize
 from matchmart.sources.tables import Tables
 
 
@@ -23,22 +24,25 @@ def repeated_keys(feeds: Tables) -> DataFrame:
 
     Repeated keys are found from the key columns alone. Only their rows are compared in full.
     """
-
-    def repeated_in(feed: str) -> DataFrame:
-        key = cleaned_key(feed)
-        rows = derive(feeds[feed], **key)
-        suspects = keep_with_parent(rows, check_unique(rows, list(key)), list(key))
-        versions = count_by(suspects.selectExpr(*key, "struct(*) AS cells"), [*key, "cells"])
-        match_id, *detail = key
-        return summarize(versions, list(key), n_rows="sum(n_rows)", n_versions="count(*)").selectExpr(
-            f"'{feed}' AS feed",
-            f"{match_id} AS match_id",
-            f"string({detail[0]}) AS detail" if detail else "'' AS detail",
-            "n_rows",
-            "n_versions",
+    key = ["_feed", "_match_id", "_detail"]
+
+    def keyed(feed: str) -> DataFrame:
+        match_id, *detail = cleaned_key(feed).values()
+        return feeds[feed].selectExpr(
+            f"'{feed}' AS _feed",
+            f"{match_id} AS _match_id",
+            f"string({detail[0]}) AS _detail" if detail else "'' AS _detail",
+            "struct(*) AS cells",
         )
 
-    return union_all(map(repeated_in, FEED_NAMES))
+    rows = [keyed(feed) for feed in FEED_NAMES]
+    repeated = materialize(check_unique(union_all(df.select(*key) for df in rows), key))
+    versions = union_all(
+        count_by(df.join(repeated, key, "left_semi"), [*key, "cells"]).drop("cells") for df in rows
+    )
+    return summarize(versions, key, n_rows="sum(n_rows)", n_versions="count(*)").toDF(
+        "feed", "match_id", "detail", "n_rows", "n_versions"
+    )
 
 
 def player_identities(players: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The reports over a published layer.
+"""The reports that :mod:`matchmart.reports.kpis` defines, answered from a published layer.
 
 Facts are aggregated on their ids first, so the dimensions are joined to subtotals, not to rows.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from matchmart.operators.aggregates import count_by, summarize
@@ -36,32 +39,44 @@ def game_tallies(dwh: Tables, *keys: str) -> DataFrame:
     return star_join(tallies, dwh, *keys).withColumnRenamed("full_date", "match_date")
 
 
-def warehouse_reports(dwh: Tables) -> dict[str, DataFrame]:
-    """The six warehouse reports by name, all over the same version."""
+def top_teams(dwh: Tables) -> DataFrame:
+    return kpis.top_teams(game_tallies(dwh, "team_id"))
+
+
+def top_players(dwh: Tables) -> DataFrame:
     ratings = rating_totals(dwh["fact_player_map_star"], "player_id")
+    return kpis.top_players(star_join(ratings, dwh, "player_id"))
+
+
+def top_maps(dwh: Tables) -> DataFrame:
     played = count_by(dwh["fact_match_map"], ["map_id"], "maps_played")
-    return {
-        "top_teams": kpis.top_teams(game_tallies(dwh, "team_id")),
-        "top_players": kpis.top_players(star_join(ratings, dwh, "player_id")),
-        "top_maps": kpis.top_maps(star_join(played, dwh, "map_id")),
-        "monthly_win_rate": kpis.monthly_win_rate(game_tallies(dwh, "date_sk", "team_id")),
-        "team_map_win_rate": kpis.team_map_win_rate(game_tallies(dwh, "map_id", "team_id")),
-        "weekend_map_win_rate": kpis.weekend_map_win_rate(game_tallies(dwh, "date_sk", "map_id")),
-    }
-
-
-def normalized_reports(rel: Tables) -> dict[str, DataFrame]:
-    """The four reports of the normalized model by name, all over the same version."""
-    ratings = rating_totals(rel["player_map"], "player_id")
+    return kpis.top_maps(star_join(played, dwh, "map_id"))
+
+
+def monthly_win_rate(dwh: Tables) -> DataFrame:
+    return kpis.monthly_win_rate(game_tallies(dwh, "date_sk", "team_id"))
+
+
+def team_map_win_rate(dwh: Tables) -> DataFrame:
+    return kpis.team_map_win_rate(game_tallies(dwh, "map_id", "team_id"))
+
+
+def weekend_map_win_rate(dwh: Tables) -> DataFrame:
+    return kpis.weekend_map_win_rate(game_tallies(dwh, "date_sk", "map_id"))
+
+
+def rel_top_maps(rel: Tables) -> DataFrame:
     played = count_by(rel["match_map"], ["map_id"], "maps_played")
-    return {
-        "rel_top_maps": kpis.rel_top_maps(lookup_required(played, rel["map"], ["map_id"])),
-        "rel_top_players": kpis.rel_top_players(
-            lookup_required(ratings, rel["player"], ["player_id"])
-        ),
-        "rel_table_counts": table_counts(rel),
-        "teams_per_match": kpis.teams_per_match(rel["match_team"]),
-    }
+    return kpis.rel_top_maps(lookup_required(played, rel["map"], ["map_id"]))
+
+
+def rel_top_players(rel: Tables) -> DataFrame:
+    ratings = rating_totals(rel["player_map"], "player_id")
+    return kpis.rel_top_players(lookup_required(ratings, rel["player"], ["player_id"]))
+
+
+def teams_per_match(rel: Tables) -> DataFrame:
+    return kpis.teams_per_match(rel["match_team"])
 
 
 def table_counts(tables: Tables) -> DataFrame:
@@ -70,3 +85,25 @@ def table_counts(tables: Tables) -> DataFrame:
         df.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
         for name, df in tables.items()
     )
+
+
+class Report(NamedTuple):
+    """A report's layer, and the function that answers it from that layer's tables."""
+
+    layer: str
+    answer: Callable[[Tables], DataFrame]
+
+
+REPORTS = {
+    "top_teams": Report("dwh", top_teams),
+    "top_players": Report("dwh", top_players),
+    "top_maps": Report("dwh", top_maps),
+    "monthly_win_rate": Report("dwh", monthly_win_rate),
+    "team_map_win_rate": Report("dwh", team_map_win_rate),
+    "weekend_map_win_rate": Report("dwh", weekend_map_win_rate),
+    "dwh_table_counts": Report("dwh", table_counts),
+    "rel_top_maps": Report("rel", rel_top_maps),
+    "rel_top_players": Report("rel", rel_top_players),
+    "teams_per_match": Report("rel", teams_per_match),
+    "rel_table_counts": Report("rel", table_counts),
+}

@@ -63,14 +63,13 @@ def rel_table_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The number of rows that each of the ten normalized tables would get."""
     feeds = open_feeds(spark, feed_dir)
     # A count needs no ids. Spark sees that these names are distinct and drops every lookup.
-    tables = {
-        "team": derive(dimensions.team_names(feeds), team_id="bigint(NULL)"),
-        "map": derive(dimensions.map_names(feeds), map_id="bigint(NULL)"),
-    }
-    for phase in REL.phases:
-        builders = phase(feeds, tables)
-        tables.update({name: build() for name, build in builders.items() if name not in tables})
-    return published.table_counts(tables)
+    unnumbered = dimensions.Dimensions(
+        teams=derive(dimensions.team_names(feeds), team_id="bigint(NULL)"),
+        maps=derive(dimensions.map_names(feeds), map_id="bigint(NULL)"),
+        events=dimensions.events(feeds),
+    )
+    builders = REL.from_feeds(feeds, unnumbered)
+    return published.table_counts({name: build() for name, build in builders.items()})
 
 
 def teams_per_match(spark: SparkSession, feed_dir: str) -> DataFrame:

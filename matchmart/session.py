@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for, and concurrent Spark actions."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than planning a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates a few hundred classes; the default cache would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -40,3 +43,10 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], T]) -> Iterator[Future[T]]:
+    """Run one Spark action beside the body of the ``with`` block, which ends only after it."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))

@@ -24,14 +24,6 @@ class StoragePath:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def head(self, size: int) -> bytes:
-        """Up to ``size`` bytes from the start of the file."""
-        stream = self._file_system.open(self._path)
-        try:
-            return bytes(stream.readNBytes(size))
-        finally:
-            stream.close()
-
     def create_empty(self) -> None:
         """Create an empty file, failing if there is one. Nobody can see it half written."""
         self._file_system.create(self._path, False).close()

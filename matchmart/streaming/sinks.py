@@ -4,6 +4,7 @@ A table's location holds both its rows and the stream's checkpoint. Starting the
 same location again resumes it, after a stop or a crash, without losing or doubling a row.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -20,20 +21,23 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, while a query copies them."""
-    supplied = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in supplied:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        supplied = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in supplied:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in supplied:
+                spark.conf.unset(key)
 
 
 class LiveTable(ABC):

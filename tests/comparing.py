@@ -2,10 +2,16 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from matchmart.cli import feed_queries
 
 FEED_TABLES = ("picks", "results", "economy", "players", "results_late", "picks_csv")
 
@@ -53,12 +59,35 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: floa
             assert same, f"got {got}, wanted {wanted}; {len(missing)} rows differ"
 
 
-def assert_same_as_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """The result has exactly the statement's columns, types and rows. Returns their number."""
+class Answer(NamedTuple):
+    """A collected result: its column names with their types, and its rows."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Answer":
+        return cls(df.dtypes, rows_of(df))
+
+
+@contextmanager
+def answers_to(
+    spark: SparkSession, feed_dir: str, names: Iterable[str]
+) -> Iterator[dict[str, Future[Answer]]]:
+    """Run the named queries a few at a time; on small feeds each leaves most cores idle."""
+    queries = feed_queries()
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            name: pool.submit(lambda query: Answer.of(query(spark, feed_dir)), queries[name])
+            for name in names
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_same_as_sql(answer: Answer, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """The answer has exactly the statement's columns, types and rows."""
     expected = connection.sql(sql)
-    types = [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in df.dtypes]
-    assert df.columns == expected.columns, f"{df.columns} are not {expected.columns}"
-    assert types == [str(kind) for kind in expected.types], f"{types} are not {expected.types}"
-    actual = rows_of(df)
-    assert_same_rows(actual, expected.fetchall())
-    return len(actual)
+    columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in answer.dtypes]
+    wanted = list(zip(expected.columns, map(str, expected.types), strict=True))
+    assert columns == wanted, f"{columns} are not {wanted}"
+    assert_same_rows(answer.rows, expected.fetchall())
