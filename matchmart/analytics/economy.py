@@ -33,7 +33,10 @@ def win_rate_by_spend(maps: DataFrame, width: int = 5000, top: int = 30000) -> D
     )
     sides = mirror_sides(
         cells,
-        {("own_band", "other_band"): ("band_1", "band_2"), ("wins", "losses"): ("wins_1", "wins_2")},
+        {
+            ("own_band", "other_band"): ("band_1", "band_2"),
+            ("wins", "losses"): ("wins_1", "wins_2"),
+        },
     )
     return derive(
         sum_by(sides, ["own_band", "other_band"], "rounds", "wins"), win_rate="wins / rounds"
@@ -67,10 +70,9 @@ def comebacks(maps: DataFrame, min_deficit: int = 5) -> DataFrame:
         derive(maps, labels=f"array({', '.join(ROUND_WINNER_COLUMNS)})"),
         {("team_name", "opponent_name"): ("team_1", "team_2")},
     )
-    winners = sides.where(f"size(labels) - size(array_remove(labels, team_name)) >= {ROUNDS_TO_WIN}")
-    steps = "transform(labels, l -> CASE l WHEN opponent_name THEN 1 WHEN team_name THEN -1 ELSE 0 END)"
-    worst = f"""aggregate(
-        {steps},
+    rounds_won = "size(labels) - size(array_remove(labels, team_name))"
+    worst = """aggregate(
+        transform(labels, label -> int(label <=> opponent_name) - int(label <=> team_name)),
         struct(0 AS played, 0 AS deficit, 0 AS max_deficit, 0 AS deficit_round),
         (so_far, step) -> struct(
             so_far.played + 1 AS played,
@@ -80,5 +82,7 @@ def comebacks(maps: DataFrame, min_deficit: int = 5) -> DataFrame:
                 AS deficit_round
         )
     )"""
-    traced = winners.selectExpr(*PLAYED_MAP, "team_name", "opponent_name", f"inline(array({worst}))")
+    traced = sides.where(f"{rounds_won} >= {ROUNDS_TO_WIN}").selectExpr(
+        *PLAYED_MAP, "team_name", "opponent_name", f"inline(array({worst}))"
+    )
     return traced.where(f"max_deficit >= {min_deficit}").drop("played", "deficit")

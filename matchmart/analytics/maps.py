@@ -27,7 +27,7 @@ def side_balance(played: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def pool_trend(played: DataFrame, picks: DataFrame) -> DataFrame:
-    """Each map's plays, share and change in every month from the first with any play to the last."""
+    """Each map's plays, share and change in every month from the first with play to the last."""
     dated = with_match_date(distinct_rows(played, *PLAYED_MAP), picks)
     cell = ["month", "map_name"]
     plays = materialize(count_by(derive(dated, month="trunc(match_date, 'month')"), cell, "plays"))

@@ -43,7 +43,7 @@ def stats_cube(dated_lines: DataFrame) -> DataFrame:
 
 def event_top_players(lines: DataFrame, min_maps: int = 5, k: int = 3) -> DataFrame:
     """The best-rated players of each event, among those with enough rated maps in it."""
-    rated = derive(keep_all_present(lines, "event_id", "rating"), maps_played="1")
+    rated = derive(keep_all_present(lines, "event_id"), maps_played="int(rating IS NOT NULL)")
     means = mean_by(
         rated, ["event_id", "player_id"], "rating", "maps_played", "avg_rating", min_maps
     )
@@ -63,8 +63,8 @@ def team_stints(dated_appearances: DataFrame) -> DataFrame:
         "run_start AS first_date",
         "run_end AS last_date",
     )
-    successors = stints.selectExpr("player_id", "stint_no - 1 AS stint_no", "first_date AS valid_to")
-    return stints.join(successors, ["player_id", "stint_no"], "left")
+    later = stints.selectExpr("player_id", "stint_no - 1 AS stint_no", "first_date AS valid_to")
+    return stints.join(later, ["player_id", "stint_no"], "left")
 
 
 def teammate_pairs(appearances: DataFrame) -> DataFrame:

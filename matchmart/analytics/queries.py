@@ -7,7 +7,6 @@ from matchmart.plans import cleaned
 from matchmart.plans.dimensions import event_names
 from matchmart.reports.subtotals import star_game_tallies
 from matchmart.sources.feeds import open_feeds
-from matchmart.sources.scratch import materialize
 
 
 def head_to_head(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -68,13 +67,6 @@ def own_pick_win_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     return vetoes.win_rate_by_origin(scored, cleaned.matches(feeds["picks"]))
 
 
-def veto_advice(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """What each team should pick and ban against each opponent that it has met recently."""
-    feeds = open_feeds(spark, feed_dir)
-    recent = materialize(vetoes.recent_matches(feeds["picks"]))
-    return vetoes.advice(vetoes.rematches(recent), cleaned.scored_maps(feeds["results"]), recent)
-
-
 def round_win_rate_by_spend(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The chance of winning a round by both teams' equipment value."""
     recorded = cleaned.contested_economy_maps(open_feeds(spark, feed_dir)["economy"])

@@ -7,7 +7,8 @@ WITH means AS (
     HAVING n >= 5
 )
 SELECT event_id,
-       (row_number() OVER (PARTITION BY event_id ORDER BY avg_rating DESC, player_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY event_id ORDER BY avg_rating DESC, player_id))::INTEGER
+           AS place,
        player_id, avg_rating, n AS maps_played
 FROM means
 QUALIFY place <= 3

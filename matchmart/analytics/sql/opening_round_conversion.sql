@@ -1,7 +1,8 @@
 SELECT team_name,
        count(*) AS openings,
        count(*) FILTER (winners[n] = team_name) AS openings_won,
-       count(*) FILTER (winners[n] = team_name AND winners[n + 1] IN (team_1, team_2)) AS follow_ups,
+       count(*) FILTER (winners[n] = team_name AND winners[n + 1] IN (team_1, team_2))
+           AS follow_ups,
        count(*) FILTER (winners[n] = team_name AND winners[n + 1] = team_name) AS converted,
        converted / nullif(follow_ups, 0) AS conversion_rate
 FROM (

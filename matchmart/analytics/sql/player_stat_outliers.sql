@@ -1,6 +1,7 @@
 WITH stat_values AS (
     SELECT player_id, match_id, map_name,
-           unnest(['kills', 'assists', 'deaths']) AS stat, unnest([kills, assists, deaths]) AS stat_value
+           unnest(['kills', 'assists', 'deaths']) AS stat,
+           unnest([kills, assists, deaths]) AS stat_value
     FROM player_lines
 ), centred AS (
     SELECT *, median(stat_value::DOUBLE) OVER (PARTITION BY player_id, stat) AS median_value

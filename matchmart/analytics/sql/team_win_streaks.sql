@@ -1,9 +1,11 @@
 WITH outcomes AS (
-    SELECT team_name, match_date, match_id, count(*) FILTER (won) > count(*) FILTER (lost) AS victory
+    SELECT team_name, match_date, match_id,
+           count(*) FILTER (won) > count(*) FILTER (lost) AS victory
     FROM team_maps JOIN match_dates USING (match_id)
     GROUP BY 1, 2, 3
 ), numbered AS (
-    SELECT *, sum(if(victory, 0, 1)) OVER (PARTITION BY team_name ORDER BY match_date, match_id) AS run
+    SELECT *, sum(if(victory, 0, 1)) OVER (PARTITION BY team_name ORDER BY match_date, match_id)
+               AS run
     FROM outcomes
 ), runs AS (
     SELECT team_name, run, count(*) AS n, count(*) FILTER (victory) AS wins,

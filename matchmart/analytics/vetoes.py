@@ -1,16 +1,12 @@
-"""Vetoes: what teams ban and pick, how it turns out, and what they should do next."""
+"""Vetoes: what teams ban and pick, and how it turns out."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchmart.operators.aggregates import count_by, distinct_rows, summarize, top_k
+from matchmart.operators.aggregates import distinct_rows, summarize
 from matchmart.operators.joins import keep_with_parent, lookup_optional, lookup_required
-from matchmart.operators.keys import column_bounds
-from matchmart.operators.ordered import over
-from matchmart.operators.reshape import derive, mirror_sides, unpivot_sides
+from matchmart.operators.reshape import derive, unpivot_sides
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH, PLAYED_MAP
-from matchmart.sources.scratch import materialize
 
 TEAM_MAP = ("team_name", "map_name")
 
@@ -46,8 +42,9 @@ def with_pickers(scored: DataFrame, match_rows: DataFrame) -> DataFrame:
     """Add ``picked_1`` and ``picked_2``: whether that team, found by name, picked the map."""
     picked = choices(match_rows)
     for slot in (1, 2):
-        by_team = picked.selectExpr(*PLAYED_MAP, f"team_name AS team_{slot}", f"true picked_{slot}")
-        scored = lookup_optional(scored, by_team, [*PLAYED_MAP, f"team_{slot}"])
+        team = f"team_{slot}"
+        by_team = picked.selectExpr(*PLAYED_MAP, f"team_name AS {team}", f"true AS picked_{slot}")
+        scored = lookup_optional(scored, by_team, [*PLAYED_MAP, team])
     return derive(scored, picked_1="picked_1 IS NOT NULL", picked_2="picked_2 IS NOT NULL")
 
 
@@ -77,87 +74,3 @@ def win_rate_by_origin(scored: DataFrame, match_rows: DataFrame) -> DataFrame:
         wins="count_if(won)",
         win_rate="count_if(won) / count(*)",
     )
-
-
-def recent_matches(picks: DataFrame, days: int = 180) -> DataFrame:
-    """The meetings of the last ``days`` before the feed's latest date."""
-    meetings = cleaned.meetings(picks)
-    latest = column_bounds(meetings, "match_date").select("highest").scalar()
-    return meetings.where(F.datediff(latest, "match_date") <= days)
-
-
-def rematches(meetings: DataFrame) -> DataFrame:
-    """The distinct pairs of ``team_name`` and ``opponent_name`` that met, in both directions."""
-    sides = mirror_sides(meetings, {("team_name", "opponent_name"): ("team_1", "team_2")})
-    return distinct_rows(sides, "team_name", "opponent_name")
-
-
-def advice(
-    fixtures: DataFrame,
-    scored: DataFrame,
-    recent: DataFrame,
-    pool_size: int = 7,
-    prior_maps: int = 8,
-) -> DataFrame:
-    """The map to pick and the map to ban for each fixture of ``team_name`` and ``opponent_name``.
-
-    The pool is the ``pool_size`` maps that the ``recent`` matches veto most, and those matches also
-    show the opponent's habits. A team's odds on a map come from its record there, drawn towards
-    its overall record by ``prior_maps`` imagined maps; the two teams' odds give a win chance. The
-    *edge* of a map is that chance less the pool's average. The advice is to pick the greatest edge,
-    discounted by how often the opponent bans the map, and to ban the greatest deficit among the
-    rest, weighted by how often the opponent picks it.
-    """
-    fixture = ["team_name", "opponent_name"]
-    named = count_by(cleaned.taken_veto_steps(recent), ["map_name"])
-    pool = top_k(named, "n_rows", pool_size, "map_name").agg(F.collect_list("map_name")).scalar()
-    options = fixtures.withColumn("pool", pool).selectExpr(*fixture, "explode(pool) AS map_name")
-
-    on_map = materialize(
-        summarize(cleaned.team_maps(scored), TEAM_MAP, maps="count(*)", wins="count_if(won)")
-    )
-    overall = summarize(
-        on_map, ["team_name"], usual=f"(sum(wins) + {prior_maps} / 2) / (sum(maps) + {prior_maps})"
-    )
-    rate = f"(coalesce(wins, 0) + {prior_maps} * coalesce(usual, 0.5D)) / (coalesce(maps, 0) + {prior_maps})"
-    for side, odds in (("team_name", "own_odds"), ("opponent_name", "other_odds")):
-        options = lookup_optional(options, overall.withColumnRenamed("team_name", side), [side])
-        options = lookup_optional(
-            options, on_map.withColumnRenamed("team_name", side), [side, "map_name"]
-        )
-        options = derive(options, **{odds: f"{rate} / (1 - {rate})"}).drop("usual", "maps", "wins")
-
-    habits = preferences(recent).withColumnRenamed("team_name", "opponent_name")
-    options = derive(
-        lookup_optional(options, habits, ["opponent_name", "map_name"]),
-        chance="own_odds / (own_odds + other_odds)",
-        ban_rate="coalesce(ban_rate, 0)",
-        pick_rate="coalesce(pick_rate, 0)",
-    )
-    return _best_pick_and_ban(options, fixture, pool_size)
-
-
-def _best_pick_and_ban(options: DataFrame, fixture: list[str], pool_size: int) -> DataFrame:
-    # Habits can change, so no map's weight falls below an even share of the pool.
-    edge = f"round(chance - avg(chance) {over(fixture)}, 9)"
-    valued = derive(
-        options,
-        gain=f"{edge} * (1 - ban_rate + 1 / {pool_size})",
-        threat=f"-{edge} * (pick_rate + 1 / {pool_size})",
-    )
-    picked = derive(valued, pick=f"max(struct(gain, map_name, chance, ban_rate)) {over(fixture)}")
-    chosen = summarize(
-        picked,
-        fixture,
-        pick="max(pick)",
-        ban="max(if(map_name <> pick.map_name, struct(threat, map_name, chance, pick_rate), NULL))",
-    )
-    return chosen.selectExpr(
-        *fixture,
-        "pick.map_name AS pick_map",
-        "pick.chance AS pick_win_chance",
-        "pick.ban_rate AS opponent_ban_rate",
-        "ban.map_name AS ban_map",
-        "ban.chance AS ban_win_chance",
-        "ban.pick_rate AS opponent_pick_rate",
-    )

@@ -99,14 +99,10 @@ _READERS = {
     Kind.FLAG: clean_bool,
 }
 
-# For each kind that can be malformed: the cell holds something, and isn't plainly readable.
-_DOUBTFUL = {
-    Kind.ID: "octet_length({0}) > 18 AND {0} RLIKE '[0-9]'",
-    Kind.INTEGER: "octet_length({0}) > 9 AND {0} RLIKE '[0-9]'",
-    Kind.DECIMAL: r"{0} NOT RLIKE r'^[0-9]{{1,9}}[.][0-9]*\z' AND {0} RLIKE '[0-9.-]'",
-    Kind.DATE: "trim({0}) <> ''",
-}
-FALLIBLE_KINDS = tuple(_DOUBTFUL)
+FALLIBLE_KINDS = (Kind.ID, Kind.INTEGER, Kind.DECIMAL, Kind.DATE)
+
+# A cell of at most this many characters cannot overflow.
+_SAFE_LENGTH = {Kind.ID: 18, Kind.INTEGER: 9, Kind.DECIMAL: 11}
 
 
 def clean(cell: str, kind: Kind) -> str:
@@ -114,8 +110,29 @@ def clean(cell: str, kind: Kind) -> str:
     return cell if kind is Kind.TEXT else _READERS[kind](cell)
 
 
+def has_value(cell: str, kind: Kind) -> str:
+    """True if the raw cell doesn't read as null.
+
+    Spark moves a filter on a cleaned value below the cleaning, and so would clean every cell
+    twice. This test settles the usual cell by comparing bytes, and its null test reaches the scan.
+    """
+    if kind is Kind.NAME:
+        return f"({cell} IS NOT NULL AND trim({cell}) <> '')"
+    readable = f"{clean(cell, kind)} IS NOT NULL"
+    if kind in _SAFE_LENGTH:
+        readable = f"({_is_plainly_a_number(cell, kind)} OR {readable})"
+    return f"({cell} IS NOT NULL AND {readable})"
+
+
+def _is_plainly_a_number(cell: str, kind: Kind) -> str:
+    # The colon follows the nine, so these bounds hold exactly for text that starts with a digit.
+    plain = f"{cell} >= '0' AND {cell} < ':' AND octet_length({cell}) <= {_SAFE_LENGTH[kind]}"
+    if kind is Kind.DECIMAL:
+        plain += f" AND NOT contains({cell}, '-') AND substring_index({cell}, '.', 2) = {cell}"
+    return plain
+
+
 def is_malformed(cell: str, kind: Kind) -> str:
     """True for an overflow, a leftover such as ``1.2.3``, or a day that doesn't exist."""
-    return (
-        f"({cell} IS NOT NULL AND {_DOUBTFUL[kind].format(cell)} AND {clean(cell, kind)} IS NULL)"
-    )
+    something = f"[{KEPT_CHARACTERS[kind]}]" if kind in KEPT_CHARACTERS else "[^ ]"
+    return f"({cell} IS NOT NULL AND NOT {has_value(cell, kind)} AND {cell} RLIKE '{something}')"

@@ -1,4 +1,4 @@
-"""Quotients and bands."""
+"""Quotients, bands and bounds."""
 
 
 def safe_ratio(numerator: str, denominator: str) -> str:
@@ -19,3 +19,13 @@ def rounded_mean(total: str, count: str) -> str:
 def band(value: str, width: int, top: int) -> str:
     """A non-negative integer rounded down to a multiple of ``width``; ``top`` for larger ones."""
     return f"if({value} >= {top}, {top}, {value} - {value} % {width})"
+
+
+def clamp(value: str, lowest: float, highest: float) -> str:
+    """The non-null value as a double, moved into the range if it lies outside."""
+    return f"greatest({lowest!r}D, least({highest!r}D, {value}))"
+
+
+def logistic(log_odds: str) -> str:
+    """The probability that belongs to the log-odds."""
+    return f"(1 / (1 + exp(-({log_odds}))))"

@@ -19,7 +19,8 @@ WITH judged AS (
                      count(*) OVER (PARTITION BY match_id, map_id, team_id) > 1 OR event_id IS NULL
               FROM fact_team_map_result
     UNION ALL SELECT 'fact_player_map_star',
-                     count(*) OVER (PARTITION BY match_id, map_id, player_id) > 1 OR event_id IS NULL
+                     count(*) OVER (PARTITION BY match_id, map_id, player_id) > 1
+                         OR event_id IS NULL
               FROM fact_player_map_star
     UNION ALL SELECT unnest(['dim_team', 'dim_map', 'dim_event', 'dim_date', 'dim_player',
                              'fact_match', 'fact_match_map', 'fact_veto_action',

@@ -4,6 +4,7 @@ WITH unseen AS (
 )
 SELECT team_name, team_id, team_id AS previous_id, false AS is_new FROM dim_team
 UNION ALL
-SELECT team_name, (SELECT count(*) FROM dim_team) + row_number() OVER (ORDER BY team_name), NULL, true
+SELECT team_name, (SELECT count(*) FROM dim_team) + row_number() OVER (ORDER BY team_name), NULL,
+       true
 FROM unseen
 WHERE team_name IS NOT NULL

@@ -1,4 +1,5 @@
-SELECT * REPLACE (max(player_name) OVER same_id AS player_name, max(country) OVER same_id AS country)
+SELECT * REPLACE (max(player_name) OVER same_id AS player_name,
+                  max(country) OVER same_id AS country)
 FROM (
     SELECT DISTINCT * FROM players t
     WHERE to_json(t)::VARCHAR IN (SELECT cells FROM row_verdicts WHERE verdict = 'kept')

@@ -1,5 +1,6 @@
 WITH both_states AS (
-    SELECT false AS merged, match_id, result_1, result_2 FROM typed_results WHERE map_name IS NOT NULL
+    SELECT false AS merged, match_id, result_1, result_2
+    FROM typed_results WHERE map_name IS NOT NULL
     UNION ALL SELECT true, match_id, result_1, result_2 FROM upsert_late_results
 ), games AS (
     SELECT merged, strftime(match_date, '%Y-%m') AS year_month,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from matchmart.analytics import vetoes
 from matchmart.analytics.teams import sum_of_earlier_days
+from matchmart.functions.ratios import clamp
 from matchmart.models.regression import fit_logistic
 from matchmart.operators.aggregates import count_by, summarize
 from matchmart.operators.joins import lookup_optional
@@ -35,9 +36,8 @@ def forecast_map_winners(feeds: Tables) -> DataFrame:
     """
     decided = cleaned.dated_scored_maps(feeds).where("result_1 <> result_2")
     ranks = cleaned.match_summaries(feeds["results"]).select("match_id", "rank_1", "rank_2")
-    known = vetoes.with_pickers(
-        lookup_optional(decided, ranks, MATCH), cleaned.matches(feeds["picks"])
-    )
+    vetoed = vetoes.with_pickers(decided, cleaned.matches(feeds["picks"]))
+    known = lookup_optional(vetoed, ranks, MATCH)
     maps, span = materialize_measured(known, year=_LATEST_YEAR)
     examples = materialize(_with_form(_with_form(maps, maps, "form"), maps, "map_form", "map_name"))
     earlier = examples.where(f"year(match_date) < {span['year']}")
@@ -49,7 +49,7 @@ def forecast_map_winners(feeds: Tables) -> DataFrame:
 
 def _with_form(examples: DataFrame, maps: DataFrame, out: str, *per: str) -> DataFrame:
     """Add each slot's mean margin on earlier days, drawn towards zero while there are few maps."""
-    lead = f"greatest(-{_WIDEST_MARGIN}, least({_WIDEST_MARGIN}, result_1 - result_2))"
+    lead = clamp("result_1 - result_2", -_WIDEST_MARGIN, _WIDEST_MARGIN)
     sides = unpivot_sides(maps, team_name=("team_1", "team_2"), margin=(lead, f"-{lead}"))
     keys = ["team_name", *per]
     days = summarize(sides, [*keys, "match_date"], maps="count(*)", margin="sum(margin)")
@@ -67,10 +67,8 @@ def forecast_picks(picks: DataFrame, half_life_days: int = 365) -> DataFrame:
     It is the map that the team picked most on earlier days, with a pick's weight halving every
     ``half_life_days``. For a team's first pick it is the favourite of all teams together.
     """
-    choices, span = materialize_measured(
-        cleaned.with_match_date(vetoes.choices(cleaned.matches(picks)), picks).where(cleaned.IS_MAP),
-        year=_LATEST_YEAR,
-    )
+    picked = vetoes.choices(cleaned.matches(picks)).where(cleaned.IS_MAP)
+    choices, span = materialize_measured(cleaned.with_match_date(picked, picks), year=_LATEST_YEAR)
     # A null chooser stands for all teams together.
     choosers = choices.selectExpr("*", "explode(array(team_name, NULL)) AS chooser")
     weight = f"pow(2, datediff(match_date, make_date({span['year']}, 1, 1)) / {half_life_days})"
@@ -97,4 +95,4 @@ def _favourites_before(choices: DataFrame, weight: str) -> DataFrame:
     scores = derive(days, score=f"sum(n_rows * {weight}) {so_far}")
     leaders = summarize(scores, ["chooser", "match_date"], best="max(struct(score, map_name))")
     before = over(["chooser"], ["match_date"], BEFORE_THIS_ROW)
-    return leaders.selectExpr("chooser", "match_date", f"(max(best) {before}).map_name AS favourite")
+    return derive(leaders, favourite=f"(max(best) {before}).map_name").drop("best")

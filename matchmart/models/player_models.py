@@ -7,10 +7,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from matchmart.analytics.players import stat_medians, stat_values
+from matchmart.functions.ratios import clamp
 from matchmart.models.regression import HELD_OUT_MATCH, fit_linear
 from matchmart.operators.aggregates import sole_rows, summarize
 from matchmart.operators.ordered import exact_quantiles
 from matchmart.operators.reshape import derive, keep_all_present
+from matchmart.plans.cleaned import player_lines
 from matchmart.sources.scratch import materialize, materialize_measured
 
 LINE = ("match_id", "map_name", "player_id")
@@ -52,20 +54,20 @@ def _plausible_values(training: DataFrame, stats: Sequence[str]) -> dict[str, st
     tamed = {stat: stat for stat in stats}
     for stat, q1, q3 in quartiles:
         if q1 < q3:
-            low, high = (f"{fence!r}D" for fence in (q1 - _FENCE * (q3 - q1), q3 + _FENCE * (q3 - q1)))
-            tamed[stat] = f"greatest({low}, least({high}, if({stat} > {high}, {stat} / 10, {stat})))"
+            low, high = q1 - _FENCE * (q3 - q1), q3 + _FENCE * (q3 - q1)
+            tamed[stat] = clamp(f"if({stat} > {high!r}D, {stat} / 10, {stat})", low, high)
     return tamed
 
 
 def style_clusters(
-    lines: DataFrame, n_styles: int = 4, min_lines: int = 30, seed: int = 1
+    player_rows: DataFrame, n_styles: int = 4, min_lines: int = 30, seed: int = 1
 ) -> DataFrame:
     """Each regular player's median statistics, and the k-means ``cluster`` that they fall into.
 
     The medians are scaled to unit variance, and any that is the same for all players is ignored.
     """
-    medians = stat_medians(stat_values(keep_all_present(lines, *STYLE_STATS), STYLE_STATS))
-    columns = {f"median_{stat}": f"max(if(stat = '{stat}', median_value, NULL))" for stat in STYLE_STATS}
+    medians = stat_medians(stat_values(player_lines(player_rows, *STYLE_STATS), STYLE_STATS))
+    columns = {f"median_{s}": f"max(if(stat = '{s}', median_value, NULL))" for s in STYLE_STATS}
     regulars, spreads = materialize_measured(
         summarize(medians, ["player_id"], n_lines="max(n_values)", **columns).where(
             f"n_lines >= {min_lines}"

@@ -1,10 +1,12 @@
-"""Each model trained on a folder of feeds, with its output for the rows that it did not see."""
+"""Each model trained on a folder of feeds, and applied to it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.models import forecasts, player_models, round_wins
+from matchmart.models.veto_advice import advise, recent_meetings, rematches
 from matchmart.plans import cleaned
 from matchmart.sources.feeds import open_feeds
+from matchmart.sources.scratch import materialize
 
 
 def round_win_model(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -31,4 +33,11 @@ def estimate_missing_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
 def player_style_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The regular players in four styles, by their typical kills, assists, deaths and damage."""
     rows = cleaned.player_rows(open_feeds(spark, feed_dir)["players"])
-    return player_models.style_clusters(cleaned.player_lines(rows))
+    return player_models.style_clusters(rows)
+
+
+def veto_advice(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What each team should pick and ban against each opponent that it has met recently."""
+    feeds = open_feeds(spark, feed_dir)
+    recent = materialize(recent_meetings(feeds["picks"]))
+    return advise(rematches(recent), cleaned.scored_maps(feeds["results"]), recent)

@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
+from matchmart.functions.ratios import clamp, logistic
 from matchmart.sources.scratch import materialize_measured
 
 # Matches whose id is divisible by five are never trained on, so that a model can be judged.
@@ -30,8 +31,7 @@ def fit_logistic(
     """The probability that the boolean ``label`` is true, kept strictly between 0 and 1."""
     log_odds = "coalesce(ln((sum(label * weight) + 1) / (sum((1 - label) * weight) + 1)), 0)"
     predictor = _fit(examples, label, features, weight, "binomial", log_odds)
-    probability = f"1 / (1 + exp(-{predictor}))"
-    return f"greatest({_LEAST_PROBABILITY}D, least(1 - {_LEAST_PROBABILITY}D, {probability}))"
+    return clamp(logistic(predictor), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
 
 
 def _fit(
@@ -42,7 +42,7 @@ def _fit(
     family: str,
     constant: str,
 ) -> str:
-    """The fitted linear predictor, or the aggregate ``constant`` if there is too little to learn."""
+    """The fitted linear predictor, or the aggregate ``constant`` with too little to learn."""
     inputs = {f"x{i}": feature for i, feature in enumerate(features)}
     columns = {"label": label, "weight": weight, **inputs}
     rows, seen = materialize_measured(

@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame
 
 from matchmart.functions.dates import month_label
+from matchmart.functions.ratios import clamp, logistic
 from matchmart.operators.aggregates import summarize
 from matchmart.operators.graphs import pagerank
 from matchmart.operators.joins import lookup_roles
@@ -24,7 +25,9 @@ ELO_GAIN = 32
 # A month with more maps than this moves a rating only as far as this many would.
 ELO_FULL_MONTH = 10
 
-_MOMENTUM = 0.3
+# With full steps, two teams that play only each other would overshoot in turns.
+_FIRST_STEP_SIZE = 0.85
+_LONGEST_STEP = 2
 
 
 def _decided_pairings(scored: DataFrame) -> DataFrame:
@@ -35,7 +38,8 @@ def _decided_pairings(scored: DataFrame) -> DataFrame:
 
 def _with_both(pairings: DataFrame, teams: DataFrame, column: str) -> DataFrame:
     """Add the team's value of the column as ``own`` and the opponent's as ``other``."""
-    return lookup_roles(pairings, teams, "team_name", column, own="team_name", other="opponent_name")
+    roles = {"own": "team_name", "other": "opponent_name"}
+    return lookup_roles(pairings, teams, "team_name", column, **roles)
 
 
 def team_pagerank(scored: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -64,7 +68,8 @@ def monthly_elo(dated_scored: DataFrame) -> DataFrame:
     ratings = pairings.limit(0).selectExpr("team_name", "year_month", "maps", "0D AS rating")
     own, other = (f"coalesce({side}, {ELO_START})" for side in ("own", "other"))
     for month in calendar["months"]:
-        played = _with_both(pairings.where(f"year_month = '{month}'"), ratings, "rating").selectExpr(
+        of_month = pairings.where(f"year_month = '{month}'")
+        played = _with_both(of_month, ratings, "rating").selectExpr(
             "team_name",
             "maps",
             f"{own} AS rating",
@@ -88,43 +93,36 @@ def fit_strengths(scored: DataFrame, tolerance: float = 0.005, max_steps: int =
     """Bradley-Terry strengths with a standard normal prior.
 
     A team beats another with the logistic function of their difference in strength. All teams take
-    a Newton step at once, with momentum, and the steps shrink whenever the likelihood falls. The
-    fit ends when no team's gradient exceeds ``tolerance`` times its number of maps.
+    a damped Newton step at once, and the steps shrink whenever the likelihood falls. The fit ends
+    when no team's gradient exceeds ``tolerance`` times its number of maps.
     """
     pairings = derive(_decided_pairings(scored), maps="wins + losses")
-    guesses = pairings.limit(0).selectExpr("team_name", "struct(0D AS now, 0D AS before) AS guess")
-    step_size, last_objective = 1.0, -math.inf
+    guessed = derive(pairings, own="0D", other="0D")
+    step_size, last_objective = _FIRST_STEP_SIZE, -math.inf
     for _ in range(max_steps):
         teams, fit = materialize_measured(
-            _evaluate_strengths(pairings, guesses),
+            _evaluate_strengths(guessed),
             worst="coalesce(max(abs(gradient) / maps), 0)",
             objective="sum(log_likelihood - strength * strength / 2)",
         )
         if fit["worst"] <= tolerance:
             return teams.select("team_name", "maps", "wins", "strength", "expected_wins")
-        momentum = _MOMENTUM
         if fit["objective"] <= last_objective:
-            step_size, momentum = step_size * 0.7, 0.0
+            step_size /= 2
         last_objective = fit["objective"]
-        newton = "greatest(-2, least(2, gradient / curvature))"
-        moved = f"strength + {step_size!r}D * {newton} + {momentum!r}D * (strength - before)"
-        guesses = teams.selectExpr("team_name", f"struct({moved} AS now, strength AS before) AS guess")
+        step = clamp(f"{step_size!r}D * gradient / curvature", -_LONGEST_STEP, _LONGEST_STEP)
+        guessed = _with_both(pairings, derive(teams, strength=f"strength + {step}"), "strength")
     raise RuntimeError(f"The strengths did not converge in {max_steps} steps.")
 
 
-def _evaluate_strengths(pairings: DataFrame, guesses: DataFrame) -> DataFrame:
-    """Each team's share of the likelihood, and its first two derivatives, at the guesses."""
-    chances = derive(
-        _with_both(pairings, guesses, "guess"),
-        chance="1 / (1 + exp(coalesce(other.now - own.now, 0)))",
-    )
+def _evaluate_strengths(pairings: DataFrame) -> DataFrame:
+    """Each team's share of the likelihood and its first two derivatives, at given strengths."""
     teams = summarize(
-        chances,
+        derive(pairings, chance=logistic("own - other")),
         ["team_name"],
         maps="sum(maps)",
         wins="sum(wins)",
-        strength="coalesce(max(own.now), 0)",
-        before="coalesce(max(own.before), 0)",
+        strength="max(own)",
         expected_wins="sum(maps * chance)",
         curvature="1 + sum(maps * chance * (1 - chance))",
         log_likelihood="sum(wins * ln(chance))",

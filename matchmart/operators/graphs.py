@@ -30,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     contractions = []
     for seed in count():
         ends = mirror_sides(links, {("node", "neighbour"): ("a", "b")})
-        lots = [f"struct(xxhash64({end}, {seed}) AS lot, {end} AS node)" for end in ("node", "neighbour")]
-        leaders = materialize(summarize(ends, ["node"], leader=f"min(least({', '.join(lots)})).node"))
+        own, other = (f"struct(xxhash64({n}, {seed}), {n} AS node)" for n in ("node", "neighbour"))
+        leaders = materialize(summarize(ends, ["node"], leader=f"min(least({own}, {other})).node"))
         contractions.append(leaders)
         moved = lookup_roles(links, leaders, "node", "leader", x="a", y="b").where("x <> y")
         links, left = materialize_measured(

@@ -16,8 +16,8 @@ def forget_partitioning(df: DataFrame) -> DataFrame:
     """The same partitions, unmoved, without the planner's knowledge of their key.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and
-    nothing after it relies on the join's partitioning. An input that was just grouped by the join
-    key would skip its shuffle, and so pin all rows of a hot key to one task.
+    nothing after it relies on the join's partitioning. Grouping by the join key just before or
+    after the join would share its shuffle, and so pin all rows of a hot key to one task.
     """
     return df.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 

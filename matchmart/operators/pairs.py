@@ -1,4 +1,4 @@
-"""Pairs of rows, for results that are themselves lists of pairs. No pair is formed to be dropped."""
+"""Results that are themselves lists of pairs, at a cost that follows the pairs they hold."""
 
 from collections.abc import Sequence
 

@@ -107,7 +107,8 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     row are neither one array nor one task's work.
     """
     wanted = derive(df, _times=times).where("_times > 0")
-    portions = wanted.selectExpr("*", f"explode(sequence(_times, 1, -{_COPIES_PER_PORTION})) AS _left")
+    countdown = f"sequence(_times, 1, -{_COPIES_PER_PORTION})"
+    portions = wanted.selectExpr("*", f"explode({countdown}) AS _left")
     copies = portions.hint("rebalance").selectExpr(
         "*", f"explode(array_repeat(0, int(least(_left, {_COPIES_PER_PORTION})))) AS _copy"
     )

@@ -192,7 +192,8 @@ DWH_TABLES = {
         foreign_keys=_OF_A_MATCH_AND_MAP,
     ),
     "fact_player_map": TableSpec(
-        f"match_id bigint, map_id bigint, {_PLAYER}, team_id bigint, opponent_name string, {_STATS}",
+        f"match_id bigint, map_id bigint, {_PLAYER}, team_id bigint, "
+        f"opponent_name string, {_STATS}",
         key=("match_id", "map_id", "player_id"),
         foreign_keys=(*_OF_A_MATCH_AND_MAP, _to("dim_team", "team_id")),
     ),

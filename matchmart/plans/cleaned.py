@@ -1,21 +1,20 @@
 """Typed views of the raw feeds, shared by the layers, the reports and the streams.
 
 A view cleans every column and lets Spark prune those that a query doesn't use. Repeated feed rows
-stay repeated unless a view says that it is distinct.
+stay repeated unless a view says that it is distinct. Where a view takes ``required`` columns, it
+keeps only the rows that also have those values.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchmart.functions.cells import clean, clean_int, clean_text, quoted
-from matchmart.functions.outcomes import resolve_slot
-from matchmart.operators.aggregates import collapse_max, distinct_rows, summarize, top_k_by
-from matchmart.operators.joins import lookup_required
+from matchmart.functions.cells import Kind, clean, clean_int, has_value, quoted
+from matchmart.operators.aggregates import collapse_max, summarize, top_k_by
+from matchmart.operators.joins import forget_partitioning, lookup_required
 from matchmart.operators.reshape import (
     derive,
     keep_all_present,
-    keep_any_present,
     mirror_sides,
     unpivot_groups,
     unpivot_indexed,
@@ -36,29 +35,41 @@ SCORE_COLUMNS = ("team_1", "team_2", "result_1", "result_2")
 LINEUP_SIZE = 5
 IS_MAP = f"map_name <> '{UNUSED_VETO_STEP}'"
 
+_HAS_VALUES = [has_value(value, Kind.INTEGER) for value in ("t1_value", "t2_value")]
 
-def typed(feed: DataFrame, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """The named feed with the listed columns, or all of them, read as their kinds."""
-    layout = LAYOUTS[name]
-    read = {column: f"{clean(column, layout[column])} AS {column}" for column in columns or layout}
-    return feed.selectExpr(*(read.get(column) or quoted(column) for column in feed.columns))
 
+def typed(
+    feed: DataFrame, name: str, required: Sequence[str] = (), only: Sequence[str] | None = None
+) -> DataFrame:
+    """The named feed's rows that have all ``required`` values, with cells read as their kinds.
 
-def matches(picks: DataFrame) -> DataFrame:
+    If ``only`` is given, the columns that are neither in it nor required stay raw.
+    """
+    layout = LAYOUTS[name]
+    read = {column: clean(column, layout[column]) for column in (layout if only is None else only)}
+    for column in required:
+        read[column] = clean(column, layout[column])
+        if layout[column] is Kind.ID:
+            # The default is never taken. It spares every join on the id a null test of its own.
+            read[column] = f"coalesce({read[column]}, -1)"
+    if required:
+        feed = feed.where(" AND ".join(has_value(column, layout[column]) for column in required))
+    return feed.selectExpr(*(f"{read[c]} AS {c}" if c in read else quoted(c) for c in feed.columns))
+
+
+def matches(picks: DataFrame, *required: str) -> DataFrame:
     """The picks rows that have a match id. They decide which matches exist."""
-    return keep_all_present(typed(picks, "picks"), "match_id").withColumnRenamed(
-        "date", "match_date"
-    )
+    return typed(picks, "picks", ["match_id", *required]).withColumnRenamed("date", "match_date")
 
 
 def paired_matches(picks: DataFrame) -> DataFrame:
     """The :func:`matches` that name both teams, which is what the warehouse requires."""
-    return keep_all_present(matches(picks), "team_1", "team_2")
+    return matches(picks, "team_1", "team_2")
 
 
 def dated_matches(picks: DataFrame) -> DataFrame:
     """The :func:`paired_matches` that have a date, which is what the star schema requires."""
-    return keep_all_present(paired_matches(picks), "match_date")
+    return matches(picks, "team_1", "team_2", "date")
 
 
 def meetings(picks: DataFrame) -> DataFrame:
@@ -73,7 +84,7 @@ def meetings(picks: DataFrame) -> DataFrame:
 def with_match_date(df: DataFrame, picks: DataFrame) -> DataFrame:
     """Add the earliest picks date of each row's match; rows of undated matches are dropped."""
     dates = summarize(matches(picks), MATCH, match_date="min(match_date)")
-    return lookup_required(df, keep_all_present(dates, "match_date"), MATCH)
+    return forget_partitioning(lookup_required(df, keep_all_present(dates, "match_date"), MATCH))
 
 
 def veto_steps(match_rows: DataFrame, **of_team: str) -> DataFrame:
@@ -88,7 +99,7 @@ def veto_steps(match_rows: DataFrame, **of_team: str) -> DataFrame:
             "action_idx": str(number),
             "action_type": f"'{step.action_type}'",
             "map_name": step.column,
-            **{name: sql.format(step.team) if step.team else "NULL" for name, sql in of_team.items()},
+            **{out: c.format(step.team) if step.team else "NULL" for out, c in of_team.items()},
         }
         for number, step in enumerate(VETO_STEPS, start=1)
     ]
@@ -100,22 +111,22 @@ def taken_veto_steps(match_rows: DataFrame) -> DataFrame:
     return veto_steps(match_rows).where(IS_MAP)
 
 
-def played_maps(results: DataFrame) -> DataFrame:
+def played_maps(results: DataFrame, *required: str) -> DataFrame:
     """The results rows that have a match id and a map."""
-    rows = typed(results, "results").withColumnRenamed("_map", "map_name")
-    return keep_all_present(rows, *PLAYED_MAP)
+    rows = typed(results, "results", ["match_id", "_map", *required])
+    return rows.withColumnRenamed("_map", "map_name")
 
 
 def match_summaries(results: DataFrame) -> DataFrame:
     """One row per match, with the greatest map wins, ranks and winner label of its results rows."""
-    rows = keep_all_present(typed(results, "results"), "match_id")
+    rows = typed(results, "results", MATCH)
     return collapse_max(rows, MATCH, "match_winner", "map_wins_1", "map_wins_2", "rank_1", "rank_2")
 
 
 def scored_maps(results: DataFrame) -> DataFrame:
     """The distinct played maps that have two different teams and both scores."""
-    contested = played_maps(results).where("team_1 <> team_2")
-    return distinct_rows(contested, *PLAYED_MAP, *SCORE_COLUMNS)
+    contested = played_maps(results, *SCORE_COLUMNS).where("team_1 <> team_2")
+    return contested.select(*PLAYED_MAP, *SCORE_COLUMNS).distinct()
 
 
 def dated_scored_maps(feeds: Tables) -> DataFrame:
@@ -137,8 +148,8 @@ def team_maps(scored: DataFrame) -> DataFrame:
 
 def economy_maps(economy: DataFrame) -> DataFrame:
     """The economy rows that have a match id and a map, with their round columns still raw."""
-    rows = typed(economy, "economy", ["match_id", "event_id", "team_1", "team_2", "_map"])
-    return keep_all_present(rows.withColumnRenamed("_map", "map_name"), *PLAYED_MAP)
+    rows = typed(economy, "economy", ["match_id", "_map"], only=["event_id", "team_1", "team_2"])
+    return rows.withColumnRenamed("_map", "map_name")
 
 
 def contested_economy_maps(economy: DataFrame) -> DataFrame:
@@ -147,10 +158,18 @@ def contested_economy_maps(economy: DataFrame) -> DataFrame:
 
 
 def economy_rounds(economy_rows: DataFrame) -> DataFrame:
-    """One row per round in which at least one team has an equipment value.
+    """One row per round in which at least one team has an equipment value."""
+    return _rounds_where(economy_rows, " OR ".join(_HAS_VALUES))
 
-    Cells are cleaned after the unpivot, so the rule is compiled twice instead of sixty times.
-    """
+
+def decided_rounds(economy_rows: DataFrame) -> DataFrame:
+    """The rounds with both values whose winner label names a team, with ``team1_won``."""
+    decided = " AND ".join(["round_winner IN (team_1, team_2)", *_HAS_VALUES])
+    return derive(_rounds_where(economy_rows, decided), team1_won="round_winner = team_1")
+
+
+def _rounds_where(economy_rows: DataFrame, raw_condition: str) -> DataFrame:
+    # Cells are cleaned after the unpivot, so the rule is compiled twice instead of sixty times.
     rounds = unpivot_indexed(
         economy_rows,
         "round_number",
@@ -158,44 +177,34 @@ def economy_rounds(economy_rows: DataFrame) -> DataFrame:
         t1_value="r{}_t1",
         t2_value="r{}_t2",
         round_winner="r{}_winner",
-    )
-    values = derive(rounds, t1_value=clean_int("t1_value"), t2_value=clean_int("t2_value"))
-    return keep_any_present(values, "t1_value", "t2_value")
+    ).where(raw_condition)
+    return derive(rounds, t1_value=clean_int("t1_value"), t2_value=clean_int("t2_value"))
 
 
-def decided_rounds(economy_rows: DataFrame) -> DataFrame:
-    """The :func:`economy_rounds` with both values and a known winner, told by ``team1_won``."""
-    winner_slot = resolve_slot("round_winner", "team_1", "team_2")
-    rounds = derive(economy_rounds(economy_rows), team1_won=f"{winner_slot} = 1")
-    return keep_all_present(rounds, "team1_won", "t1_value", "t2_value")
-
-
-def player_rows(players: DataFrame) -> DataFrame:
+def player_rows(players: DataFrame, *required: str) -> DataFrame:
     """The players rows that have a player id and a match id, with their map slots still raw."""
-    rows = typed(players, "players", ["match_id", "player_id", "event_id", "team"])
-    return keep_all_present(rows, "match_id", "player_id").withColumnRenamed("team", "team_name")
+    ids = ("match_id", "player_id")
+    rows = typed(players, "players", [*ids, *required], only=["event_id", "team"])
+    return rows.withColumnRenamed("team", "team_name")
 
 
 def fielded_players(players: DataFrame) -> DataFrame:
     """The :func:`player_rows` that have a team."""
-    return keep_all_present(player_rows(players), "team_name")
+    return player_rows(players, "team")
 
 
-def player_lines(rows: DataFrame) -> DataFrame:
-    """One line of statistics per players row and map slot that names a map."""
+def player_lines(rows: DataFrame, *required: str) -> DataFrame:
+    """One line per players row and map slot that names a map and has the required statistics."""
+    kinds = {"map_name": Kind.NAME, **PLAYER_STATS}
     stats = {stat: f"m{{}}_{stat}" for stat in PLAYER_STATS}
     slots = unpivot_indexed(rows, "map_slot", MAP_SLOTS, map_name="map_{}", **stats)
-    lines = derive(
-        slots,
-        map_name=clean_text("map_name"),
-        **{stat: clean(stat, kind) for stat, kind in PLAYER_STATS.items()},
-    )
-    return keep_all_present(lines, "map_name")
+    used = slots.where(" AND ".join(has_value(c, kinds[c]) for c in ("map_name", *required)))
+    return derive(used, **{column: clean(column, kind) for column, kind in kinds.items()})
 
 
 def appearances(players: DataFrame) -> DataFrame:
     """The distinct combinations of player, match and team."""
-    return distinct_rows(player_rows(players), "player_id", "match_id", "team_name")
+    return fielded_players(players).select("player_id", "match_id", "team_name").distinct()
 
 
 def lineups(appearance_rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from matchmart.functions.cells import clean_text
 from matchmart.operators.aggregates import collapse_max, distinct_rows
 from matchmart.operators.joins import lookup_roles
 from matchmart.operators.keys import assign_keys
-from matchmart.operators.reshape import derive, gather_values, keep_all_present, union_all
+from matchmart.operators.reshape import derive, gather_values, union_all
 from matchmart.plans.cleaned import typed
 from matchmart.session import concurrently
 from matchmart.sources.feeds import MAP_SLOTS, VETO_STEPS
@@ -95,8 +95,8 @@ def events(feeds: Tables) -> DataFrame:
 
 def _one_row_per_event(mentions: DataFrame) -> DataFrame:
     # The greatest text is found by sorting, so a hash-based distinct shrinks the rows first.
-    spellings = typed(mentions.distinct(), "players", ["event_id", "event_name"])
-    return collapse_max(keep_all_present(spellings, "event_id"), ["event_id"], "event_name")
+    spellings = typed(mentions.distinct(), "players", ["event_id"], only=["event_name"])
+    return collapse_max(spellings, ["event_id"], "event_name")
 
 
 def with_team_ids(df: DataFrame, team_table: DataFrame, **roles: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from matchmart.functions.cells import clean_text
 from matchmart.functions.outcomes import resolve_slot, winner_by_name
-from matchmart.operators.joins import keep_with_parent, lookup_optional
+from matchmart.operators.joins import forget_partitioning, keep_with_parent, lookup_optional
 from matchmart.operators.reshape import derive, keep_all_present, unpivot_sides
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH, PLAYED_MAP
@@ -64,7 +64,8 @@ def veto_action(match_rows: DataFrame, teams: DataFrame, maps: DataFrame) -> Dat
 
 def economy_round(feeds: Tables, maps: DataFrame) -> DataFrame:
     """The rounds of those maps that have a result in a known match, with the winner as a slot."""
-    played = keep_with_parent(cleaned.played_maps(feeds["results"]), match(feeds), MATCH)
+    with_result = cleaned.played_maps(feeds["results"]).select(*PLAYED_MAP)
+    played = forget_partitioning(keep_with_parent(with_result, match(feeds), MATCH))
     economy = derive(feeds["economy"], label_1="trim(team_1)", label_2="trim(team_2)")
     recorded = keep_with_parent(cleaned.economy_maps(economy), played, PLAYED_MAP)
     return derive(
@@ -77,7 +78,7 @@ def economy_round(feeds: Tables, maps: DataFrame) -> DataFrame:
 
 def player(feeds: Tables) -> DataFrame:
     """Every distinct combination of player id, raw name and raw country."""
-    rows = keep_all_present(cleaned.typed(feeds["players"], "players", ["player_id"]), "player_id")
+    rows = cleaned.typed(feeds["players"], "players", ["player_id"], only=[])
     return rows.select("player_id", "player_name", "country").distinct()
 
 

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(match_date), max(match_date), INTERVAL 1 DAY))::DATE AS full_date
+    SELECT unnest(generate_series(min(match_date), max(match_date), INTERVAL 1 DAY))::DATE
+               AS full_date
     FROM paired_matches
 )
 SELECT strftime(full_date, '%Y%m%d')::INTEGER AS date_sk, full_date,

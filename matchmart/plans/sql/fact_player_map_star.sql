@@ -1,5 +1,6 @@
 SELECT match_id, map_id, map_name, p.event_id, strftime(match_date, '%Y%m%d')::INTEGER AS date_sk,
-       player_id, team_id, team_name, kills, assists, deaths, COLUMNS('^(kast|adr|rating)$')::DOUBLE,
+       player_id, team_id, team_name, kills, assists, deaths,
+       COLUMNS('^(kast|adr|rating)$')::DOUBLE,
        kills - deaths AS kdiff,
        kills / nullif(deaths, 0) AS kd_ratio
 FROM player_lines

@@ -5,5 +5,6 @@ SELECT try_cast(regexp_replace(COLUMNS('_id$'), '\D', '', 'g') AS BIGINT),
        nullif(trim(opponent, ' '), '') AS opponent_name,
        nullif(trim(COLUMNS('^(event_name|map_)'), ' '), ''),
        try_cast(regexp_replace(COLUMNS('(kills|assists|deaths)$'), '\D', '', 'g') AS INTEGER),
-       try_cast(regexp_replace(COLUMNS('(kast|adr|rating)$'), '^\D*$|[^\d.-]', '', 'g') AS DECIMAL(18, 6))
+       try_cast(regexp_replace(COLUMNS('(kast|adr|rating)$'), '^\D*$|[^\d.-]', '', 'g')
+                AS DECIMAL(18, 6))
 FROM players

@@ -25,7 +25,7 @@ _PAIR = ("first", "second")
 
 
 def with_folded_name(names: DataFrame) -> DataFrame:
-    """Add ``folded``: the name in Unicode form NFKC and lower case, without outer spaces and tabs."""
+    """Add ``folded``: the name in NFKC form and lower case, without outer spaces and tabs."""
 
     # Spark has no built-in Unicode normalization. This runs over distinct names only.
     @F.pandas_udf("string")
@@ -73,12 +73,14 @@ def resolve_aliases(feeds: Tables, max_pause_days: int = 180) -> DataFrame:
             "mentions",
         )
     )
-    players = fold(cleaned.appearances(feeds["players"]), name="team_name")
-    players = materialize(players.selectExpr("player_id", "match_id", "name AS team_name").distinct())
+    fielded = fold(cleaned.fielded_players(feeds["players"]), name="team_name")
+    players = materialize(
+        fielded.selectExpr("player_id", "match_id", "name AS team_name").distinct()
+    )
     usage = sum_by(spellings, ["folded"], "mentions")
 
     def unless_rivals(pairs: DataFrame) -> DataFrame:
-        return keep_without_parent(pairs, sides.selectExpr("name first", "rival second"), _PAIR)
+        return keep_without_parent(pairs, sides.select("name", "rival").toDF(*_PAIR), _PAIR)
 
     lookalikes = unless_rivals(_stand_ins(sides).unionByName(_typos(usage, players)))
     rebrands = unless_rivals(_rebrands(players, feeds["picks"], max_pause_days))
@@ -150,7 +152,7 @@ def _rebrands(players: DataFrame, picks: DataFrame, max_pause_days: int) -> Data
 
 
 def _rarer_first(pairs: DataFrame, usage: DataFrame) -> DataFrame:
-    """Turn each pair so that ``second`` is the more mentioned name, with that number as ``fame``."""
+    """Turn each pair so that ``second`` is the more mentioned name, and add its ``fame``."""
     used = lookup_roles(pairs, usage, "folded", "mentions", _first="first", _second="second")
     keep = "_first < _second OR (_first = _second AND first < second)"
     return derive(

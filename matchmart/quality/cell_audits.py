@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchmart.functions.cells import FALLIBLE_KINDS, KEPT_CHARACTERS, clean, is_malformed
+from matchmart.functions.cells import FALLIBLE_KINDS, KEPT_CHARACTERS, has_value, is_malformed
 from matchmart.operators.aggregates import count_by, summarize, summarize_columns
 from matchmart.operators.reshape import derive, union_all, unpivot_groups, unpivot_named
 from matchmart.sources.feeds import (
@@ -72,7 +72,7 @@ def required_values(feeds: Tables) -> DataFrame:
             [],
             n_rows="count(*)",
             **{f"raw_{column}": f"count({column})" for column in columns},
-            **{f"read_{c}": f"count({clean(c, LAYOUTS[feed][c])})" for c in columns},
+            **{f"read_{c}": f"count_if({has_value(c, LAYOUTS[feed][c])})" for c in columns},
         )
         rows = [
             {
@@ -101,8 +101,7 @@ def numeric_cleaning(feeds: Tables) -> DataFrame:
         for kind, kept in KEPT_CHARACTERS.items():
             outcome = f"""CASE
                 WHEN cell IS NULL THEN 0
-                WHEN cell NOT RLIKE '[{kept}]' THEN 1
-                WHEN {is_malformed("cell", kind)} THEN 2
+                WHEN NOT {has_value("cell", kind)} THEN if(cell RLIKE '[{kept}]', 2, 1)
                 WHEN cell RLIKE '[^{kept}]' THEN 3
                 ELSE 4
             END"""

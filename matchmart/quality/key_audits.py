@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from matchmart.functions.cells import clean, text_or_unknown
 from matchmart.operators.aggregates import count_by, sum_by, summarize
 from matchmart.operators.constraints import check_references, check_unique
-from matchmart.operators.joins import lookup_optional
+from matchmart.operators.joins import forget_partitioning, lookup_optional
 from matchmart.operators.reshape import derive, keep_all_present, union_all
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH, PLAYED_MAP
@@ -37,9 +37,8 @@ def repeated_keys(feeds: Tables) -> DataFrame:
 
     rows = [keyed(feed) for feed in FEED_NAMES]
     repeated = materialize(check_unique(union_all(df.select(*key) for df in rows), key))
-    versions = union_all(
-        count_by(df.join(repeated, key, "left_semi"), [*key, "cells"]).drop("cells") for df in rows
-    )
+    suspects = (forget_partitioning(df.join(repeated, key, "left_semi")) for df in rows)
+    versions = union_all(count_by(df, [*key, "cells"]).drop("cells") for df in suspects)
     return summarize(versions, key, n_rows="sum(n_rows)", n_versions="count(*)").toDF(
         "feed", "match_id", "detail", "n_rows", "n_versions"
     )
@@ -50,7 +49,7 @@ def player_identities(players: DataFrame) -> DataFrame:
 
     ``n_trimmed_versions`` counts those that remain under the warehouse's display names.
     """
-    rows = keep_all_present(cleaned.typed(players, "players", ["player_id"]), "player_id")
+    rows = cleaned.typed(players, "players", ["player_id"], only=[])
     return summarize(
         count_by(rows, ["player_id", "player_name", "country"]),
         ["player_id"],
@@ -65,7 +64,7 @@ def player_identities(players: DataFrame) -> DataFrame:
 def rows_per_match(feeds: Tables, names: tuple[str, ...] = FEED_NAMES) -> DataFrame:
     """The number of rows per ``feed`` and match id, null included."""
     ids = union_all(
-        cleaned.typed(feeds[feed], feed, MATCH).selectExpr(f"'{feed}' AS feed", "match_id")
+        cleaned.typed(feeds[feed], feed, only=MATCH).selectExpr(f"'{feed}' AS feed", "match_id")
         for feed in names
     )
     return count_by(ids, ["feed", "match_id"])

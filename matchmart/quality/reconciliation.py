@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from matchmart.functions.cells import Kind, clean_int
-from matchmart.operators.aggregates import collapse_max, distinct_rows, sole_rows, summarize
-from matchmart.operators.joins import lookup_required
+from matchmart.operators.aggregates import collapse_max, sole_rows, summarize
+from matchmart.operators.joins import forget_partitioning, lookup_required
 from matchmart.operators.reshape import derive, keep_all_present, unpivot_sides
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH, PLAYED_MAP
@@ -20,7 +20,8 @@ def team_order(feeds: Tables) -> DataFrame:
     """
 
     def line_ups(feed: str) -> DataFrame:
-        rows = distinct_rows(cleaned.typed(feeds[feed], feed), "match_id", "team_1", "team_2")
+        columns = ("match_id", "team_1", "team_2")
+        rows = cleaned.typed(feeds[feed], feed, columns).select(*columns).distinct()
         return rows.toDF("match_id", f"{feed}_team_1", f"{feed}_team_2")
 
     differing = lookup_required(line_ups("picks"), line_ups("results"), MATCH).where(
@@ -31,7 +32,7 @@ def team_order(feeds: Tables) -> DataFrame:
         cleaned.matches(feeds["picks"]), MATCH, flagged="bool_or(inverted_teams <=> true)"
     )
     judged = derive(differing, verdict=f"if({swapped}, 'swapped', 'different')")
-    return lookup_required(flags, judged, MATCH).select(*judged.columns, "flagged")
+    return lookup_required(forget_partitioning(judged), flags, MATCH)
 
 
 def rounds_against_scores(feeds: Tables) -> DataFrame:

@@ -12,7 +12,8 @@ WITH cells AS (
     FROM cells
 )
 SELECT *,
-       if(kind = 'decimal', regexp_replace(cell, '[^\d.-]', '', 'g'), regexp_replace(cell, '\D', '', 'g'))
+       if(kind = 'decimal', regexp_replace(cell, '[^\d.-]', '', 'g'),
+          regexp_replace(cell, '\D', '', 'g'))
            AS rest,
        CASE kind WHEN 'id' THEN try_cast(rest AS BIGINT) IS NOT NULL
                  WHEN 'integer' THEN try_cast(rest AS INTEGER) IS NOT NULL

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from matchmart.functions.cells import text_or_unknown
 from matchmart.operators.aggregates import count_by, summarize
 from matchmart.operators.joins import keep_with_parent, lookup_required
-from matchmart.operators.reshape import derive, keep_all_present, unpivot_sides
+from matchmart.operators.reshape import derive, unpivot_sides
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH
 from matchmart.sources.tables import Tables
@@ -46,10 +46,10 @@ def star_game_tallies(feeds: Tables, per_map: bool = False) -> DataFrame:
 def rating_totals(lines: DataFrame, key: str, weight: str = "1") -> DataFrame:
     """``rating_sum`` and ``maps_played`` per key, counting each rated line ``weight`` times."""
     return summarize(
-        keep_all_present(lines, "rating"),
+        lines,
         [key],
         rating_sum=f"sum(rating * {weight})",
-        maps_played=f"sum({weight})",
+        maps_played=f"sum(if(rating IS NULL, 0, {weight}))",
     )
 
 

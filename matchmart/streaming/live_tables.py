@@ -77,8 +77,14 @@ def weekly_vetoes(picks: DataFrame, location: str) -> LiveTable:
     """The bans, picks and deciders of each map in each week of play."""
     weeks = derive(cleaned.dated_matches(picks), week_start=week_start("match_date"))
     keys = ["week_start", "map_name"]
-    counts = {f"{kind}s": f"count_if(action_type = '{kind}')" for kind in ("ban", "pick", "decider")}
-    return UpsertedTable(summarize(cleaned.taken_veto_steps(weeks), keys, **counts), location, keys)
+    counts = summarize(
+        cleaned.taken_veto_steps(weeks),
+        keys,
+        bans="count_if(action_type = 'ban')",
+        picks="count_if(action_type = 'pick')",
+        deciders="count_if(action_type = 'decider')",
+    )
+    return UpsertedTable(counts, location, keys)
 
 
 def player_totals(players: DataFrame, location: str) -> LiveTable:

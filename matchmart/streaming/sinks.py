@@ -50,7 +50,7 @@ class LiveTable(ABC):
         self._checkpoint_path = f"{location}/checkpoint"
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Process arrivals ``every`` so often, such as ``"1 minute"``; else only those there now."""
+        """Process arrivals ``every`` so often, such as ``"1 minute"``, or else just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self._checkpoint_path)
         with _state_defaults(self._spark):

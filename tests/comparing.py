@@ -12,6 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.cli import feed_queries
+from matchmart.duckdb_sql import statement
 
 FEED_TABLES = ("picks", "results", "economy", "players", "results_late", "picks_csv")
 
@@ -29,6 +30,11 @@ def duckdb_over(feed_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(feed_dir: str, name: str, columns: str = "*", where: str = "true") -> list[tuple]:
+    """The rows of the named DuckDB statement over a folder of feeds."""
+    return duckdb_over(feed_dir).sql(statement(name)).filter(where).select(columns).fetchall()
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which Spark returns them."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]

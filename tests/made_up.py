@@ -103,17 +103,15 @@ _TEAMS = ["Ants", "Bees", 'Cats, "B"', "Dögs", "\U0001f41d Hive", "\uffee Ring"
 _MAPS = ["Arena", "Bridge", "Cave", "Öde"]
 _BLANKS = [None, "", "  "]
 _CORRUPT = {
-    "id": [*_BLANKS, "n/a", "#3", "007", "1.0", "\uff11\uff12", "9223372036854775807", "9223372036854775808"],
-    "integer": [*_BLANKS, "-", "-5", "16.0", "$4,100", "1e1", "12\n", "7 ", "0", "2147483647"]
-    + ["2147483648", "0" * 25 + "4", "1\uff12"],
-    "decimal": [*_BLANKS, "-", ".", "-.", "5.", ".5", "-0.0005", "1.2.3", "1,5", "75.0%", "1e2", "1-"]
-    + ["0.0000005", "-0.0000005", "1000000000000", "999999.9999995", "+1.5", "n/a", "1.\uff15"],
-    "name": [*_BLANKS, " Ants ", "ants", "Ants\t", "Ant", "Do\u0308gs", "\xa0Bees", "0.0", "1"]
-    + ["Unknown", "two\nlines", "it's \\", " Arena", "Arena"],
-    "date": [*_BLANKS, "postponed", "2020-02-30", "29/2/2020", " 2021-1-3 ", "2020-03-05\n", "5/3/20"]
-    + ["0999-01-01", "2020-03-05T10:00", "\t2020-03-05", "2019-12-30", "31/12/2018", "2020-13-01"],
-    "flag": [*_BLANKS, " YES ", "No", "T", "f", "on", "1.0", "\ty", "y\n"],
-    "text": [*_BLANKS, "1", "2", " Ants", "Bees ", 'a "b", c', "x\r\ny", "\r", "\\", '"', "#", "NULL"],
+    "id": "n/a|#3|007|1.0|１２|9223372036854775807|9223372036854775808",
+    "integer": "-|-5|16.0|$4,100|1e1|12\n|7 |0|2147483647|2147483648|00000000000004|1２",
+    "decimal": "-|.|-.|5.|.5|-0.0005|1.2.3|1,5|75.0%|1e2|1-|0.0000005|-0.0000005|1000000000000"
+    "|999999.9999995|+1.5|n/a|1.５",
+    "name": " Ants |ants|Ants\t|Ant|Dögs|\xa0Bees|0.0|1|Unknown|a\nb|it's \\| Arena|Arena",
+    "date": "postponed|2020-02-30|29/2/2020| 2021-1-3 |2020-03-05\n|5/3/20|0999-01-01"
+    "|2020-03-05T10:00|\t2020-03-05|2019-12-30|31/12/2018|2020-13-01",
+    "flag": " YES |No|T|f|on|1.0|\ty|y\n",
+    "text": '1|2| Ants|Bees |a "b", c|x\r\ny|\r|\\|"|#|NULL',
 }
 
 
@@ -172,8 +170,10 @@ def _one_match(rng: random.Random, match_id: int) -> dict[str, Rows]:
             row |= {"player_name": f"p{player_id % 23}", "country": "XY"[player_id % 2]}
             for slot, name in enumerate(played, start=1):
                 row[f"map_{slot}"] = name
-                row |= {f"m{slot}_{s}": str(rng.randint(0, 25)) for s in ("kills", "assists", "deaths")}
-                row |= {f"m{slot}_{s}": f"{rng.random() * 2:.3f}" for s in ("kast", "adr", "rating")}
+                for stat in ("kills", "assists", "deaths"):
+                    row[f"m{slot}_{stat}"] = str(rng.randint(0, 25))
+                for stat in ("kast", "adr", "rating"):
+                    row[f"m{slot}_{stat}"] = f"{rng.random() * 2:.3f}"
             players.append({**row, "event_name": f"Cup {ids['event_id']}"})
     return {"picks": [picks], "results": results, "economy": economy, "players": players}
 
@@ -181,7 +181,7 @@ def _one_match(rng: random.Random, match_id: int) -> dict[str, Rows]:
 def _corrupt(rng: random.Random, feed: str, row: dict) -> None:
     for column, kind in LAYOUTS[feed].items():
         if rng.random() < 0.04:
-            row[column] = rng.choice(_CORRUPT[kind.value])
+            row[column] = rng.choice(_BLANKS + _CORRUPT[kind.value].split("|"))
 
 
 def _deliveries(rng: random.Random, results: Rows) -> Rows:
@@ -211,7 +211,7 @@ def csv_record(cells: list, always_quote: bool = False) -> str:
 
 
 def _csv_records(rng: random.Random, picks: Rows) -> Rows:
-    damage = [lambda r: r + ",x", lambda r: r + '"', lambda r: '"' + r, lambda r: "", lambda r: r + "\n"]
+    damage = ["{},x", '{}"', '"{}', "", "{}\n"]
     records = []
     for file_id in range(60):
         header = rng.sample(list(LAYOUTS["picks"]), rng.choice([16, *[17] * 9]))
@@ -219,7 +219,7 @@ def _csv_records(rng: random.Random, picks: Rows) -> Rows:
         rows = [[row.get(name) for name in header] for row in rng.sample(picks, rng.randint(0, 6))]
         for record_no, cells in enumerate([header, *rows]):
             text = csv_record(cells, always_quote=file_id % 3 == 0)
-            text = rng.choice(damage)(text) if rng.random() < 0.06 else text
+            text = rng.choice(damage).format(text) if rng.random() < 0.06 else text
             if rng.random() > 0.03:
                 records.append({"file_id": file_id, "record_no": record_no, "record_text": text})
     rng.shuffle(records)

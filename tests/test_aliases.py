@@ -3,16 +3,15 @@
 import unicodedata
 from itertools import combinations
 
-from matchmart.duckdb_sql import statement
 from matchmart.quality import aliases, queries
 from matchmart.sources.tables import report_table
 from tests import made_up
-from tests.comparing import duckdb_over, rows_of, sorted_rows
+from tests.comparing import fetch, rows_of, sorted_rows
 from tests.test_operators import is_one_edit
 
 
 def test_variants_equal_a_comparison_of_all_names(spark, sample_dir):
-    names = [name for _, name in duckdb_over(sample_dir).sql(statement("dim_team")).fetchall()]
+    names = [name for _, name in fetch(sample_dir, "dim_team")]
     names += ["Ants", "ANTS", "\uff21nts", "ants\t", "\xa0Ants", "Ant", "Atns", "Dögs"]
     names += ["Do\u0308gs", "Dogs", "\t", "\xa0", "a", "\ufb01ve", "five", "\u0130z", "iz"]
     folded = {name: unicodedata.normalize("NFKC", name).lower().strip(" \t") for name in names}
@@ -61,7 +60,7 @@ def test_merging_absorbs_stray_names_and_no_real_opponents(spark, sample_dir):
     found = rows_of(queries.merge_team_aliases(spark, sample_dir))
     canonical = {row[0]: row[1] for row in found}
     assert all(canonical[name] == name for name in canonical.values())
-    met = duckdb_over(sample_dir).sql(statement("head_to_head")).fetchall()
+    met = fetch(sample_dir, "head_to_head")
     assert all(canonical[row[0]] != canonical[row[1]] for row in met)
     strays = [row for row in found if row[3] <= 2]
     assert sum(row[0] != row[1] for row in strays) >= 0.9 * len(strays) > 0

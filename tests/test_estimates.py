@@ -7,16 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from matchmart.analytics import estimates, queries
-from matchmart.duckdb_sql import statement
 from matchmart.jobs import extract
 from matchmart.jobs.queries import sample_whole_matches
 from matchmart.sources.feeds import FEED_NAMES
 from tests import made_up
-from tests.comparing import duckdb_over, rows_of
-
-
-def fetch(feed_dir, name, columns="*"):
-    return duckdb_over(feed_dir).sql(statement(name)).select(columns).fetchall()
+from tests.comparing import fetch, rows_of
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

@@ -33,9 +33,9 @@ READINGS = {
     | {"-": None, "1.2.3": None, "1e2": 12, "-0.0000005": Decimal("-0.000001")},
     Kind.FLAG: {" YES ": True, "t": True, "1": True, "No": False, "0": False}
     | {"on": None, "1.0": None, "\ty": None, "y\n": None},
-    Kind.DATE: dict.fromkeys(["2020-03-05", " 2020-3-5 ", "05/03/2020", "5/3/2020"], date(2020, 3, 5))
-    | dict.fromkeys(["", "2020-02-30", "5/3/20", "0999-01-01", "2020-03-05\n", "2020-03", "2020"])
-    | {"1000-01-01": date(1000, 1, 1), "31/12/9999": date(9999, 12, 31)},
+    Kind.DATE: {"1000-01-01": date(1000, 1, 1), "31/12/9999": date(9999, 12, 31)}
+    | dict.fromkeys(["2020-03-05", " 2020-3-5 ", "05/03/2020", "5/3/2020"], date(2020, 3, 5))
+    | dict.fromkeys(["", "2020-02-30", "5/3/20", "0999-01-01", "2020-03-05\n", "2020-03", "2020"]),
 }
 
 
@@ -68,6 +68,8 @@ def test_numbers_and_malformed_cells_agree_with_plain_python(spark, kind):
         spark, "c string", zip(texts), cells.clean("c", kind), cells.is_malformed("c", kind)
     )
     assert found == [plain_number(text, kind) for text in texts]
+    present = evaluate(spark, "c string", zip(texts), cells.has_value("c", kind))
+    assert present == [(value is not None,) for value, _ in found]
 
 
 def test_only_unreadable_dates_are_malformed(spark):
@@ -94,7 +96,7 @@ def test_calendar_agrees_with_plain_python(spark):
 def test_means_round_halves_away_from_zero_exactly(spark):
     cases = [(Decimal(total), n) for n in (1, 3, 400, 2000) for total in range(-410, 411)]
     cases.append((Decimal("499999.999999"), 10**9))
-    found = evaluate(spark, "total decimal(28,6), n bigint", cases, ratios.rounded_mean("total", "n"))
+    found = evaluate(spark, "t decimal(28,6), n bigint", cases, ratios.rounded_mean("t", "n"))
     thousandths = [int(abs(Fraction(total)) * 1000 / n + Fraction(1, 2)) for total, n in cases]
     signs = [-1 if total < 0 else 1 for total, _ in cases]
     assert found == [(sign * k / 1000,) for sign, k in zip(signs, thousandths, strict=True)]

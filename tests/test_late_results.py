@@ -66,5 +66,6 @@ def test_change_sets_are_folded_into_a_snapshot(spark, tmp_path):
     for value, key in [(9, 1), (8, 1), (7, 3), (None, 3)]:
         table.upsert(rows((value, key)))
     assert sorted_rows(table.read()) == [(0, 2), (0, 2), (8, 1), (None, 3)]
-    kinds = [name for version in VersionedFolder(spark, str(tmp_path)).history() for name in version]
+    history = VersionedFolder(spark, str(tmp_path)).history()
+    kinds = [name for version in history for name in version]
     assert kinds == ["snapshot", "changes", "changes"] * 2

@@ -1,4 +1,4 @@
-"""Models score the right rows, beat a constant guess on held-out data, and never see the answers."""
+"""Models score the right rows, beat a constant guess on them, and never see their answers."""
 
 import re
 from collections import Counter, defaultdict
@@ -7,15 +7,10 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from matchmart.duckdb_sql import statement
 from matchmart.models import queries
 from matchmart.sources.feeds import ROUND_WINNER_COLUMNS
 from tests import made_up
-from tests.comparing import assert_same_rows, duckdb_over, rows_of
-
-
-def fetch(feed_dir, name, columns="*", where="true"):
-    return duckdb_over(feed_dir).sql(statement(name)).filter(where).select(columns).fetchall()
+from tests.comparing import assert_same_rows, fetch, rows_of
 
 
 def log_loss(outcomes, chances):
@@ -111,9 +106,10 @@ def test_pick_forecast_names_the_weighted_favourite_of_earlier_days(spark, reque
 
 
 def complete_lines(feed_dir):
-    holders = Counter(fetch(feed_dir, "player_lines", "match_id, map_name, player_id"))
+    key = "match_id, map_name, player_id"
+    holders = Counter(fetch(feed_dir, "player_lines", key))
     complete = "COLUMNS('^(kills|assists|deaths|kast|adr)$') IS NOT NULL"
-    lines = fetch(feed_dir, "player_lines", "match_id, map_name, player_id, rating::DOUBLE", complete)
+    lines = fetch(feed_dir, "player_lines", f"{key}, rating::DOUBLE", complete)
     return [line for line in lines if holders[line[:3]] == 1]
 
 
@@ -134,7 +130,8 @@ def test_ratings_are_estimated_without_the_held_out_ones(spark, awkward_dir, tmp
     for row in players:
         if match_id_of(row) % 5 == 0:
             row |= {"m1_rating": "9.0", "m2_rating": None}
-    changed = queries.estimate_missing_ratings(spark, made_up.write_feeds(tmp_path, players=players))
+    changed_dir = made_up.write_feeds(tmp_path, players=players)
+    changed = queries.estimate_missing_ratings(spark, changed_dir)
     assert_same_rows(rows_of(changed.drop("rating")), [(*row[:3], row[4]) for row in found], 1e-9)
 
 

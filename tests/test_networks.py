@@ -7,17 +7,14 @@ from itertools import groupby, pairwise
 
 import pytest
 
-from matchmart.duckdb_sql import statement
 from matchmart.networks import queries, ratings, reach
 from matchmart.operators.graphs import connected_components
 from matchmart.sources.tables import report_table
-from tests.comparing import assert_same_rows, duckdb_over, rows_of, sorted_rows
+from tests.comparing import assert_same_rows, fetch, rows_of, sorted_rows
 
-SCORED = "match_id bigint, map_name string, team_1 string, team_2 string, result_1 int, result_2 int"
-
-
-def fetch(feed_dir, name):
-    return duckdb_over(feed_dir).sql(statement(name)).fetchall()
+SCORED = (
+    "match_id bigint, map_name string, team_1 string, team_2 string, result_1 int, result_2 int"
+)
 
 
 def victories(scored):
@@ -49,13 +46,15 @@ def test_pagerank(spark, awkward_dir):
 
 def test_monthly_elo(spark, awkward_dir):
     months = {match_id: f"{day:%Y-%m}" for match_id, day in fetch(awkward_dir, "match_dates")}
-    games = sorted((months[m], *rest) for m, _, *rest in fetch(awkward_dir, "team_maps") if m in months)
+    team_maps = fetch(awkward_dir, "team_maps")
+    games = sorted((months[m], *rest) for m, _, *rest in team_maps if m in months)
     rating, expected = defaultdict(lambda: 1500.0), []
     for month, of_month in groupby(games, lambda game: game[0]):
         surprises = defaultdict(list)
         for _, team, opponent, won, lost in of_month:
             outcome = 1 if won else 0 if lost else 0.5
-            surprises[team].append(outcome - 1 / (1 + 10 ** ((rating[opponent] - rating[team]) / 400)))
+            expectation = 1 / (1 + 10 ** ((rating[opponent] - rating[team]) / 400))
+            surprises[team].append(outcome - expectation)
         for team, values in surprises.items():
             rating[team] += 32 * min(1, 10 / len(values)) * sum(values)
             expected.append((month, team, len(values), rating[team]))

@@ -99,13 +99,12 @@ def test_one_edit_pairs_are_complete_and_listed_once(spark):
 
 
 @pytest.mark.parametrize(
-    "join",
-    [joins.lookup_required, joins.lookup_optional, joins.keep_with_parent, joins.keep_without_parent],
+    "join", ["lookup_required", "lookup_optional", "keep_with_parent", "keep_without_parent"]
 )
 def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, join):
     facts = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
     summary = aggregates.count_by(spark.range(5000).selectExpr("id % 1000 AS key"), ["key"])
-    joined = join(facts, summary, ["key"])
+    joined = getattr(joins, join)(facts, summary, ["key"])
     joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 

@@ -28,7 +28,9 @@ def test_reports_read_only_the_columns_that_they_use(spark, sample_dir, capsys):
     assert columns_read(teams) == [["_map", "match_id", "result_1", "result_2"], header]
     players = plan_of(queries["top_players"](spark, sample_dir), capsys)
     slots = ["m1_rating", "m2_rating", "m3_rating", "map_1", "map_2", "map_3"]
-    assert columns_read(players) == [header, [*slots, "match_id", "player_id", "player_name", "team"]]
+    who = ["match_id", "player_id", "player_name", "team"]
+    assert columns_read(players) == [header, slots + who]
+    assert re.search(r"PushedFilters: .*IsNotNull\(player_id\)", players)
     assert "TakeOrderedAndProject" in teams and "TakeOrderedAndProject" in players
 
 
@@ -46,7 +48,8 @@ def test_unpivots_scan_once_and_never_shuffle(spark, sample_dir, capsys):
 
 @pytest.mark.parametrize("name", ["event_top_players", "lineup_win_rates"])
 def test_limits_per_group_apply_before_the_shuffle(spark, sample_dir, capsys, name):
-    assert re.search(r"row_number\(\), \d, Partial", plan_of(feed_queries()[name](spark, sample_dir), capsys))
+    plan = plan_of(feed_queries()[name](spark, sample_dir), capsys)
+    assert re.search(r"row_number\(\), \d, Partial", plan)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -1,6 +1,7 @@
 """The advice follows the records, and would have paid off on matches that it hasn't seen."""
 
-from matchmart.analytics import queries, vetoes
+from matchmart.models import queries
+from matchmart.models.veto_advice import advise, rematches
 from matchmart.plans import cleaned
 from matchmart.sources.feeds import open_feeds
 from tests import made_up
@@ -28,7 +29,7 @@ def test_advised_picks_are_later_won_more_often_than_advised_bans(spark, data_di
     scored, meetings = cleaned.dated_scored_maps(feeds), cleaned.meetings(feeds["picks"])
     past, future = "match_date < '2021-01-01'", "match_date >= '2021-01-01'"
     recent = meetings.where(f"{past} AND match_date >= '2020-07-01'")
-    advice = vetoes.advice(vetoes.rematches(meetings.where(future)), scored.where(past), recent)
+    advice = advise(rematches(meetings.where(future)), scored.where(past), recent)
     played = cleaned.team_maps(scored.where(future)).join(advice, ["team_name", "opponent_name"])
     on_picks, on_bans = played.selectExpr(
         "avg(int(won)) FILTER (WHERE map_name = pick_map)",
