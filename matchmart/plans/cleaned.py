@@ -2,14 +2,14 @@
 
 A view cleans every column and lets Spark prune those that a query doesn't use. Repeated feed rows
 stay repeated unless a view says that it is distinct. Where a view takes ``required`` columns, it
-keeps only the rows that also have those values.
+keeps only the rows that also have those values; ``extra`` adds expressions over the raw row.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchmart.functions.cells import Kind, clean, clean_int, has_value, quoted
+from matchmart.functions.cells import Kind, clean, clean_int, has_value
 from matchmart.operators.aggregates import collapse_max, summarize, top_k_by
 from matchmart.operators.joins import forget_partitioning, lookup_required
 from matchmart.operators.reshape import (
@@ -32,6 +32,7 @@ from matchmart.sources.tables import Tables
 MATCH = ("match_id",)
 PLAYED_MAP = ("match_id", "map_name")
 SCORE_COLUMNS = ("team_1", "team_2", "result_1", "result_2")
+DELIVERY_ORDER = ("received_at", "delivery_id")
 LINEUP_SIZE = 5
 IS_MAP = f"map_name <> '{UNUSED_VETO_STEP}'"
 
@@ -39,22 +40,27 @@ _HAS_VALUES = [has_value(value, Kind.INTEGER) for value in ("t1_value", "t2_valu
 
 
 def typed(
-    feed: DataFrame, name: str, required: Sequence[str] = (), only: Sequence[str] | None = None
+    feed: DataFrame,
+    name: str,
+    required: Sequence[str] = (),
+    only: Sequence[str] | None = None,
+    **extra: str,
 ) -> DataFrame:
     """The named feed's rows that have all ``required`` values, with cells read as their kinds.
 
-    If ``only`` is given, the columns that are neither in it nor required stay raw.
+    If ``only`` is given, the columns that are neither in it nor required stay raw. Columns outside
+    the feed's layout are dropped, and ``extra`` adds expressions over the raw row.
     """
     layout = LAYOUTS[name]
-    read = {column: clean(column, layout[column]) for column in (layout if only is None else only)}
-    for column in required:
-        read[column] = clean(column, layout[column])
-        if layout[column] is Kind.ID:
+    columns = {column: column for column in feed.columns if column in layout}
+    for column in (*(layout if only is None else only), *required):
+        columns[column] = clean(column, layout[column])
+        if column in required and layout[column] is Kind.ID:
             # The default is never taken. It spares every join on the id a null test of its own.
-            read[column] = f"coalesce({read[column]}, -1)"
+            columns[column] = f"coalesce({columns[column]}, -1)"
     if required:
         feed = feed.where(" AND ".join(has_value(column, layout[column]) for column in required))
-    return feed.selectExpr(*(f"{read[c]} AS {c}" if c in read else quoted(c) for c in feed.columns))
+    return feed.selectExpr(*(f"{sql} AS {column}" for column, sql in (columns | extra).items()))
 
 
 def matches(picks: DataFrame, *required: str) -> DataFrame:
@@ -111,12 +117,20 @@ def taken_veto_steps(match_rows: DataFrame) -> DataFrame:
     return veto_steps(match_rows).where(IS_MAP)
 
 
-def played_maps(results: DataFrame, *required: str) -> DataFrame:
+def played_maps(results: DataFrame, *required: str, **extra: str) -> DataFrame:
     """The results rows that have a match id and a map."""
-    rows = typed(results, "results", ["match_id", "_map", *required])
+    rows = typed(results, "results", ["match_id", "_map", *required], **extra)
     return rows.withColumnRenamed("_map", "map_name")
 
 
+def delivered_maps(deliveries: DataFrame) -> DataFrame:
+    """The teams and scores of late deliveries that have a match id and a map, and their order."""
+    rows = played_maps(
+        deliveries, received_at="cast(received_at AS timestamp_ltz)", delivery_id="delivery_id"
+    )
+    return rows.select(*PLAYED_MAP, *SCORE_COLUMNS, *DELIVERY_ORDER)
+
+
 def match_summaries(results: DataFrame) -> DataFrame:
     """One row per match, with the greatest map wins, ranks and winner label of its results rows."""
     rows = typed(results, "results", MATCH)
@@ -146,10 +160,10 @@ def team_maps(scored: DataFrame) -> DataFrame:
     return derive(sides, won="score_for > score_against", lost="score_for < score_against")
 
 
-def economy_maps(economy: DataFrame) -> DataFrame:
+def economy_maps(economy: DataFrame, **extra: str) -> DataFrame:
     """The economy rows that have a match id and a map, with their round columns still raw."""
-    rows = typed(economy, "economy", ["match_id", "_map"], only=["event_id", "team_1", "team_2"])
-    return rows.withColumnRenamed("_map", "map_name")
+    rows = typed(economy, "economy", ["match_id", "_map"], only=["team_1", "team_2"], **extra)
+    return rows.drop("event_id").withColumnRenamed("_map", "map_name")
 
 
 def contested_economy_maps(economy: DataFrame) -> DataFrame:

@@ -41,12 +41,12 @@ def match_team(feeds: Tables, teams: DataFrame) -> DataFrame:
 
 def match_map(feeds: Tables, maps: DataFrame) -> DataFrame:
     """The played maps of known matches, with the winner and the starting side as slots."""
-    labelled = derive(
+    labelled = cleaned.played_maps(
         feeds["results"],
         starting_ct_slot=resolve_slot("starting_ct", "trim(team_1)", "trim(team_2)"),
         winner_slot=resolve_slot("map_winner", "trim(team_1)", "trim(team_2)"),
     )
-    played = keep_with_parent(cleaned.played_maps(labelled), match(feeds), MATCH)
+    played = keep_with_parent(labelled, match(feeds), MATCH)
     by_team = {
         f"{source}_{slot}": f"team{slot}_{name}"
         for slot in (1, 2)
@@ -66,8 +66,8 @@ def economy_round(feeds: Tables, maps: DataFrame) -> DataFrame:
     """The rounds of those maps that have a result in a known match, with the winner as a slot."""
     with_result = cleaned.played_maps(feeds["results"]).select(*PLAYED_MAP)
     played = forget_partitioning(keep_with_parent(with_result, match(feeds), MATCH))
-    economy = derive(feeds["economy"], label_1="trim(team_1)", label_2="trim(team_2)")
-    recorded = keep_with_parent(cleaned.economy_maps(economy), played, PLAYED_MAP)
+    economy = cleaned.economy_maps(feeds["economy"], label_1="trim(team_1)", label_2="trim(team_2)")
+    recorded = keep_with_parent(economy, played, PLAYED_MAP)
     return derive(
         cleaned.economy_rounds(with_map_id(recorded, maps)),
         team1_value="t1_value",

@@ -11,7 +11,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = context._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,7 +23,10 @@ class StoragePath:
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, since asking each of many entries for its name is a round trip each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def create_empty(self) -> None:
         """Create an empty file, failing if there is one. Nobody can see it half written."""

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchmart.session import is_local
 from matchmart.sources.files import StoragePath
 from matchmart.sources.tables import write_measured, write_rows
 
@@ -17,11 +18,10 @@ _THIS_RUN = f"matchmart-{uuid.uuid4().hex}"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may lack one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     return _local_folder()
 

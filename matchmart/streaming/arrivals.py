@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.sources.feeds import LAYOUTS
+from matchmart.sources.feeds import LAYOUTS, with_standard_names
+from matchmart.sources.files import StoragePath
 from matchmart.sources.tables import SUFFIX
 
 SCHEMAS = {feed: ", ".join(f"{column} string" for column in LAYOUTS[feed]) for feed in LAYOUTS}
@@ -17,7 +18,12 @@ def read_feed_stream(
     ``max_batch_bytes`` cuts a backlog into batches, which bounds what any task receives at once.
     The extra column ``row_no`` is the row's position in its file.
     """
-    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", max_batch_bytes)
+    path = f"{feed_dir}/{feed}{SUFFIX}"
+    # Files that are there already know how their columns are spelt; the layout is for a new folder.
+    has_files = any(not name.startswith(("_", ".")) for name in StoragePath(spark, path).names())
+    schema = spark.read.parquet(path).schema if has_files else SCHEMAS[feed]
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    rows = reader.parquet(f"{feed_dir}/{{{feed}{SUFFIX}}}")
-    return rows.selectExpr("*", "_metadata.row_index AS row_no")
+    pattern = f"{feed_dir}/{{{feed}{SUFFIX}}}"
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    rows = reader.parquet(pattern).selectExpr("*", "_metadata.row_index AS row_no")
+    return with_standard_names(rows)

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 
 from matchmart.functions.dates import week_start
 from matchmart.functions.ratios import rounded_mean, safe_ratio
-from matchmart.jobs.late_results import DELIVERY_ORDER
 from matchmart.operators.aggregates import count_by, summarize
 from matchmart.operators.joins import lookup_required
 from matchmart.operators.reshape import derive, unpivot_sides
 from matchmart.plans import cleaned
-from matchmart.plans.cleaned import MATCH, PLAYED_MAP, SCORE_COLUMNS
+from matchmart.plans.cleaned import DELIVERY_ORDER, MATCH, PLAYED_MAP, SCORE_COLUMNS
 from matchmart.plans.warehouse import of_paired_matches
 from matchmart.streaming.sinks import AppendedTable, LiveTable, UpsertedTable
 
@@ -54,17 +53,16 @@ def match_results(picks: DataFrame, results: DataFrame, location: str, lanes: in
         "team_2",
         f"explode(sequence(0, {lanes - 1})) AS lane",
     )
-    played = cleaned.played_maps(results).selectExpr(
-        *PLAYED_MAP, "result_1", "result_2", f"pmod(hash(row_no), {lanes}) AS lane"
+    played = cleaned.played_maps(results, lane=f"pmod(hash(row_no), {lanes})").select(
+        *PLAYED_MAP, "result_1", "result_2", "lane"
     )
     return AppendedTable(headers.join(played, ["match_id", "lane"]).drop("lane"), location)
 
 
 def latest_results(deliveries: DataFrame, location: str) -> LiveTable:
     """The latest delivered version of each played map, and its number of distinct deliveries."""
-    versions = cleaned.played_maps(deliveries).select(*PLAYED_MAP, *DELIVERY_ORDER, *SCORE_COLUMNS)
     maps = summarize(
-        versions.dropDuplicates(["delivery_id"]),
+        cleaned.delivered_maps(deliveries).dropDuplicates(["delivery_id"]),
         PLAYED_MAP,
         latest=f"max(struct({', '.join([*DELIVERY_ORDER, *SCORE_COLUMNS])}))",
         n_deliveries="count(*)",

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchmart.session import is_local
 from matchmart.sources.tables import report_table
 from matchmart.sources.versions import KeyedTable
 
@@ -29,10 +30,14 @@ _STARTING = threading.Lock()
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, while a query copies them."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and each is a database of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        supplied = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        supplied = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in supplied:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:
