@@ -49,8 +49,8 @@ def stat_quantiles(lines: DataFrame, accuracy: int = 5000) -> DataFrame:
 def frequent_matchups(meetings: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The pairs of teams that hold at least ``min_share`` of all meetings.
 
-    The counts are exact. Partial counts per pair are no larger than a frequency sketch per task
-    would be, and unlike sketches they are merged in parallel.
+    The counts are exact. Partial counts are merged in parallel, whereas a frequency sketch from
+    every task would have to meet in a single one.
     """
     pairs = count_by(meetings, ["team_a", "team_b"], "meetings")
     total = pairs.selectExpr("sum(meetings)").scalar()

@@ -32,9 +32,9 @@ QUERY_PACKAGES = (
 )
 
 
-def feed_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that answers a question from a folder of feeds, by name."""
-    modules = [import_module(f"matchmart.{package}.queries") for package in QUERY_PACKAGES]
+def feed_queries(packages: Sequence[str] = QUERY_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every function that answers a question from a session and a folder of feeds, by name."""
+    modules = [import_module(f"matchmart.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
@@ -74,7 +74,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over the published tables, named like dwh_dim_team."""
+    """Run Spark SQL over the published tables, named like dwh.dim_team."""
     return StoredLayers(spark, args.output_dir).sql(args.statement)
 
 
@@ -91,6 +91,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return feed_queries()[args.name](spark, feed_dir)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a live table up to date with the files that have arrived since its last run."""
+    return feed_queries(["streaming"])[args.name](spark, args.feed_dir, args.location)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -122,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
         choices=("staging", "screened", "extract"),
         help="the folder is an output location; read the feeds that it has published there",
     )
+    stream = command(_stream, "feed_dir", "location")
+    stream.add_argument("name", choices=feed_queries(["streaming"]))
     return parser
 
 

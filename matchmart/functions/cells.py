@@ -4,6 +4,7 @@ No reader raises. A cell that holds something but cannot be read is *malformed*:
 and :func:`is_malformed` finds it, so that a job can refuse or quarantine its row.
 """
 
+from collections.abc import Sequence
 from enum import Enum
 
 # The accepted spellings of a flag, in any case.
@@ -136,3 +137,18 @@ def is_malformed(cell: str, kind: Kind) -> str:
     """True for an overflow, a leftover such as ``1.2.3``, or a day that doesn't exist."""
     something = f"[{KEPT_CHARACTERS[kind]}]" if kind in KEPT_CHARACTERS else "[^ ]"
     return f"({cell} IS NOT NULL AND NOT {has_value(cell, kind)} AND {cell} RLIKE '{something}')"
+
+
+def any_malformed(cells: Sequence[str], kind: Kind) -> str:
+    """:func:`is_malformed` for any of many cells, without compiling the whole rule for each.
+
+    The rule runs as a lambda, which is interpreted, so a compiled test clears the usual row first.
+    """
+    exact = f"exists(array({', '.join(cells)}), cell -> {is_malformed('cell', kind)})"
+    if kind is Kind.DATE:
+        return exact
+    if kind is Kind.DECIMAL:
+        doubts = (f"NOT ({_is_plainly_a_number(cell, kind)})" for cell in cells)
+    else:
+        doubts = (f"octet_length({cell}) > {_SAFE_LENGTH[kind]}" for cell in cells)
+    return f"if({' OR '.join(doubts)}, {exact}, false)"

@@ -20,12 +20,12 @@ from matchmart.sources.tables import TableFolder
 # An analyst's question across three layers: how many of each map's results reach the dashboard?
 MAP_FUNNEL_SQL = """
     WITH staged AS (
-        SELECT trim(_map) AS map_name, count(*) AS n FROM staging_results GROUP BY ALL
+        SELECT trim(_map) AS map_name, count(*) AS n FROM staging.results GROUP BY ALL
     ), normalized AS (
-        SELECT map_name, count(*) AS n FROM rel_match_map JOIN rel_map USING (map_id) GROUP BY ALL
+        SELECT map_name, count(*) AS n FROM rel.match_map JOIN rel.map USING (map_id) GROUP BY ALL
     ), star AS (
         SELECT map_id, count(*) AS n, count_if(is_weekend) AS weekend, max(full_date) AS last_played
-        FROM dwh_fact_team_map_result JOIN dwh_dim_date USING (date_sk)
+        FROM dwh.fact_team_map_result JOIN dwh.dim_date USING (date_sk)
         WHERE team_slot = 1
         GROUP BY ALL
     )
@@ -35,7 +35,7 @@ MAP_FUNNEL_SQL = """
            coalesce(star.n, 0) AS star_maps,
            coalesce(star.weekend, 0) AS weekend_maps,
            star.last_played
-    FROM dwh_dim_map
+    FROM dwh.dim_map
     JOIN staged USING (map_name)
     LEFT JOIN normalized USING (map_name)
     LEFT JOIN star USING (map_id)

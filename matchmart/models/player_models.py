@@ -23,13 +23,17 @@ STYLE_STATS = ("kills", "assists", "deaths", "adr")
 _FENCE = 4
 
 
-def estimate_ratings(lines: DataFrame) -> DataFrame:
+def _as_doubles(lines: DataFrame, stats: Sequence[str]) -> DataFrame:
+    return lines.selectExpr(*LINE, *(f"double({stat}) AS {stat}" for stat in stats))
+
+
+def estimate_ratings(player_rows: DataFrame) -> DataFrame:
     """An ``estimate`` of the rating for each unrated or held-out line, by linear regression.
 
     Only lines that occur once and have all five other statistics are used.
     """
     stats = (*RATING_INPUTS, "rating")
-    numbers = lines.selectExpr(*LINE, *(f"double({stat}) AS {stat}" for stat in stats))
+    numbers = _as_doubles(player_lines(player_rows), stats)
     usable = materialize(keep_all_present(sole_rows(numbers, LINE), *RATING_INPUTS))
     is_training = f"rating IS NOT NULL AND NOT {HELD_OUT_MATCH}"
     training = usable.where(is_training)
@@ -66,7 +70,8 @@ def style_clusters(
 
     The medians are scaled to unit variance, and any that is the same for all players is ignored.
     """
-    medians = stat_medians(stat_values(player_lines(player_rows, *STYLE_STATS), STYLE_STATS))
+    lines = _as_doubles(player_lines(player_rows, *STYLE_STATS), STYLE_STATS)
+    medians = stat_medians(stat_values(lines, STYLE_STATS))
     columns = {f"median_{s}": f"max(if(stat = '{s}', median_value, NULL))" for s in STYLE_STATS}
     regulars, spreads = materialize_measured(
         summarize(medians, ["player_id"], n_lines="max(n_values)", **columns).where(

@@ -27,7 +27,7 @@ def veto_pick_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
 def estimate_missing_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The rating that the other statistics imply, for unrated maps and held-out matches."""
     rows = cleaned.player_rows(open_feeds(spark, feed_dir)["players"])
-    return player_models.estimate_ratings(cleaned.player_lines(rows))
+    return player_models.estimate_ratings(rows)
 
 
 def player_style_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -22,33 +22,39 @@ from matchmart.sources.scratch import Trail, materialize, materialize_measured
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of two-column undirected links, the least node of its ``component``.
 
-    Each pass moves every node into the group of its lowest-hashed neighbour and contracts the
-    groups. That removes a constant share of the nodes, so even a long chain takes only a
-    logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In each pass every node points at its lowest-hashed neighbour, follows two such pointers, and is
+    merged with the nodes that end up in the same place. That removes a constant share of the nodes,
+    so even a long chain takes only a logarithmic number of passes (randomised contraction;
+    Bögeholz, Brand and Todor, 2020). The result also has the ``component_size``.
     """
     links = links.toDF("a", "b")
-    contractions = []
+    merges = []
     for seed in count():
         ends = mirror_sides(links, {("node", "neighbour"): ("a", "b")})
         own, other = (f"struct(xxhash64({n}, {seed}), {n} AS node)" for n in ("node", "neighbour"))
-        leaders = materialize(summarize(ends, ["node"], leader=f"min(least({own}, {other})).node"))
-        contractions.append(leaders)
-        moved = lookup_roles(links, leaders, "node", "leader", x="a", y="b").where("x <> y")
+        nearest = materialize(summarize(ends, ["node"], leader=f"min(least({own}, {other})).node"))
+        merges.append(_follow(nearest, nearest))
+        moved = lookup_roles(links, merges[-1], "node", "leader", x="a", y="b").where("x <> y")
         links, left = materialize_measured(
             moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct(), links="count(*)"
         )
         if not left["links"]:
             break
 
-    groups = contractions.pop()
-    for earlier in reversed(contractions):
-        followed = lookup_roles(earlier, groups, "node", "leader", later="leader")
-        groups = followed.selectExpr("node", "coalesce(later, leader) AS leader")
+    groups = merges.pop()
+    for earlier in reversed(merges):
+        groups = _follow(earlier, groups)
     groups = materialize(groups)
     names = summarize(groups, ["leader"], component="min(node)", component_size="count(*)")
     return lookup_optional(groups, names, ["leader"]).drop("leader")
 
 
+def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each node of ``first`` with its leader's leader in ``second``, where that has one."""
+    followed = lookup_roles(first, second, "node", "leader", further="leader")
+    return followed.selectExpr("node", "coalesce(further, leader) AS leader")
+
+
 def pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``node``'s ``score`` after exactly ``steps`` steps over (source, target, weight) edges.
 

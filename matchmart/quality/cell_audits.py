@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from matchmart.functions.cells import FALLIBLE_KINDS, KEPT_CHARACTERS, has_value, is_malformed
+from matchmart.functions.cells import FALLIBLE_KINDS, KEPT_CHARACTERS, any_malformed, has_value
 from matchmart.operators.aggregates import count_by, summarize, summarize_columns
 from matchmart.operators.reshape import derive, union_all, unpivot_groups, unpivot_named
 from matchmart.sources.feeds import (
@@ -55,11 +55,8 @@ def has_malformed_cell(feed: str) -> str:
 
 
 def _any_malformed(feed: str, columns: Sequence[str]) -> str:
-    tests = []
-    for kind in FALLIBLE_KINDS:
-        cells = [column for column in columns if LAYOUTS[feed][column] is kind]
-        if cells:
-            tests.append(f"exists(array({', '.join(cells)}), cell -> {is_malformed('cell', kind)})")
+    by_kind = {kind: [c for c in columns if LAYOUTS[feed][c] is kind] for kind in FALLIBLE_KINDS}
+    tests = (any_malformed(cells, kind) for kind, cells in by_kind.items() if cells)
     return f"({' OR '.join(tests)})"
 
 

@@ -43,7 +43,7 @@ class TableFolder(Tables):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
     def table_path(self, name: str) -> str:

@@ -80,7 +80,7 @@ def test_an_open_reader_keeps_its_version(spark, output_dir, first_reader, tmp_p
     feeds = made_up.worked_example()
     feeds["picks"].append({**feeds["picks"][0], "match_id": "5"})
     assert refresh_layer(spark, REL, made_up.write_feeds(tmp_path, **feeds), output_dir).published
-    count = "SELECT count(*) FROM rel_match WHERE event_id = :event"
+    count = "SELECT count(*) FROM rel.match WHERE event_id = :event"
     assert rows_of(StoredLayers(spark, output_dir).sql(count, {"event": 10})) == [(4,)]
     assert rows_of(first_reader.sql(count, {"event": 10})) == [(3,)]
     with pytest.raises(NotPublished):
@@ -89,6 +89,12 @@ def test_an_open_reader_keeps_its_version(spark, output_dir, first_reader, tmp_p
         first_reader.table("rel", "dim_team")
 
 
+def test_sql_leaves_comments_and_quoted_text_alone(first_reader):
+    query = """-- the team's id
+        SELECT t.team_id, 'rel.team', "it's rel.map" FROM REL.team t WHERE team_name = 'Ants'"""
+    assert rows_of(first_reader.sql(query)) == [(1, "rel.team", "it's rel.map")]
+
+
 def test_validation_finds_what_no_builder_would_produce(first_reader):
     tables = dict(first_reader.layer("rel"))
     tables["match_team"] = derive(
