@@ -1,5 +1,8 @@
 """The feeds as streams of arriving Parquet files."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.sources.feeds import LAYOUTS, with_standard_names
@@ -27,3 +30,19 @@ def read_feed_stream(
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     rows = reader.parquet(pattern).selectExpr("*", "_metadata.row_index AS row_no")
     return with_standard_names(rows)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of the stream once, however many batches or restarts lie between copies.
+
+    Spark's streaming deduplication shuffles every row, which would send a flood of copies to one
+    task. So copies that arrive together are dropped first, where they are read.
+    """
+    columns = stream.columns
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

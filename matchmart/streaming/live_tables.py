@@ -7,14 +7,15 @@ months late and must still count, so arrival order and batch boundaries never ch
 from pyspark.sql import DataFrame
 
 from matchmart.functions.dates import week_start
-from matchmart.functions.ratios import rounded_mean, safe_ratio
-from matchmart.operators.aggregates import count_by, summarize
-from matchmart.operators.joins import lookup_required
-from matchmart.operators.reshape import derive, unpivot_sides
+from matchmart.functions.ratios import safe_ratio
+from matchmart.operators.aggregates import sum_by, summarize
+from matchmart.operators.reshape import derive
 from matchmart.plans import cleaned
-from matchmart.plans.cleaned import DELIVERY_ORDER, MATCH, PLAYED_MAP, SCORE_COLUMNS
+from matchmart.plans.cleaned import DELIVERY_ORDER, PLAYED_MAP, SCORE_COLUMNS
 from matchmart.plans.warehouse import of_paired_matches
-from matchmart.streaming.sinks import AppendedTable, LiveTable, UpsertedTable
+from matchmart.reports.subtotals import game_tallies
+from matchmart.streaming.arrivals import first_arrivals
+from matchmart.streaming.sinks import AppendedTable, LiveTable, SummedTable, UpsertedTable
 
 
 def economy_rounds(economy: DataFrame, stored_picks: DataFrame, location: str) -> LiveTable:
@@ -27,16 +28,14 @@ def economy_rounds(economy: DataFrame, stored_picks: DataFrame, location: str) -
 
 
 def team_totals(results: DataFrame, stored_picks: DataFrame, location: str) -> LiveTable:
-    """Every team's games, wins and win rate, with the teams taken from ``stored_picks``."""
-    headers = count_by(cleaned.dated_matches(stored_picks), ["match_id", "team_1", "team_2"])
-    games = unpivot_sides(
-        lookup_required(cleaned.played_maps(results).drop("team_1", "team_2"), headers, MATCH),
-        team_name=("team_1", "team_2"),
-        won=("result_1 > result_2", "result_2 > result_1"),
-    )
-    totals = summarize(games, ["team_name"], games="sum(n_rows)", wins="sum(if(won, n_rows, 0))")
-    rates = derive(totals, win_rate=rounded_mean("wins", "games"))
-    return UpsertedTable(rates, location, ["team_name"])
+    """Every team's games and wins, with the teams taken from ``stored_picks``."""
+    headers = cleaned.dated_matches(stored_picks)
+
+    def tally(played: DataFrame) -> DataFrame:
+        return sum_by(game_tallies(headers, played), ["team_name"], "games", "wins")
+
+    scores = cleaned.played_maps(results).select("match_id", "result_1", "result_2")
+    return SummedTable(scores, location, ["team_name"], tally)
 
 
 def match_results(picks: DataFrame, results: DataFrame, location: str, lanes: int = 4) -> LiveTable:
@@ -62,7 +61,7 @@ def match_results(picks: DataFrame, results: DataFrame, location: str, lanes: in
 def latest_results(deliveries: DataFrame, location: str) -> LiveTable:
     """The latest delivered version of each played map, and its number of distinct deliveries."""
     maps = summarize(
-        cleaned.delivered_maps(deliveries).dropDuplicates(["delivery_id"]),
+        first_arrivals(cleaned.delivered_maps(deliveries)),
         PLAYED_MAP,
         latest=f"max(struct({', '.join([*DELIVERY_ORDER, *SCORE_COLUMNS])}))",
         n_deliveries="count(*)",
@@ -91,7 +90,7 @@ def player_totals(players: DataFrame, location: str) -> LiveTable:
         "player_id", *PLAYED_MAP, "kills", "deaths", "rating"
     )
     totals = summarize(
-        lines.dropDuplicates(),
+        first_arrivals(lines),
         ["player_id"],
         maps_played="count(*)",
         kills="sum(kills)",

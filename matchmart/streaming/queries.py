@@ -6,6 +6,8 @@ one, the table is built from the start in the shared scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchmart.functions.ratios import rounded_mean
+from matchmart.operators.reshape import derive
 from matchmart.sources.feeds import open_feeds
 from matchmart.sources.scratch import scratch_path
 from matchmart.streaming import live_tables
@@ -32,7 +34,7 @@ def stream_team_win_rates(
     results = read_feed_stream(spark, feed_dir, "results")
     picks = open_feeds(spark, feed_dir)["picks"]
     totals = live_tables.team_totals(results, picks, _or_scratch(spark, location)).catch_up()
-    return totals.where(f"games >= {min_games}")
+    return derive(totals.where(f"games >= {min_games}"), win_rate=rounded_mean("wins", "games"))
 
 
 def stream_match_results(

@@ -6,12 +6,14 @@ same location again resumes it, after a stop or a crash, without losing or doubl
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchmart.operators.joins import lookup_optional
+from matchmart.operators.reshape import derive
 from matchmart.session import is_local
 from matchmart.sources.tables import report_table
 from matchmart.sources.versions import KeyedTable
@@ -73,6 +75,9 @@ class LiveTable(ABC):
     @abstractmethod
     def _writer(self) -> DataStreamWriter: ...
 
+    def _no_rows(self) -> DataFrame:
+        return report_table(self._spark, [], self._rows.schema.toDDL())
+
 
 class AppendedTable(LiveTable):
     """A table to which each row of the stream is added once."""
@@ -96,9 +101,7 @@ class UpsertedTable(LiveTable):
         self._table = KeyedTable(self._spark, self._table_path, keys)
 
     def read(self) -> DataFrame:
-        if not self._table.exists():
-            return report_table(self._spark, [], self._rows.schema.toDDL())
-        return self._table.read()
+        return self._table.read() if self._table.exists() else self._no_rows()
 
     def _writer(self) -> DataStreamWriter:
         return self._rows.writeStream.outputMode("update").foreachBatch(self._store)
@@ -108,3 +111,42 @@ class UpsertedTable(LiveTable):
             self._table.upsert(changed)
         else:
             self._table.replace(changed)
+
+
+class SummedTable(LiveTable):
+    """A table of running sums per key, to which each batch adds its ``tally``.
+
+    The tally is an ordinary batch query, so its joins can split a hot key, which those of a
+    stateful stream cannot. Each row notes the last batch it includes, so a replay adds nothing.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        location: str,
+        keys: Sequence[str],
+        tally: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(rows, location)
+        self._table = KeyedTable(self._spark, self._table_path, keys)
+        self._tally = tally
+
+    def read(self) -> DataFrame:
+        if not self._table.exists():
+            return self._tally(self._no_rows())
+        return self._table.read().drop("last_batch")
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.foreachBatch(self._add)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        keys, added = self._table.keys, self._tally(batch)
+        if not self._table.exists():
+            self._table.replace(derive(added, last_batch=f"{batch_id}L"))
+            return
+        stored = self._table.read().selectExpr(*keys, "struct(*) AS stored")
+        pending = lookup_optional(added, stored, keys).where(
+            f"stored IS NULL OR stored.last_batch < {batch_id}"
+        )
+        sums = {c: f"{c} + coalesce(stored.{c}, 0)" for c in added.columns if c not in keys}
+        self._table.upsert(derive(pending, **sums, last_batch=f"{batch_id}L").drop("stored"))
