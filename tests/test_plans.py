@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from matchmart.cli import feed_queries
+from matchmart.duckdb_sql import statement
 from matchmart.plans import cleaned
 from matchmart.sources import scratch
 from matchmart.sources.feeds import open_feeds
+from tests.comparing import Answer, assert_same_as_sql, duckdb_over
 
 
 def plan_of(df, capsys):
@@ -56,9 +58,10 @@ def test_limits_per_group_apply_before_the_shuffle(spark, sample_dir, capsys, na
 @pytest.mark.parametrize(
     "name", ["fact_player_map_star", "rel_veto_action", "map_pool_trend", "event_standings"]
 )
-def test_nothing_forces_a_broadcast_a_product_or_python(spark, example_dir, capsys, name):
-    plan = plan_of(feed_queries()[name](spark, example_dir), capsys)
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+def test_results_need_no_broadcast_product_or_python(spark, awkward_dir, capsys, name):
+    result = feed_queries()[name](spark, awkward_dir)
+    assert not re.search("Broadcast|Cartesian|Python", plan_of(result, capsys))
+    assert_same_as_sql(Answer.of(result), duckdb_over(awkward_dir), statement(name))
 
 
 def test_scratch_lies_in_the_folder_that_the_cluster_names():
