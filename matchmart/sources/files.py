@@ -15,6 +15,10 @@ class StoragePath:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with its scheme, for libraries that don't know Spark's defaults."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -38,13 +38,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     Besides cutting the lineage, this tells Spark their true size, so a later join broadcasts them
-    exactly when they are small enough.
+    exactly when they are small enough. ``codec`` overrides the session's Parquet compression.
     """
-    return write_rows(df, scratch_path(df.sparkSession, "rows"))
+    return write_rows(df, scratch_path(df.sparkSession, "rows"), codec)
 
 
 def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

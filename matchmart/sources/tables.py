@@ -17,9 +17,9 @@ SUFFIX = ".parquet"
 Tables = Mapping[str, DataFrame]
 
 
-def write_rows(df: DataFrame, path: str) -> DataFrame:
+def write_rows(df: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write the rows to a path that must not exist yet, and return a scan of the copy."""
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
