@@ -85,7 +85,8 @@ def shingles(words: Ragged, width: int) -> Ragged:
     counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1))
     padded = words.padded(0, width)
     rolled = np.zeros(max(len(padded.values) - width, 0), np.uint64)
-    for shift in range(width):
+    # Taken from the end, the padding leaves no trace: the same words hash alike at any width.
+    for shift in reversed(range(width)):
         rolled *= _STEP
         rolled += padded.values[shift : shift + len(rolled)]
     return Ragged(mix(rolled[ranges(padded.offsets[:-1], counts)]), offsets_of(counts))
