@@ -1 +1,8 @@
 """A PySpark warehouse and analytics library for esports match feeds."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the little Python that they run with them, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
