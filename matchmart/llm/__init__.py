@@ -3,10 +3,3 @@
 Each takes documents as a DataFrame with an integer ``doc_id`` and a ``text``. It reads only the
 columns that it names, so other columns may have any names.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this subpackage's code with them, so the executors don't need it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
