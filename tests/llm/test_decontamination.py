@@ -58,7 +58,8 @@ def test_half_an_item_is_a_leak_and_less_is_not(spark):
         (4, True, 2, 1, 1),
         (None, True, 1, 1, 1),
     ]
-    assert sorted_rows(drop_contaminated(docs, items)) == sorted_rows(docs.where("doc_id IN (2, 3)"))
+    clean = docs.where("doc_id IN (2, 3)")
+    assert sorted_rows(drop_contaminated(docs, items)) == sorted_rows(clean)
 
 
 def test_an_empty_table_has_no_leaks(spark):

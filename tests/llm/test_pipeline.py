@@ -27,7 +27,8 @@ def write_corpus(spark, folder, docs, labels, items):
 def stages(spark, tmp_path_factory):
     draw, folder = random.Random(13), tmp_path_factory.mktemp("corpus")
     item = prose(draw, 30)
-    texts = [prose(draw, draw.randint(100, 300)) for _ in range(57)] + [None, "", prose(draw, 20_000)]
+    texts = [prose(draw, draw.randint(100, 300)) for _ in range(57)]
+    texts += [None, "", prose(draw, 20_000)]
     texts += [" | ".join(prose(draw, 99).upper().split()) for _ in range(20)]
     texts += [texts[0], edited(draw, texts[1], 1), f"{prose(draw, 500)} {item} {prose(draw, 9)}"]
     docs = [(n, text, ("a", "b", None)[n % 3]) for n, text in enumerate(texts)]

@@ -28,8 +28,8 @@ def test_fingerprints_equal_a_plain_vote(spark, capsys):
 
     def vote(words):
         weights = {w: min(n, 3) * min(max(len(w.encode()) - 2, 1), 10) for w, n in words.items()}
-        margins = (sum(n if hashes[w] >> b & 1 else -n for w, n in weights.items()) for b in range(64))
-        return signed(sum(1 << bit for bit, margin in enumerate(margins) if margin > 0))
+        ayes = (sum(n for w, n in weights.items() if hashes[w] >> bit & 1) for bit in range(64))
+        return signed(sum(1 << bit for bit, n in enumerate(ayes) if 2 * n > sum(weights.values())))
 
     docs = documents(spark, texts)
     fingerprints = simhash(docs.union(docs.where("doc_id = 2")))
@@ -41,7 +41,7 @@ def test_edits_move_a_fingerprint_little_and_other_texts_far(spark):
     draw = random.Random(5)
     original = prose(draw, 2000)
     texts = [original, original.upper(), edited(draw, original, 3), prose(draw, 2000)]
-    first, *others = (fingerprint for _, fingerprint in sorted_rows(simhash(documents(spark, texts))))
+    first, *others = (bits for _, bits in sorted_rows(simhash(documents(spark, texts))))
     same, near, far = (distance(first, other) for other in others)
     assert same == 0 and near <= 3 and far >= 18
 
@@ -56,14 +56,14 @@ def test_search_equals_comparing_all_pairs(spark, radius, blocks, tile_size):
         for centre in centres * 6 + centres[-1:] * 150
     ]
     df = table(spark, [*enumerate(prints), (len(prints), None)], "fingerprint long")
-    near = [[j for j, other in enumerate(prints) if distance(one, other) <= radius] for one in prints]
+    near = [[j for j, b in enumerate(prints) if distance(a, b) <= radius] for a in prints]
     counted = count_near(df, radius, blocks, tile_size)
     expected = [(i, len(found) - 1, found[0]) for i, found in enumerate(near)]
     assert sorted_rows(counted, "doc_id", "n_near", "first_near_id") == [
         *expected,
         (len(prints), None, None),
     ]
-    pairs = {(one, prints[j]) for one, found in zip(prints, near) for j in found if prints[j] != one}
+    pairs = {(a, prints[j]) for a, found in zip(prints, near) for j in found if prints[j] != a}
     assert sorted_rows(near_fingerprints(df, radius, blocks, tile_size)) == sorted(pairs)
 
 

@@ -36,7 +36,8 @@ def library_ids(path, texts):
 def test_batches_get_the_ids_of_whole_texts(name):
     draw = random.Random(11)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    pieces = [*spaces, *[" "] * 30, *"the The 's ' 12 . é © あ \U0001f41d \0 <|endoftext|>".split() * 2]
+    words = "the The 's ' 12 . é © あ \U0001f41d \0 <|endoftext|>".split()
+    pieces = spaces + [" "] * 30 + words * 2
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(5000)]
     texts += [prose(draw, 100_000) for _ in range(2)]
     tokenizer = BatchTokenizer(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
