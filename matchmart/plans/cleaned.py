@@ -31,7 +31,8 @@ from matchmart.sources.tables import Tables
 
 MATCH = ("match_id",)
 PLAYED_MAP = ("match_id", "map_name")
-SCORE_COLUMNS = ("team_1", "team_2", "result_1", "result_2")
+TEAMS = ("team_1", "team_2")
+SCORE_COLUMNS = (*TEAMS, "result_1", "result_2")
 DELIVERY_ORDER = ("received_at", "delivery_id")
 LINEUP_SIZE = 5
 IS_MAP = f"map_name <> '{UNUSED_VETO_STEP}'"
@@ -73,6 +74,17 @@ def paired_matches(picks: DataFrame) -> DataFrame:
     return matches(picks, "team_1", "team_2")
 
 
+def match_ids(picks: DataFrame) -> DataFrame:
+    """Each match id once, and whether it is among the :func:`paired_matches`."""
+    both_teams = "bool_or(team_1 IS NOT NULL AND team_2 IS NOT NULL)"
+    return summarize(matches(picks), MATCH, paired=both_teams)
+
+
+def of_matches(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose match is among some of the :func:`match_ids`."""
+    return df.join(forget_partitioning(ids), list(MATCH), "left_semi")
+
+
 def dated_matches(picks: DataFrame) -> DataFrame:
     """The :func:`paired_matches` that have a date, which is what the star schema requires."""
     return matches(picks, "team_1", "team_2", "date")

@@ -13,9 +13,9 @@ from matchmart.operators.aggregates import collapse_max, distinct_rows
 from matchmart.operators.joins import lookup_roles
 from matchmart.operators.keys import assign_keys
 from matchmart.operators.reshape import derive, gather_values, union_all
-from matchmart.plans.cleaned import typed
-from matchmart.session import concurrently
-from matchmart.sources.feeds import MAP_SLOTS, VETO_STEPS
+from matchmart.plans.cleaned import match_ids, typed
+from matchmart.session import concurrently, in_background
+from matchmart.sources.feeds import FEED_NAMES, MAP_SLOTS, VETO_STEPS
 from matchmart.sources.scratch import materialize
 from matchmart.sources.tables import Tables
 
@@ -34,21 +34,41 @@ MAP_COLUMNS = {
 
 
 class Dimensions(NamedTuple):
-    """The three shared tables."""
+    """The three shared tables, and the :func:`matchmart.plans.cleaned.match_ids`."""
 
     teams: DataFrame
     maps: DataFrame
     events: DataFrame
+    match_ids: DataFrame
 
 
 def build_dimensions(spark: SparkSession, feeds: Tables) -> Dimensions:
-    """Compute the three tables side by side, once for all that will read them."""
-    builds = {
-        "teams": partial(teams, feeds),
-        "maps": partial(maps, feeds),
-        "events": lambda: materialize(events(feeds)),
-    }
-    return Dimensions(**concurrently(spark, builds))
+    """Compute what the layers share once, for all that will read it."""
+    with in_background(spark, lambda: materialize(match_ids(feeds["picks"]))) as known:
+        cells = materialize(dimension_cells(feeds).distinct())
+
+        def numbered(kind: str) -> DataFrame:
+            names = cells.where(f"kind = '{kind}'").selectExpr(f"cell AS {kind}_name")
+            return assign_keys(distinct_names(names, f"{kind}_name"), f"{kind}_name", f"{kind}_id")
+
+        built = concurrently(spark, {kind: partial(numbered, kind) for kind in ("team", "map")})
+    mentions = cells.where("kind = 'event'").selectExpr("cell AS event_id", "event_name")
+    return Dimensions(built["team"], built["map"], _one_row_per_event(mentions), known.result())
+
+
+def dimension_cells(feeds: Tables) -> DataFrame:
+    """Each raw ``cell`` of the ``kind`` team, map or event, from one pass over each feed."""
+
+    def cells_of(feed: str) -> DataFrame:
+        teams, maps = TEAM_COLUMNS[feed], MAP_COLUMNS[feed]
+        rows = feeds[feed].selectExpr(
+            "event_name" if feed == "players" else "string(NULL) AS event_name",
+            f"posexplode(array(event_id, {', '.join([*teams, *maps])})) AS (place, cell)",
+        )
+        kind = f"if(place = 0, 'event', if(place <= {len(teams)}, 'team', 'map'))"
+        return derive(rows, kind=kind, event_name="if(place = 0, event_name, NULL)").drop("place")
+
+    return union_all(map(cells_of, FEED_NAMES))
 
 
 def distinct_names(cells: DataFrame, column: str) -> DataFrame:

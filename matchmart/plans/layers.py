@@ -28,32 +28,33 @@ class Layer:
 
 
 def _normalized_model(feeds: Tables, shared: Dimensions) -> Builders:
-    teams, maps, events = shared
+    teams, maps, events, known = shared
     return {
         "team": lambda: teams,
         "map": lambda: maps,
         "event": lambda: events,
         "match": lambda: normalized.match(feeds),
         "match_team": lambda: normalized.match_team(feeds, teams),
-        "match_map": lambda: normalized.match_map(feeds, maps),
+        "match_map": lambda: normalized.match_map(feeds, known, maps),
         "veto_action": lambda: normalized.veto_action(normalized.match(feeds), teams, maps),
-        "economy_round": lambda: normalized.economy_round(feeds, maps),
+        "economy_round": lambda: normalized.economy_round(feeds, known, maps),
         "player": lambda: normalized.player(feeds),
-        "player_map": lambda: normalized.player_map(feeds, teams, maps),
+        "player_map": lambda: normalized.player_map(feeds, known, teams, maps),
     }
 
 
 def _warehouse_base(feeds: Tables, shared: Dimensions) -> Builders:
-    teams, maps, events = shared
+    teams, maps, events, known = shared
+    paired = known.where("paired")
     return {
         "dim_team": lambda: teams,
         "dim_map": lambda: maps,
         "dim_event": lambda: events,
         "fact_match": lambda: warehouse.fact_match(feeds, teams),
-        "fact_match_map": lambda: warehouse.fact_match_map(feeds, maps),
-        "fact_veto_action": lambda: warehouse.fact_veto_action(feeds, teams, maps),
-        "fact_economy_round": lambda: warehouse.fact_economy_round(feeds, maps),
-        "fact_player_map": lambda: warehouse.fact_player_map(feeds, teams, maps),
+        "fact_match_map": lambda: warehouse.fact_match_map(feeds, paired, maps),
+        "fact_veto_action": lambda: warehouse.fact_veto_action(feeds, paired, teams, maps),
+        "fact_economy_round": lambda: warehouse.fact_economy_round(feeds, paired, maps),
+        "fact_player_map": lambda: warehouse.fact_player_map(feeds, paired, teams, maps),
     }
 
 

@@ -19,6 +19,14 @@ def _teams_and_maps(spark: SparkSession, feeds: Tables) -> tuple[DataFrame, Data
     return built["teams"], built["maps"]
 
 
+def _known(feeds: Tables) -> DataFrame:
+    return cleaned.match_ids(feeds["picks"])
+
+
+def _paired(feeds: Tables) -> DataFrame:
+    return warehouse.paired_ids(feeds["picks"])
+
+
 def dim_team(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every team name with its generated id."""
     return dimensions.teams(open_feeds(spark, feed_dir))
@@ -48,7 +56,8 @@ def rel_match_team(spark: SparkSession, feed_dir: str) -> DataFrame:
 def rel_match_map(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The normalized played maps."""
     feeds = open_feeds(spark, feed_dir)
-    return REL_TABLES["match_map"].readable(normalized.match_map(feeds, dimensions.maps(feeds)))
+    rows = normalized.match_map(feeds, _known(feeds), dimensions.maps(feeds))
+    return REL_TABLES["match_map"].readable(rows)
 
 
 def rel_veto_action(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -61,7 +70,7 @@ def rel_veto_action(spark: SparkSession, feed_dir: str) -> DataFrame:
 def rel_economy_round(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The normalized rounds of the maps that have a result."""
     feeds = open_feeds(spark, feed_dir)
-    rows = normalized.economy_round(feeds, dimensions.maps(feeds))
+    rows = normalized.economy_round(feeds, _known(feeds), dimensions.maps(feeds))
     return REL_TABLES["economy_round"].readable(rows)
 
 
@@ -73,7 +82,7 @@ def rel_player(spark: SparkSession, feed_dir: str) -> DataFrame:
 def rel_player_map(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The normalized statistics per player and map."""
     feeds = open_feeds(spark, feed_dir)
-    rows = normalized.player_map(feeds, *_teams_and_maps(spark, feeds))
+    rows = normalized.player_map(feeds, _known(feeds), *_teams_and_maps(spark, feeds))
     return REL_TABLES["player_map"].readable(rows)
 
 
@@ -86,28 +95,28 @@ def fact_match(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_match_map(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The warehouse's played maps."""
     feeds = open_feeds(spark, feed_dir)
-    rows = warehouse.fact_match_map(feeds, dimensions.maps(feeds))
+    rows = warehouse.fact_match_map(feeds, _paired(feeds), dimensions.maps(feeds))
     return DWH_TABLES["fact_match_map"].readable(rows)
 
 
 def fact_veto_action(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The warehouse's bans, picks and deciders."""
     feeds = open_feeds(spark, feed_dir)
-    rows = warehouse.fact_veto_action(feeds, *_teams_and_maps(spark, feeds))
+    rows = warehouse.fact_veto_action(feeds, _paired(feeds), *_teams_and_maps(spark, feeds))
     return DWH_TABLES["fact_veto_action"].readable(rows)
 
 
 def fact_economy_round(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The warehouse's rounds."""
     feeds = open_feeds(spark, feed_dir)
-    rows = warehouse.fact_economy_round(feeds, dimensions.maps(feeds))
+    rows = warehouse.fact_economy_round(feeds, _paired(feeds), dimensions.maps(feeds))
     return DWH_TABLES["fact_economy_round"].readable(rows)
 
 
 def fact_player_map(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The warehouse's statistics per player and map."""
     feeds = open_feeds(spark, feed_dir)
-    rows = warehouse.fact_player_map(feeds, *_teams_and_maps(spark, feeds))
+    rows = warehouse.fact_player_map(feeds, _paired(feeds), *_teams_and_maps(spark, feeds))
     return DWH_TABLES["fact_player_map"].readable(rows)
 
 
@@ -137,6 +146,7 @@ def fact_player_map_star(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The star fact of player performance per map."""
     feeds = open_feeds(spark, feed_dir)
     fielded = cleaned.fielded_players(feeds["players"])
-    lines = warehouse.player_facts(fielded, *_teams_and_maps(spark, feeds))
-    rows = warehouse.fact_player_map_star(cleaned.paired_matches(feeds["picks"]), lines)
-    return DWH_TABLES["fact_player_map_star"].readable(rows)
+    # The header is joined before a row fans out into its lines.
+    dated = warehouse.with_star_keys(fielded, cleaned.dated_matches(feeds["picks"]))
+    lines = warehouse.player_facts(dated, *_teams_and_maps(spark, feeds))
+    return DWH_TABLES["fact_player_map_star"].readable(warehouse.with_kill_measures(lines))

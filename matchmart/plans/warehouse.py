@@ -2,6 +2,7 @@
 
 It is not derived from the normalized model, because it keeps other rows: a match needs both
 teams, a recorded map needs no result, and labels stay text. The star also needs a date.
+``paired`` holds the ids of the matches that have both teams.
 """
 
 from pyspark.sql import DataFrame
@@ -10,18 +11,23 @@ from matchmart.functions.cells import text_or_unknown
 from matchmart.functions.dates import calendar_parts, date_key
 from matchmart.functions.outcomes import winner_by_score
 from matchmart.functions.ratios import safe_ratio
-from matchmart.operators.joins import keep_with_parent, lookup_optional, lookup_required
+from matchmart.operators.joins import lookup_optional, lookup_required
 from matchmart.operators.keys import date_spine
 from matchmart.operators.reshape import derive, keep_all_present, mirror_sides
 from matchmart.plans import cleaned, normalized
-from matchmart.plans.cleaned import MATCH
+from matchmart.plans.cleaned import MATCH, of_matches
 from matchmart.plans.dimensions import with_map_id, with_team_ids
 from matchmart.sources.tables import Tables
 
 
+def paired_ids(picks: DataFrame) -> DataFrame:
+    """The id of each match that is in the warehouse, because a picks row names both its teams."""
+    return cleaned.paired_matches(picks).select(*MATCH).distinct()
+
+
 def of_paired_matches(df: DataFrame, picks: DataFrame) -> DataFrame:
-    """The rows whose match is in the warehouse, because some picks row names both its teams."""
-    return keep_with_parent(df, cleaned.paired_matches(picks), MATCH)
+    """The rows whose match is in the warehouse."""
+    return of_matches(df, paired_ids(picks))
 
 
 def fact_match(feeds: Tables, teams: DataFrame) -> DataFrame:
@@ -33,21 +39,21 @@ def fact_match(feeds: Tables, teams: DataFrame) -> DataFrame:
     return lookup_optional(sides, cleaned.match_summaries(feeds["results"]), MATCH)
 
 
-def fact_match_map(feeds: Tables, maps: DataFrame) -> DataFrame:
+def fact_match_map(feeds: Tables, paired: DataFrame, maps: DataFrame) -> DataFrame:
     """The played maps, with cleaned scores and raw labels."""
-    played = of_paired_matches(cleaned.played_maps(feeds["results"]), feeds["picks"])
-    return with_map_id(played, maps)
+    return with_map_id(of_matches(cleaned.played_maps(feeds["results"]), paired), maps)
 
 
-def fact_veto_action(feeds: Tables, teams: DataFrame, maps: DataFrame) -> DataFrame:
+def fact_veto_action(
+    feeds: Tables, paired: DataFrame, teams: DataFrame, maps: DataFrame
+) -> DataFrame:
     """The numbered bans, picks and deciders."""
-    match_rows = of_paired_matches(cleaned.matches(feeds["picks"]), feeds["picks"])
-    return normalized.veto_action(match_rows, teams, maps)
+    return normalized.veto_action(of_matches(cleaned.matches(feeds["picks"]), paired), teams, maps)
 
 
-def fact_economy_round(feeds: Tables, maps: DataFrame) -> DataFrame:
+def fact_economy_round(feeds: Tables, paired: DataFrame, maps: DataFrame) -> DataFrame:
     """The recorded rounds, whether or not their map has a result."""
-    recorded = of_paired_matches(cleaned.economy_maps(feeds["economy"]), feeds["picks"])
+    recorded = of_matches(cleaned.economy_maps(feeds["economy"]), paired)
     return cleaned.economy_rounds(with_map_id(recorded, maps))
 
 
@@ -58,10 +64,11 @@ def player_facts(player_rows: DataFrame, teams: DataFrame, maps: DataFrame) -> D
     return with_map_id(lines, maps)
 
 
-def fact_player_map(feeds: Tables, teams: DataFrame, maps: DataFrame) -> DataFrame:
+def fact_player_map(
+    feeds: Tables, paired: DataFrame, teams: DataFrame, maps: DataFrame
+) -> DataFrame:
     """Each fielded player's statistics per map, carrying the raw name and country."""
-    rows = of_paired_matches(cleaned.fielded_players(feeds["players"]), feeds["picks"])
-    return player_facts(rows, teams, maps)
+    return player_facts(of_matches(cleaned.fielded_players(feeds["players"]), paired), teams, maps)
 
 
 def dim_date(match_facts: DataFrame) -> DataFrame:
@@ -108,5 +115,14 @@ def fact_team_map_result(match_facts: DataFrame, map_facts: DataFrame) -> DataFr
 
 def fact_player_map_star(match_facts: DataFrame, player_map_facts: DataFrame) -> DataFrame:
     """The player lines of dated matches, with event and date keys and kill-death measures."""
-    lines = lookup_required(player_map_facts.drop("event_id"), _star_headers(match_facts), MATCH)
+    return with_kill_measures(with_star_keys(player_map_facts, match_facts))
+
+
+def with_star_keys(df: DataFrame, match_facts: DataFrame) -> DataFrame:
+    """The rows of dated matches, with the event and date keys of their match."""
+    return lookup_required(df.drop("event_id"), _star_headers(match_facts), MATCH)
+
+
+def with_kill_measures(lines: DataFrame) -> DataFrame:
+    """Add each player line's kill difference and kill-death ratio."""
     return derive(lines, kdiff="kills - deaths", kd_ratio=safe_ratio("kills", "deaths"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators.aggregates import count_by
 from matchmart.operators.joins import keep_with_parent
-from matchmart.operators.reshape import derive, keep_all_present, unpivot_sides
-from matchmart.plans import cleaned, dimensions
-from matchmart.plans.layers import REL
+from matchmart.operators.reshape import keep_all_present, unpivot_sides
+from matchmart.plans import cleaned
 from matchmart.plans.warehouse import of_paired_matches
-from matchmart.reports import kpis, published, subtotals
+from matchmart.reports import kpis, load_counts, subtotals
 from matchmart.sources.feeds import open_feeds
 
 
@@ -61,15 +60,7 @@ def rel_top_players(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def rel_table_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The number of rows that each of the ten normalized tables would get."""
-    feeds = open_feeds(spark, feed_dir)
-    # A count needs no ids. Spark sees that these names are distinct and drops every lookup.
-    unnumbered = dimensions.Dimensions(
-        teams=derive(dimensions.team_names(feeds), team_id="bigint(NULL)"),
-        maps=derive(dimensions.map_names(feeds), map_id="bigint(NULL)"),
-        events=dimensions.events(feeds),
-    )
-    builders = REL.from_feeds(feeds, unnumbered)
-    return published.table_counts({name: build() for name, build in builders.items()})
+    return load_counts.normalized_counts(open_feeds(spark, feed_dir))
 
 
 def teams_per_match(spark: SparkSession, feed_dir: str) -> DataFrame:
