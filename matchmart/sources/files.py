@@ -36,6 +36,10 @@ class StoragePath:
         """Create an empty file, failing if there is one. Nobody can see it half written."""
         self._file_system.create(self._path, False).close()
 
+    def remove(self) -> None:
+        """Remove a folder with all that it holds. This is for a run's own scratch folders only."""
+        self._file_system.delete(self._path, True)
+
     def create_temporary_folder(self) -> None:
         """Create a folder that is removed when the application ends. An existing one is left be."""
         if not self.exists() and self._file_system.mkdirs(self._path):

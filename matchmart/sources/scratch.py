@@ -44,7 +44,7 @@ def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
     Besides cutting the lineage, this tells Spark their true size, so a later join broadcasts them
     exactly when they are small enough. ``codec`` overrides the session's Parquet compression.
     """
-    return write_rows(df, scratch_path(df.sparkSession, "rows"), codec)
+    return write_rows(df, scratch_path(df.sparkSession, "rows"), codec=codec)
 
 
 def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -52,6 +52,23 @@ def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dic
     return write_measured(df, scratch_path(df.sparkSession, "rows"), **measures)
 
 
+class Relay:
+    """The successive states of an iterative job that never looks further back than one step."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last: StoragePath | None = None
+
+    def advance(self, state: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """:func:`materialize_measured` the next state, and remove the copy of the one before."""
+        path = scratch_path(self._spark, "step")
+        written = write_measured(state, path, **measures)
+        if self._last:
+            self._last.remove()
+        self._last = StoragePath(self._spark, path)
+        return written
+
+
 class Trail:
     """The successive states of an iterative job, which can also be read as one table."""
 

@@ -17,17 +17,21 @@ SUFFIX = ".parquet"
 Tables = Mapping[str, DataFrame]
 
 
-def write_rows(df: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+def write_rows(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     """Write the rows to a path that must not exist yet, and return a scan of the copy."""
-    df.write.parquet(path, compression=codec)
+    df.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_measured(df: DataFrame, path: str, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def write_measured(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`write_rows`, also taking the named SQL aggregates during the same pass."""
     observation = Observation()
     columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return write_rows(df.observe(observation, *columns), path), observation.get
+    return write_rows(df.observe(observation, *columns), path, partition_by), observation.get
 
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -19,7 +19,7 @@ def read_feed_stream(
     """Stream ``<feed>.parquet``, which is one file or a folder that new files are moved into.
 
     ``max_batch_bytes`` cuts a backlog into batches, which bounds what any task receives at once.
-    The extra column ``row_no`` is the row's position in its file.
+    The extra column ``origin`` is a hash of the row's file and its position there.
     """
     path = f"{feed_dir}/{feed}{SUFFIX}"
     # Files that are there already know how their columns are spelt; the layout is for a new folder.
@@ -28,8 +28,8 @@ def read_feed_stream(
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = f"{feed_dir}/{{{feed}{SUFFIX}}}"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    rows = reader.parquet(pattern).selectExpr("*", "_metadata.row_index AS row_no")
-    return with_standard_names(rows)
+    origin = "xxhash64(_metadata.file_path, _metadata.row_index) AS origin"
+    return with_standard_names(reader.parquet(pattern).selectExpr("*", origin))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

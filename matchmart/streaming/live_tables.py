@@ -4,23 +4,29 @@ They use the same cleaning as the batch layers. There are no watermarks: a match
 months late and must still count, so arrival order and batch boundaries never change a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.functions.dates import week_start
 from matchmart.functions.ratios import safe_ratio
 from matchmart.operators.aggregates import sum_by, summarize
+from matchmart.operators.joins import keep_with_parent
 from matchmart.operators.reshape import derive
 from matchmart.plans import cleaned
-from matchmart.plans.cleaned import DELIVERY_ORDER, PLAYED_MAP, SCORE_COLUMNS
-from matchmart.plans.warehouse import of_paired_matches
+from matchmart.plans.cleaned import DELIVERY_ORDER, MATCH, PLAYED_MAP, SCORE_COLUMNS, TEAMS
 from matchmart.reports.subtotals import game_tallies
+from matchmart.sources.files import StoragePath
+from matchmart.sources.keyed_tables import id_ranges
+from matchmart.sources.scratch import materialize
 from matchmart.streaming.arrivals import first_arrivals
 from matchmart.streaming.sinks import AppendedTable, LiveTable, SummedTable, UpsertedTable
 
+DEFAULT_LANES = 8
+
 
 def economy_rounds(economy: DataFrame, stored_picks: DataFrame, location: str) -> LiveTable:
     """One row per recorded round of the matches that ``stored_picks`` gives both teams."""
-    recorded = of_paired_matches(cleaned.economy_maps(economy), stored_picks)
+    paired = materialize(cleaned.paired_matches(stored_picks).select(*MATCH))
+    recorded = keep_with_parent(cleaned.economy_maps(economy), paired, MATCH)
     rounds = cleaned.economy_rounds(recorded).select(
         *PLAYED_MAP, "round_number", "t1_value", "t2_value", "round_winner"
     )
@@ -29,21 +35,25 @@ def economy_rounds(economy: DataFrame, stored_picks: DataFrame, location: str) -
 
 def team_totals(results: DataFrame, stored_picks: DataFrame, location: str) -> LiveTable:
     """Every team's games and wins, with the teams taken from ``stored_picks``."""
-    headers = cleaned.dated_matches(stored_picks)
+    headers = materialize(cleaned.dated_matches(stored_picks).select(*MATCH, *TEAMS))
 
     def tally(played: DataFrame) -> DataFrame:
         return sum_by(game_tallies(headers, played), ["team_name"], "games", "wins")
 
     scores = cleaned.played_maps(results).select("match_id", "result_1", "result_2")
-    return SummedTable(scores, location, ["team_name"], tally)
+    return SummedTable(scores, location, ["team_name"], "pmod(hash(team_name), 8)", tally)
 
 
-def match_results(picks: DataFrame, results: DataFrame, location: str, lanes: int = 4) -> LiveTable:
+def match_results(
+    picks: DataFrame, results: DataFrame, location: str, lanes: int | None = None
+) -> LiveTable:
     """Each played map with its match's date, event and teams, whichever row arrives first.
 
     Join state cannot be split after the fact, so a match's results are dealt over ``lanes`` keys by
-    their ``row_no`` and its header is copied to each. Keep the number when resuming a location.
+    their ``origin``, and its header is copied to each. More lanes spread a hot match wider and hold
+    more headers. The number is stored at the location, and a resumed stream goes on with it.
     """
+    lanes = _settle_lanes(picks.sparkSession, location, lanes)
     headers = cleaned.dated_matches(picks).selectExpr(
         "match_id",
         "match_date",
@@ -52,10 +62,25 @@ def match_results(picks: DataFrame, results: DataFrame, location: str, lanes: in
         "team_2",
         f"explode(sequence(0, {lanes - 1})) AS lane",
     )
-    played = cleaned.played_maps(results, lane=f"pmod(hash(row_no), {lanes})").select(
-        *PLAYED_MAP, "result_1", "result_2", "lane"
-    )
-    return AppendedTable(headers.join(played, ["match_id", "lane"]).drop("lane"), location)
+    joined = headers.join(results_in_lanes(results, lanes), ["match_id", "lane"])
+    return AppendedTable(joined.drop("lane"), location)
+
+
+def results_in_lanes(results: DataFrame, lanes: int) -> DataFrame:
+    """The scores of each played map, with the ``lane`` that its row is dealt to."""
+    played = cleaned.played_maps(results, lane=f"pmod(origin, {lanes})")
+    return played.select(*PLAYED_MAP, "result_1", "result_2", "lane")
+
+
+def _settle_lanes(spark: SparkSession, location: str, wanted: int | None) -> int:
+    folder = f"{location}/lanes"
+    stored = [int(name) for name in StoragePath(spark, folder).names() if name.isdigit()]
+    if not stored:
+        stored = [wanted or DEFAULT_LANES]
+        StoragePath(spark, f"{folder}/{stored[0]}").create_empty()
+    if wanted not in (None, stored[0]):
+        raise ValueError(f"The state at {location} is dealt over {stored[0]} lanes, not {wanted}.")
+    return stored[0]
 
 
 def latest_results(deliveries: DataFrame, location: str) -> LiveTable:
@@ -67,7 +92,7 @@ def latest_results(deliveries: DataFrame, location: str) -> LiveTable:
         n_deliveries="count(*)",
     )
     current = maps.select(*PLAYED_MAP, "latest.*", "n_deliveries").drop("received_at")
-    return UpsertedTable(current, location, PLAYED_MAP)
+    return UpsertedTable(current, location, PLAYED_MAP, id_ranges("match_id"))
 
 
 def weekly_vetoes(picks: DataFrame, location: str) -> LiveTable:
@@ -81,7 +106,7 @@ def weekly_vetoes(picks: DataFrame, location: str) -> LiveTable:
         picks="count_if(action_type = 'pick')",
         deciders="count_if(action_type = 'decider')",
     )
-    return UpsertedTable(counts, location, keys)
+    return UpsertedTable(counts, location, keys, "year(week_start)")
 
 
 def player_totals(players: DataFrame, location: str) -> LiveTable:
@@ -97,4 +122,4 @@ def player_totals(players: DataFrame, location: str) -> LiveTable:
         deaths="sum(deaths)",
         avg_rating=safe_ratio("sum(rating)", "count(rating)"),
     )
-    return UpsertedTable(totals, location, ["player_id"])
+    return UpsertedTable(totals, location, ["player_id"], id_ranges("player_id"))

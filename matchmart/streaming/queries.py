@@ -38,12 +38,15 @@ def stream_team_win_rates(
 
 
 def stream_match_results(
-    spark: SparkSession, feed_dir: str, location: str | None = None
+    spark: SparkSession, feed_dir: str, location: str | None = None, lanes: int | None = None
 ) -> DataFrame:
-    """The played maps for which both the picks row and the results row have arrived."""
+    """The played maps for which both the picks row and the results row have arrived.
+
+    A new location spreads the results of each match over ``lanes`` state keys.
+    """
     picks = read_feed_stream(spark, feed_dir, "picks")
     results = read_feed_stream(spark, feed_dir, "results")
-    return live_tables.match_results(picks, results, _or_scratch(spark, location)).catch_up()
+    return live_tables.match_results(picks, results, _or_scratch(spark, location), lanes).catch_up()
 
 
 def stream_latest_results(

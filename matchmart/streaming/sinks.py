@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from matchmart.operators.joins import lookup_optional
 from matchmart.operators.reshape import derive
 from matchmart.session import is_local
+from matchmart.sources.keyed_tables import KeyedTable
+from matchmart.sources.scratch import Relay
 from matchmart.sources.tables import report_table
-from matchmart.sources.versions import KeyedTable
 
 # No stream here ever gives up on a late row, so its state only grows and must live off the heap.
 STATE_SETTINGS = {
@@ -93,12 +94,12 @@ class UpsertedTable(LiveTable):
     """A table that holds the current row of each key of a streaming aggregation.
 
     A batch writes only the keys that it changed. Its rows are totals, not increments, so replaying
-    a batch is harmless.
+    a batch is harmless. ``partition`` is that of a :class:`KeyedTable`.
     """
 
-    def __init__(self, rows: DataFrame, location: str, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, location: str, keys: Sequence[str], partition: str):
         super().__init__(rows, location)
-        self._table = KeyedTable(self._spark, self._table_path, keys)
+        self._table = KeyedTable(self._spark, self._table_path, keys, partition)
 
     def read(self) -> DataFrame:
         return self._table.read() if self._table.exists() else self._no_rows()
@@ -125,11 +126,13 @@ class SummedTable(LiveTable):
         rows: DataFrame,
         location: str,
         keys: Sequence[str],
+        partition: str,
         tally: Callable[[DataFrame], DataFrame],
     ):
         super().__init__(rows, location)
-        self._table = KeyedTable(self._spark, self._table_path, keys)
+        self._table = KeyedTable(self._spark, self._table_path, keys, partition)
         self._tally = tally
+        self._tallies = Relay(self._spark)
 
     def read(self) -> DataFrame:
         if not self._table.exists():
@@ -144,7 +147,8 @@ class SummedTable(LiveTable):
         if not self._table.exists():
             self._table.replace(derive(added, last_batch=f"{batch_id}L"))
             return
-        stored = self._table.read().selectExpr(*keys, "struct(*) AS stored")
+        added, _ = self._tallies.advance(added, n_rows="count(*)")
+        stored = self._table.read(near=added).selectExpr(*keys, "struct(*) AS stored")
         pending = lookup_optional(added, stored, keys).where(
             f"stored IS NULL OR stored.last_batch < {batch_id}"
         )

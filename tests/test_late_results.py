@@ -4,10 +4,12 @@ import pytest
 
 from matchmart.duckdb_sql import statement
 from matchmart.jobs import late_results
+from matchmart.operators.reshape import derive
 from matchmart.plans import dimensions
 from matchmart.sources.feeds import open_feeds
+from matchmart.sources.keyed_tables import KeyedTable, id_ranges
 from matchmart.sources.tables import report_table
-from matchmart.sources.versions import KeyedTable, VersionedFolder
+from matchmart.sources.versions import VersionedFolder
 from tests.comparing import Answer, assert_same_as_sql, duckdb_over, sorted_rows
 
 
@@ -57,15 +59,30 @@ def test_new_teams_take_the_next_ids_once(spark, feeds, tmp_path):
     assert [team_id for team_id, _ in after] == list(range(1, len(before) + added + 1))
 
 
-def test_change_sets_are_folded_into_a_snapshot(spark, tmp_path):
+def test_a_change_reads_and_folds_only_its_own_partition(spark, tmp_path):
     def rows(*pairs):
         return report_table(spark, pairs, "value int, key int")
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=2)
-    table.replace(rows((0, 1), (0, 1), (0, 2), (0, 2)))
-    for value, key in [(9, 1), (8, 1), (7, 3), (None, 3)]:
-        table.upsert(rows((value, key)))
-    assert sorted_rows(table.read()) == [(0, 2), (0, 2), (8, 1), (None, 3)]
+    def table():
+        return KeyedTable(spark, str(tmp_path), ["key"], id_ranges("key", 10), max_change_sets=2)
+
+    table().replace(rows((0, 1), (0, 1), (0, 2), (0, 2), (0, 15), (0, 25)))
+    far_files = table().read(near=rows((0, 11), (0, 29), (0, 99))).inputFiles()
+    for value, key in [(9, 1), (8, 1), (7, 3), (None, 3), (6, 35)]:
+        table().upsert(rows((value, key)))
+    assert sorted_rows(table().read(near=rows((0, 4)))) == [(0, 2), (0, 2), (8, 1), (None, 3)]
+    assert table().read().count() == 7
+    assert len(far_files) == 2 and set(far_files) < set(table().read().inputFiles())
     history = VersionedFolder(spark, str(tmp_path)).history()
-    kinds = [name for version in history for name in version]
-    assert kinds == ["snapshot", "changes", "changes"] * 2
+    kinds = [name for version in history[1:] for name in version]
+    assert kinds == ["changes"] * 3 + ["folded"] + ["changes"] * 2
+    assert sorted_rows(history[4]["folded"], "key") == [(1,), (2,), (2,), (3,)]
+
+
+def test_a_delivery_never_opens_the_other_partitions(spark, feeds, tmp_path):
+    far = derive(feeds["results"].limit(1), match_id="'5000000'", _map="'Arena'")
+    played = late_results.store_played_maps(spark, feeds["results"].union(far), str(tmp_path))
+    (far_file,) = tmp_path.glob("*/*/key_range=4/*.parquet")
+    far_file.write_text("Corrupted for the test, so that reading this file would fail.")
+    delivery = derive(feeds["results_late"].limit(1), match_id="'1'", _map="'Arena'")
+    assert late_results.merge_deliveries(played, delivery) == 1

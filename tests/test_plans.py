@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from matchmart.cli import feed_queries
 from matchmart.duckdb_sql import statement
-from matchmart.plans import cleaned
+from matchmart.plans import cleaned, dimensions
+from matchmart.plans.layers import LAYERS
 from matchmart.sources import scratch
-from matchmart.sources.feeds import open_feeds
+from matchmart.sources.feeds import FEED_NAMES, open_feeds
+from matchmart.sources.files import StoragePath
 from tests.comparing import Answer, assert_same_as_sql, duckdb_over
 
 
@@ -48,6 +51,38 @@ def test_unpivots_scan_once_and_never_shuffle(spark, sample_dir, capsys):
         assert "Exchange" not in plan
 
 
+def feeds_scanned(plan):
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet\]", plan))
+
+
+def test_a_refresh_scans_each_feed_once_for_its_dimensions(spark, sample_dir, capsys):
+    feeds = open_feeds(spark, sample_dir)
+    assert feeds_scanned(plan_of(dimensions.dimension_cells(feeds), capsys)) == Counter(FEED_NAMES)
+    shared = dimensions.build_dimensions(spark, feeds)
+    picks_scans = Counter(
+        {
+            name: feeds_scanned(plan_of(build(), capsys))["picks"]
+            for layer in LAYERS.values()
+            for name, build in layer.from_feeds(feeds, shared).items()
+        }
+    )
+    from_picks = ["match", "match_team", "veto_action", "fact_match", "fact_veto_action"]
+    assert picks_scans == Counter(from_picks)
+
+
+def test_table_counts_share_their_scans(spark, sample_dir, capsys):
+    counts = feed_queries()["rel_table_counts"](spark, sample_dir)
+    counts.collect()
+    final_plan = plan_of(counts, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") <= 11
+
+
+def test_the_star_header_is_joined_before_player_rows_fan_out(spark, sample_dir, capsys):
+    plan = plan_of(feed_queries()["fact_player_map_star"](spark, sample_dir), capsys)
+    steps = plan.partition("\n(1) ")[2]
+    assert re.search(r"Left keys \[1\]: \[match_id", steps).start() < steps.index(") Generate")
+
+
 @pytest.mark.parametrize("name", ["event_top_players", "lineup_win_rates"])
 def test_limits_per_group_apply_before_the_shuffle(spark, sample_dir, capsys, name):
     plan = plan_of(feed_queries()[name](spark, sample_dir), capsys)
@@ -73,3 +108,12 @@ def test_scratch_lies_in_the_folder_that_the_cluster_names():
     assert scratch.shared_folder(session("local[2]", None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session("yarn", None))
+
+
+def test_an_iterative_job_keeps_only_its_last_state(spark):
+    relay = scratch.Relay(spark)
+    first, _ = relay.advance(spark.range(3), n_rows="count(*)")
+    first_file = StoragePath(spark, first.inputFiles()[0])
+    assert first_file.exists()
+    second, measured = relay.advance(first.selectExpr("id + 1 AS id"), total="sum(id)")
+    assert (second.count(), measured["total"], first_file.exists()) == (3, 6, False)

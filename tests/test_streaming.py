@@ -7,6 +7,7 @@ import pytest
 from matchmart.duckdb_sql import statement
 from matchmart.streaming import live_tables, queries
 from matchmart.streaming.arrivals import read_feed_stream
+from matchmart.streaming.sinks import AppendedTable
 from tests import made_up
 from tests.comparing import Answer, assert_same_as_sql, duckdb_over
 
@@ -65,3 +66,20 @@ def test_a_running_stream_is_current_after_each_batch(spark, tmp_path):
             assert table.read().where("map_name = 'Edge'").first().deciders == number
     finally:
         running.stop()
+
+
+def test_a_hot_match_in_one_row_files_spreads_over_the_stored_lanes(spark, tmp_path):
+    feeds, location = made_up.worked_example(), str(tmp_path / "live")
+    made_up.write_file(tmp_path / "picks.parquet", "picks", feeds["picks"])
+    for number in range(80):
+        path = tmp_path / "results.parquet" / f"{number}.parquet"
+        made_up.write_file(path, "results", feeds["results"][:1])
+    dealt = live_tables.results_in_lanes(read_feed_stream(spark, str(tmp_path), "results"), 5)
+    lanes = AppendedTable(dealt, str(tmp_path / "dealt")).catch_up().select("lane").distinct()
+    assert lanes.count() == 5
+
+    assert queries.stream_match_results(spark, str(tmp_path), location, lanes=5).count() == 80
+    made_up.write_file(path.with_name("more.parquet"), "results", feeds["results"][:1] * 40)
+    assert queries.stream_match_results(spark, str(tmp_path), location).count() == 120
+    with pytest.raises(ValueError, match="5 lanes"):
+        queries.stream_match_results(spark, str(tmp_path), location, lanes=6)
