@@ -17,7 +17,6 @@ HELD_OUT_MATCH = "match_id % 5 = 0"
 
 _LEAST_PROBABILITY = 0.001
 _RIDGE = 1e-4
-_EXAMPLES_PER_FEATURE = 5
 
 
 def fit_linear(examples: DataFrame, label: str, features: Sequence[str]) -> str:
@@ -42,15 +41,15 @@ def _fit(
     family: str,
     constant: str,
 ) -> str:
-    """The fitted linear predictor, or the aggregate ``constant`` with too little to learn."""
+    """The fitted linear predictor, or the aggregate ``constant`` if the label never varies."""
     inputs = {f"x{i}": feature for i, feature in enumerate(features)}
     columns = {"label": label, "weight": weight, **inputs}
     rows, seen = materialize_measured(
         examples.selectExpr(*(f"double({sql}) AS {name}" for name, sql in columns.items())),
-        enough=f"min(label) < max(label) AND sum(weight) >= {_EXAMPLES_PER_FEATURE * len(inputs)}",
+        varied="min(label) < max(label)",
         constant=constant,
     )
-    if not seen["enough"]:
+    if not seen["varied"]:
         return f"({seen['constant']!r}D)"
     vectors = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows)
     model = GeneralizedLinearRegression(

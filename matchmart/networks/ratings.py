@@ -15,7 +15,7 @@ from matchmart.operators.graphs import pagerank
 from matchmart.operators.joins import lookup_roles
 from matchmart.operators.reshape import derive
 from matchmart.plans.cleaned import team_maps
-from matchmart.sources.scratch import Trail, materialize, materialize_measured
+from matchmart.sources.scratch import Relay, Trail, materialize, materialize_measured
 
 PAIRING = ("team_name", "opponent_name")
 
@@ -26,7 +26,7 @@ ELO_GAIN = 32
 ELO_FULL_MONTH = 10
 
 # With full steps, two teams that play only each other would overshoot in turns.
-_FIRST_STEP_SIZE = 0.85
+_FIRST_STEP_SIZE = 0.65
 _LONGEST_STEP = 2
 
 
@@ -89,40 +89,51 @@ def monthly_elo(dated_scored: DataFrame) -> DataFrame:
     return months.where("maps > 0").select("year_month", "team_name", "maps", "rating")
 
 
-def fit_strengths(scored: DataFrame, tolerance: float = 0.005, max_steps: int = 500) -> DataFrame:
+def fit_strengths(scored: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Bradley-Terry strengths with a standard normal prior.
 
     A team beats another with the logistic function of their difference in strength. All teams take
-    a damped Newton step at once, and the steps shrink whenever the likelihood falls. The fit ends
-    when no team's gradient exceeds ``tolerance`` times its number of maps.
+    a damped Newton step at once, with Nesterov's momentum, which carries a change quickly along a
+    chain of opponents. A step that lowers the likelihood is taken back and tried without momentum,
+    and then at half the size. So the likelihood rises until no team's gradient exceeds
+    ``tolerance`` times its number of maps.
     """
     pairings = derive(_decided_pairings(scored), maps="wins + losses")
-    guessed = derive(pairings, own="0D", other="0D")
-    step_size, last_objective = _FIRST_STEP_SIZE, -math.inf
-    for _ in range(max_steps):
-        teams, fit = materialize_measured(
+    start = _guess("0D", "0D", "0D")
+    guessed, relay = derive(pairings, own=start, other=start), Relay(scored.sparkSession)
+    step_size, run_up, best = _FIRST_STEP_SIZE, 0, -math.inf
+    while True:
+        teams, fit = relay.advance(
             _evaluate_strengths(guessed),
             worst="coalesce(max(abs(gradient) / maps), 0)",
             objective="sum(log_likelihood - strength * strength / 2)",
         )
         if fit["worst"] <= tolerance:
             return teams.select("team_name", "maps", "wins", "strength", "expected_wins")
-        if fit["objective"] <= last_objective:
-            step_size /= 2
-        last_objective = fit["objective"]
-        step = clamp(f"{step_size!r}D * gradient / curvature", -_LONGEST_STEP, _LONGEST_STEP)
-        guessed = _with_both(pairings, derive(teams, strength=f"strength + {step}"), "strength")
-    raise RuntimeError(f"The strengths did not converge in {max_steps} steps.")
+        if run_up and fit["objective"] < best:
+            step_size, run_up = step_size / 2 if run_up == 1 else step_size, 0
+            guess = _guess("previous", "previous", "previous")
+        else:
+            step = clamp(f"{step_size!r}D * gradient / curvature", -_LONGEST_STEP, _LONGEST_STEP)
+            stepped = f"(strength + {step})"
+            ahead = f"{stepped} + {run_up / (run_up + 3)!r}D * ({stepped} - stepped)"
+            guess, best, run_up = _guess(ahead, stepped, "strength"), fit["objective"], run_up + 1
+        guessed = _with_both(pairings, derive(teams, guess=guess), "guess")
+
+
+def _guess(strength: str, stepped: str, previous: str) -> str:
+    """The strength to try, where the step led without momentum, and where it started."""
+    return f"struct({strength} AS strength, {stepped} AS stepped, {previous} AS previous)"
 
 
 def _evaluate_strengths(pairings: DataFrame) -> DataFrame:
     """Each team's share of the likelihood and its first two derivatives, at given strengths."""
     teams = summarize(
-        derive(pairings, chance=logistic("own - other")),
+        derive(pairings, chance=logistic("own.strength - other.strength")),
         ["team_name"],
         maps="sum(maps)",
         wins="sum(wins)",
-        strength="max(own)",
+        **{field: f"max(own.{field})" for field in ("strength", "stepped", "previous")},
         expected_wins="sum(maps * chance)",
         curvature="1 + sum(maps * chance * (1 - chance))",
         log_likelihood="sum(wins * ln(chance))",

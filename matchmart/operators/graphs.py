@@ -16,7 +16,7 @@ from matchmart.operators.joins import (
     lookup_roles,
 )
 from matchmart.operators.reshape import derive, gather_values, mirror_sides
-from matchmart.sources.scratch import Trail, materialize, materialize_measured
+from matchmart.sources.scratch import Relay, Trail, materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -73,9 +73,10 @@ def pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         return derive(nodes, score="0D")
 
     scores = shares.where("share = 0").selectExpr("node", f"1D / {graph['n_nodes']} AS score")
+    relay = Relay(edges.sparkSession)
     for _ in range(steps):
         passed = shares.join(scores.toDF("source", "score"), "source", "left")
-        received, total = materialize_measured(
+        received, total = relay.advance(
             summarize(passed, ["node"], amount="sum(share * score)"), amount="sum(amount)"
         )
         # Whatever was not passed along an edge, by damping or for want of one, is shared evenly.

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from matchmart.models import queries
+from matchmart.models.regression import fit_logistic
 from matchmart.sources.feeds import ROUND_WINNER_COLUMNS
 from tests import made_up
 from tests.comparing import assert_same_rows, fetch, rows_of
@@ -158,10 +159,17 @@ def test_styles_are_tight_clusters_of_exact_medians(spark, sample_dir):
     assert (distances.argmin(axis=1) == labels).mean() >= 0.9
 
 
-def test_too_little_history_gives_a_constant_forecast(spark, tmp_path):
+def test_a_history_with_one_outcome_gives_a_constant_forecast(spark, tmp_path):
     feeds = made_up.worked_example()
     feeds["economy"][0]["match_id"] = "5"
     feed_dir = made_up.write_feeds(tmp_path, **feeds)
     assert rows_of(queries.map_winner_forecast(spark, feed_dir), "p_team1") == [(0.5,)]
     assert rows_of(queries.round_win_model(spark, feed_dir), "p_team1") == [(pytest.approx(1 / 3),)]
     assert rows_of(queries.veto_pick_forecast(spark, feed_dir), "predicted_map") == [(None,)] * 2
+
+
+def test_ten_examples_are_enough_for_a_fit(spark):
+    examples = spark.range(10).selectExpr("id", "id IN (4, 6, 7, 8, 9) AS won")
+    chance = fit_logistic(examples, "won", ["id", "id % 3", "0"])
+    chances = [p for (p,) in rows_of(examples.selectExpr(chance))]
+    assert chances[0] < 0.1 and chances[-1] > 0.9

@@ -70,13 +70,25 @@ LOPSIDED += [(n, "Dune", "Left", "Right", 16, 19 * (n % 3 == 0)) for n in range(
 def test_strengths_balance_every_teams_wins(spark, awkward_dir, lopsided):
     scored = LOPSIDED if lopsided else fetch(awkward_dir, "scored_maps")
     fitted = ratings.fit_strengths(report_table(spark, scored, SCORED)).collect()
+    assert_balanced(fitted, Counter(victories(scored)))
+
+
+def test_strengths_converge_along_a_long_one_sided_chain(spark):
+    scored = spark.range(299 * 10_000).selectExpr(
+        "string(id % 299) AS team_1", "string(id % 299 + 1) AS team_2", "16 result_1", "0 result_2"
+    )
+    fitted = ratings.fit_strengths(scored, tolerance=0.0099).collect()
+    assert_balanced(fitted, {(str(team), str(team + 1)): 10_000 for team in range(299)})
+
+
+def assert_balanced(fitted, n_victories):
     strength = {row.team_name: row.strength for row in fitted}
     maps, wins, expected = Counter(), Counter(), Counter()
-    for winner, loser in victories(scored):
+    for (winner, loser), n in n_victories.items():
         chance = 1 / (1 + math.exp(strength[loser] - strength[winner]))
-        maps.update([winner, loser])
-        wins[winner] += 1
-        expected.update({winner: chance, loser: 1 - chance})
+        maps.update({winner: n, loser: n})
+        wins[winner] += n
+        expected.update({winner: n * chance, loser: n * (1 - chance)})
     assert strength.keys() == maps.keys()
     for team, n_maps, n_wins, own, expected_wins in fitted:
         assert (n_maps, n_wins) == (maps[team], wins[team])
