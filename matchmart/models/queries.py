@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.models import forecasts, player_models, round_wins
-from matchmart.models.veto_advice import advise, recent_meetings, rematches
+from matchmart.models.veto_advice import advise, rematches
 from matchmart.plans import cleaned
 from matchmart.sources.feeds import open_feeds
-from matchmart.sources.scratch import materialize
 
 
 def round_win_model(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -36,8 +35,9 @@ def player_style_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     return player_models.style_clusters(rows)
 
 
-def veto_advice(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """What each team should pick and ban against each opponent that it has met recently."""
+def veto_advice(spark: SparkSession, feed_dir: str, fixtures: DataFrame | None = None) -> DataFrame:
+    """What to pick and ban in the given fixtures, or else against every opponent met so far."""
     feeds = open_feeds(spark, feed_dir)
-    recent = materialize(recent_meetings(feeds["picks"]))
-    return advise(rematches(recent), cleaned.scored_maps(feeds["results"]), recent)
+    if fixtures is None:
+        fixtures = rematches(feeds["picks"])
+    return advise(fixtures, cleaned.scored_maps(feeds["results"]), cleaned.matches(feeds["picks"]))

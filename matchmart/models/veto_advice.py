@@ -9,12 +9,11 @@ weighted by how often the opponent picks it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.analytics.vetoes import TEAM_MAP, preferences
-from matchmart.operators.aggregates import count_by, distinct_rows, summarize, top_k
-from matchmart.operators.joins import lookup_optional
-from matchmart.operators.keys import column_bounds
+from matchmart.analytics.vetoes import TEAM_MAP
+from matchmart.operators.aggregates import collapse_max, count_by, distinct_rows, sum_by, summarize
+from matchmart.operators.joins import lookup_optional, lookup_required
 from matchmart.operators.ordered import over
-from matchmart.operators.reshape import derive, mirror_sides
+from matchmart.operators.reshape import derive, keep_all_present, mirror_sides
 from matchmart.plans import cleaned
 from matchmart.sources.scratch import materialize
 
@@ -22,34 +21,69 @@ FIXTURE = ("team_name", "opponent_name")
 
 # A short record is drawn towards a more general one, as if this many such maps had been played.
 _PRIOR_MAPS = 8
+# The newest tenth of the matches count as the present, so stray dates can't move it.
+_PRESENT_QUANTILE = 0.9
+# However old, a veto keeps this weight, so a team that has long been idle still has its habits.
+_LEAST_WEIGHT = 1e-6
 
 
-def recent_meetings(picks: DataFrame, days: int = 180) -> DataFrame:
-    """The meetings of the last ``days`` before the feed's latest date."""
-    meetings = cleaned.meetings(picks)
-    latest = column_bounds(meetings, "match_date").select("highest").scalar()
-    return meetings.where(F.datediff(latest, "match_date") <= days)
-
-
-def rematches(meetings: DataFrame) -> DataFrame:
-    """The fixtures between teams that have met, from both sides."""
-    return distinct_rows(mirror_sides(meetings, {FIXTURE: ("team_1", "team_2")}), *FIXTURE)
+def rematches(picks: DataFrame) -> DataFrame:
+    """The fixtures between all teams that have ever met, from both sides."""
+    return mirror_sides(cleaned.meetings(picks), {FIXTURE: ("team_1", "team_2")}).select(*FIXTURE)
 
 
 def advise(
-    fixtures: DataFrame, scored: DataFrame, recent: DataFrame, pool_size: int = 7
+    fixtures: DataFrame,
+    scored: DataFrame,
+    match_rows: DataFrame,
+    half_life_days: float = 90,
+    min_presence: float = 0.05,
 ) -> DataFrame:
     """One pick and one ban, with their reasons, for each ``team_name`` and ``opponent_name``.
 
-    Records come from the ``scored`` maps. The ``recent`` matches give the opponent's habits and
-    the pool, which is the ``pool_size`` maps that their vetoes name most.
+    Records come from all ``scored`` maps, and a team without any counts as average. Habits come
+    from all vetoes of ``match_rows``, whose weight halves every ``half_life_days``. The pool holds
+    every map that these weighted vetoes name at least ``min_presence`` times as often as the most
+    named one. That leaves out misspelt and long retired maps; 0 leaves out none.
     """
-    named = count_by(cleaned.taken_veto_steps(recent), ["map_name"])
-    pool = top_k(named, "n_rows", pool_size, "map_name").agg(F.collect_list("map_name")).scalar()
-    options = fixtures.withColumn("pool", pool).selectExpr(*FIXTURE, "explode(pool) AS map_name")
-    habits = preferences(recent).withColumnRenamed("team_name", "opponent_name")
+    vetoes = materialize(_weighted_vetoes(match_rows, half_life_days))
+    named = materialize(sum_by(vetoes, ["map_name"], "weight"))
+    in_use = named.where(F.col("weight") >= min_presence * named.agg(F.max("weight")).scalar())
+    options = (
+        distinct_rows(fixtures, *FIXTURE)
+        .withColumn("pool", in_use.agg(F.collect_list("map_name")).scalar())
+        .selectExpr(*FIXTURE, "size(pool) AS pool_size", "explode(pool) AS map_name")
+    )
+    habits = _habits(vetoes).withColumnRenamed("team_name", "opponent_name")
     informed = lookup_optional(_with_chance(options, scored), habits, ["opponent_name", "map_name"])
-    return _best_pick_and_ban(informed.fillna(0, ["ban_rate", "pick_rate"]), pool_size)
+    return _best_pick_and_ban(informed.fillna(0, ["ban_rate", "pick_rate"]))
+
+
+def _weighted_vetoes(match_rows: DataFrame, half_life_days: float) -> DataFrame:
+    """The distinct veto steps, each with a ``weight`` by age. An undated one has the median age."""
+    days = count_by(match_rows.selectExpr("unix_date(match_date) AS day"), ["day"])
+    quantiles = f"coalesce(percentile(day, array(0.5, {_PRESENT_QUANTILE}), n_rows), array(0, 0))"
+    median, present = summarize(days, [], days=quantiles).first().days
+    age = f"greatest({present!r}D - coalesce(unix_date(match_date), {median!r}D), 0)"
+    weight = f"greatest(pow(0.5, {age} / {half_life_days}), {_LEAST_WEIGHT})"
+    steps = cleaned.taken_veto_steps(derive(match_rows, weight=weight))
+    return collapse_max(steps, ["match_id", *TEAM_MAP, "action_type"], "weight")
+
+
+def _habits(vetoes: DataFrame) -> DataFrame:
+    """The weighted share of its matches in which each team banned, and picked, each map."""
+    own = keep_all_present(vetoes, "team_name")
+    matches = collapse_max(own, ["match_id", "team_name"], "weight")
+    actions = summarize(
+        own,
+        TEAM_MAP,
+        bans="sum(if(action_type = 'ban', weight, 0))",
+        picks="sum(if(action_type = 'pick', weight, 0))",
+    )
+    rated = lookup_required(actions, sum_by(matches, ["team_name"], "weight"), ["team_name"])
+    return rated.selectExpr(
+        *TEAM_MAP, "round(bans / weight, 9) AS ban_rate", "round(picks / weight, 9) AS pick_rate"
+    )
 
 
 def _with_chance(options: DataFrame, scored: DataFrame) -> DataFrame:
@@ -68,14 +102,14 @@ def _with_chance(options: DataFrame, scored: DataFrame) -> DataFrame:
     return derive(options, chance="own_odds / (own_odds + other_odds)")
 
 
-def _best_pick_and_ban(options: DataFrame, pool_size: int) -> DataFrame:
+def _best_pick_and_ban(options: DataFrame) -> DataFrame:
     # Rounding lets equal maps tie, whatever order the average was summed in.
     edge = f"round(chance - avg(chance) {over(FIXTURE)}, 9)"
     # Habits can change, so no map's weight falls below an even share of the pool.
     valued = derive(
         options,
-        gain=f"{edge} * (1 - ban_rate + 1 / {pool_size})",
-        threat=f"-{edge} * (pick_rate + 1 / {pool_size})",
+        gain=f"{edge} * (1 - ban_rate + 1 / pool_size)",
+        threat=f"-{edge} * (pick_rate + 1 / pool_size)",
     )
     picked = derive(valued, pick=f"max(struct(gain, map_name, chance, ban_rate)) {over(FIXTURE)}")
     chosen = summarize(

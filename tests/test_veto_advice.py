@@ -1,36 +1,74 @@
 """The advice follows the records, and would have paid off on matches that it hasn't seen."""
 
+import pytest
+
+from matchmart.functions.cells import clean_date
 from matchmart.models import queries
-from matchmart.models.veto_advice import advise, rematches
+from matchmart.models.veto_advice import rematches
 from matchmart.plans import cleaned
-from matchmart.sources.feeds import open_feeds
+from matchmart.sources.feeds import VETO_STEPS, open_feeds
+from matchmart.sources.tables import TableFolder, report_table
 from tests import made_up
-from tests.comparing import sorted_rows
+from tests.comparing import fetch, rows_of, sorted_rows
+
+ADVICE = ("team_name", "opponent_name", "pick_map", "ban_map")
 
 
-def test_each_side_picks_its_best_map_and_bans_the_others(spark, tmp_path):
+def nine_map_feeds(folder, *more_picks):
+    """Ants always win Arena and Bees always Bridge, the two maps that the vetoes name least."""
     picks, results = [], []
     for number in range(20):
         header = {"match_id": str(number), "team_1": "Ants", "team_2": "Bees"}
-        veto = {"t1_picked_1": "Arena", "t2_picked_1": "Bridge", "left_over": "Cave"}
-        picks.append({**header, **veto, "date": "2021-01-01", "t1_removed_1": "0.0"})
-        for name, score in (("Arena", 3), ("Bridge", 19), ("Cave", 3 + 16 * (number % 2))):
+        names = [*"CDEFGHI", *(("Arena", "Bridge") if number % 2 else ("0.0", "0.0"))]
+        veto = {step.column: name for step, name in zip(VETO_STEPS, names, strict=True)}
+        picks.append({**header, **veto, "date": f"2021-01-{number + 1}"})
+        for name, score in (("Arena", 3), ("Bridge", 19), ("C", 3 + 16 * (number % 2))):
             results.append({**header, "_map": name, "result_1": "16", "result_2": str(score)})
-    advice = queries.veto_advice(spark, made_up.write_feeds(tmp_path, picks=picks, results=results))
-    columns = ("team_name", "pick_map", "ban_map", "pick_win_chance", "ban_win_chance")
-    ants, bees = sorted_rows(advice, *columns)
-    assert ants[:3] == ("Ants", "Arena", "Bridge")
-    assert bees[:3] == ("Bees", "Bridge", "Arena")
-    assert ants[3] > 0.9 and ants[4] < 0.1
-
-
-def test_advised_picks_are_later_won_more_often_than_advised_bans(spark, data_dir):
-    feeds = open_feeds(spark, str(data_dir / "sf0.1"))
-    scored, meetings = cleaned.dated_scored_maps(feeds), cleaned.meetings(feeds["picks"])
-    past, future = "match_date < '2021-01-01'", "match_date >= '2021-01-01'"
-    recent = meetings.where(f"{past} AND match_date >= '2020-07-01'")
-    advice = advise(rematches(meetings.where(future)), scored.where(past), recent)
-    played = cleaned.team_maps(scored.where(future)).join(advice, ["team_name", "opponent_name"])
+    others = made_up.table("match_id date team_1 team_2 left_over", *more_picks)
+    return made_up.write_feeds(folder, picks=picks + others, results=results)
+
+
+def test_each_side_picks_its_best_of_nine_maps_and_bans_the_others(spark, tmp_path):
+    advice = queries.veto_advice(spark, nine_map_feeds(tmp_path))
+    ants, bees = sorted_rows(advice, *ADVICE, "pick_win_chance", "ban_win_chance")
+    assert ants[:4] == ("Ants", "Bees", "Arena", "Bridge")
+    assert bees[:4] == ("Bees", "Ants", "Bridge", "Arena")
+    assert ants[4] > 0.9 and ants[5] < 0.1
+
+
+@pytest.mark.parametrize("stray", ["2091-03-04", "1000-01-01", None])
+def test_a_stray_date_costs_no_fixture_and_no_map(spark, tmp_path, stray):
+    feed_dir = nine_map_feeds(tmp_path, ("99", stray, "Ants", "Cats", "Z"))
+    assert sorted_rows(queries.veto_advice(spark, feed_dir), *ADVICE) == [
+        ("Ants", "Bees", "Arena", "Bridge"),
+        ("Ants", "Cats", "Arena", "Bridge"),
+        ("Bees", "Ants", "Bridge", "Arena"),
+        ("Cats", "Ants", "Bridge", "Arena"),
+    ]
+
+
+def test_a_caller_can_name_any_fixture(spark, tmp_path):
+    named = [("Newts", "Bees")] * 2
+    fixtures = report_table(spark, named, "team_name string, opponent_name string")
+    advice = queries.veto_advice(spark, nine_map_feeds(tmp_path), fixtures)
+    assert rows_of(advice, *ADVICE) == [("Newts", "Bees", "Arena", "Bridge")]
+
+
+def test_every_pair_that_has_met_gets_advice(spark, sample_dir):
+    met = fetch(sample_dir, "match_rows", "team_1, team_2", "team_1 <> team_2")
+    advised = sorted_rows(queries.veto_advice(spark, sample_dir), "team_name", "opponent_name")
+    assert advised == sorted({*met, *(pair[::-1] for pair in met)})
+
+
+def test_advised_picks_are_later_won_more_often_than_advised_bans(spark, data_dir, tmp_path):
+    feeds, past = open_feeds(spark, str(data_dir / "sf0.1")), TableFolder(spark, str(tmp_path))
+    is_past = f"{clean_date('date')} < '2021-01-01'"
+    past.write("picks", feeds["picks"].where(is_past))
+    past.write("results", feeds["results"].join(past["picks"], "match_id", "left_semi"))
+    upcoming = rematches(feeds["picks"].where(f"NOT {is_past}"))
+    advice = queries.veto_advice(spark, past.path, upcoming)
+    later = cleaned.team_maps(cleaned.dated_scored_maps(feeds).where("match_date >= '2021-01-01'"))
+    played = later.join(advice, ["team_name", "opponent_name"])
     on_picks, on_bans = played.selectExpr(
         "avg(int(won)) FILTER (WHERE map_name = pick_map)",
         "avg(int(won)) FILTER (WHERE map_name = ban_map)",
