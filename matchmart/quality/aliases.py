@@ -18,7 +18,7 @@ from matchmart.operators.pairs import one_edit_pairs, pairs_sharing
 from matchmart.operators.reshape import derive, keep_all_present, mirror_sides, union_all
 from matchmart.plans import cleaned
 from matchmart.plans.dimensions import TEAM_COLUMNS
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import materialize, materialize_measured
 from matchmart.sources.tables import Tables
 
 _PAIR = ("first", "second")
@@ -53,12 +53,13 @@ def resolve_aliases(feeds: Tables, max_pause_days: int = 180) -> DataFrame:
 
     Names with the same folded form are always one team. Other names need ``evidence``:
 
-    ``same_match``   they look alike, and feeds use both for the same side of a match;
+    ``same_match``   they look alike, and share a side in half of the rarer name's matches or more;
     ``same_player``  they are one edit apart, and a player has appeared under both;
     ``rebrand``      one name's last line-up is the other's first, at most ``max_pause_days`` later.
 
-    Names that played each other are never linked, and a misspelling is linked to one name only,
-    so it cannot tie two real teams together. ``results_late`` is used if it is among the feeds.
+    Look-alikes that field different rosters over the same dates, like a club and its academy, stay
+    apart. A misspelling is linked to one name only, and no chain of links joins two names that
+    played each other. ``results_late`` is used if it is among the feeds.
     """
     mentions = materialize(_mentions(feeds))
     spellings = materialize(with_folded_name(sum_by(mentions, ["team_name"], "mentions")))
@@ -78,14 +79,17 @@ def resolve_aliases(feeds: Tables, max_pause_days: int = 180) -> DataFrame:
         fielded.selectExpr("player_id", "match_id", "name AS team_name").distinct()
     )
     usage = sum_by(spellings, ["folded"], "mentions")
+    rivals = sides.where("name <> rival").select("name", "rival").toDF(*_PAIR)
 
-    def unless_rivals(pairs: DataFrame) -> DataFrame:
-        return keep_without_parent(pairs, sides.select("name", "rival").toDF(*_PAIR), _PAIR)
+    def unless(others: DataFrame, pairs: DataFrame) -> DataFrame:
+        return keep_without_parent(pairs, others, _PAIR)
 
-    lookalikes = unless_rivals(_stand_ins(sides).unionByName(_typos(usage, players)))
-    rebrands = unless_rivals(_rebrands(players, feeds["picks"], max_pause_days))
-    links = materialize(_towards_best_known(lookalikes, usage).unionByName(rebrands))
-    return _name_the_teams(spellings, links)
+    lookalikes = _stand_ins(sides).unionByName(_typos(usage, players))
+    lookalikes = materialize(_rarer_first(unless(rivals, lookalikes), usage))
+    misspellings = unless(_separate_squads(lookalikes, players, feeds["picks"]), lookalikes)
+    rebrands = unless(rivals, _rebrands(players, feeds["picks"], max_pause_days))
+    links = materialize(_towards_best_known(misspellings).unionByName(rebrands))
+    return _name_the_teams(spellings, *_part_rivals(links, rivals, usage))
 
 
 def _mentions(feeds: Tables) -> DataFrame:
@@ -108,16 +112,42 @@ def _mentions(feeds: Tables) -> DataFrame:
 
 
 def _stand_ins(sides: DataFrame) -> DataFrame:
-    """Names that fill the same side of a match as its leading name does, and resemble it."""
+    """Look-alikes that fill the same side in at least half of the rarer name's matches."""
     side = ["match_id", "rival"]
     known = keep_all_present(sides, *side)
     leaders = latest_by(known, side, ["mentions", "name"]).selectExpr(*side, "name AS second")
     others = lookup_required(known.withColumnRenamed("name", "first"), leaders, side)
-    alike = distinct_rows(others.where("first <> second"), *_PAIR).where(
-        "levenshtein(first, second, 2) > 0"
-        " OR startswith(first, second || ' ') OR startswith(second, first || ' ')"
+    unordered = derive(
+        others.where("first <> second"),
+        first="least(first, second)",
+        second="greatest(first, second)",
     )
-    return derive(alike, evidence="'same_match'")
+    alike = summarize(unordered, _PAIR, together="count(DISTINCT match_id)").where(
+        "levenshtein(first, second, 2) > 0 OR startswith(second, first || ' ')"
+    )
+    matches = summarize(known, ["name"], n="count(DISTINCT match_id)")
+    counted = lookup_roles(alike, matches, "name", "n", n_first="first", n_second="second")
+    covered = counted.where("2 * together >= least(n_first, n_second)")
+    return covered.selectExpr(*_PAIR, "'same_match' AS evidence")
+
+
+def _separate_squads(pairs: DataFrame, players: DataFrame, picks: DataFrame) -> DataFrame:
+    """The pairs that play over the same dates, ``first`` with a line-up mostly of its own."""
+    squads = count_by(players, ["team_name", "player_id"])
+    members = distinct_rows(pairs, *_PAIR).join(squads.toDF("first", "player_id", "n"), "first")
+    other_squads = squads.toDF("second", "player_id", "n_other")
+    compared = summarize(
+        lookup_optional(members, other_squads, ["second", "player_id"]),
+        _PAIR,
+        differ=f"count(*) >= {cleaned.LINEUP_SIZE} AND 2 * sum(nvl2(n_other, n, 0)) < sum(n)",
+    )
+    periods = summarize(
+        cleaned.with_match_date(distinct_rows(players, "team_name", "match_id"), picks),
+        ["team_name"],
+        period="array(min(match_date), max(match_date))",
+    )
+    dated = lookup_roles(compared, periods, "team_name", "period", a="first", b="second")
+    return dated.where("differ AND coalesce(a[0] <= b[1] AND b[0] <= a[1], true)")
 
 
 def _typos(usage: DataFrame, players: DataFrame) -> DataFrame:
@@ -163,14 +193,31 @@ def _rarer_first(pairs: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
-def _towards_best_known(pairs: DataFrame, usage: DataFrame) -> DataFrame:
+def _towards_best_known(pairs: DataFrame) -> DataFrame:
     """Link each name to just the most mentioned of the names that it may be a misspelling of."""
-    turned = _rarer_first(pairs, usage).select(*_PAIR, "fame", "evidence")
-    return latest_by(turned, ["first"], ["fame", "second"]).drop("fame")
+    offers = pairs.select(*_PAIR, "fame", "evidence")
+    return latest_by(offers, ["first"], ["fame", "second"]).drop("fame")
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(*_PAIR)).selectExpr("node AS folded", "component")
+
+
+def _part_rivals(links: DataFrame, rivals: DataFrame, usage: DataFrame) -> tuple[DataFrame, ...]:
+    """The links and their groups, with the rarer of any two rivals in one group cut loose."""
+    groups = materialize(_groups(links))
+    placed = lookup_roles(rivals, groups, "folded", "component", one="first", other="second")
+    joined = _rarer_first(distinct_rows(placed.where("one = other"), *_PAIR), usage)
+    loose, found = materialize_measured(joined.select("first"), n_names="count(*)")
+    if not found["n_names"]:
+        return links, groups
+    for end in _PAIR:
+        links = keep_without_parent(links, loose.toDF(end), [end])
+    links = materialize(links)
+    return links, _groups(links)
 
 
-def _name_the_teams(spellings: DataFrame, links: DataFrame) -> DataFrame:
-    groups = connected_components(links.select(*_PAIR)).selectExpr("node AS folded", "component")
+def _name_the_teams(spellings: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
     reasons = summarize(
         links.selectExpr("explode(array(first, second)) AS folded", "first", "evidence"),
         ["folded"],

@@ -24,6 +24,18 @@ def test_variants_equal_a_comparison_of_all_names(spark, sample_dir):
     assert sorted_rows(found) == expected
 
 
+def resolve(spark, folder, fixtures, **feeds):
+    """Resolve fixtures of match, day, team, opponent, and the first of the team's five players."""
+    picks, players = [], []
+    for match_id, day, team, opponent, first_player in fixtures:
+        picks.append({"match_id": str(match_id), "date": day, "team_1": team, "team_2": opponent})
+        side = {"match_id": str(match_id), "team": team, "opponent": opponent}
+        players += [{**side, "player_id": str(first_player + seat)} for seat in range(5)]
+    feed_dir = made_up.write_feeds(folder, picks=picks, players=players, **feeds)
+    resolved = queries.merge_team_aliases(spark, feed_dir)
+    return sorted_rows(resolved, "team_name", "canonical_name", "evidence")
+
+
 def test_aliases_need_evidence(spark, tmp_path):
     fixtures = [
         (1, "2020-01-01", "Ants", "Bees", 10),
@@ -38,15 +50,8 @@ def test_aliases_need_evidence(spark, tmp_path):
         (10, "2020-03-05", "Beet", "Ants", 50),
         (11, "2022-01-01", "Years Later", "Bees", 50),
     ]
-    picks, players = [], []
-    for match_id, day, team, opponent, first_player in fixtures:
-        picks.append({"match_id": str(match_id), "date": day, "team_1": team, "team_2": opponent})
-        side = {"match_id": str(match_id), "team": team, "opponent": opponent}
-        players += [{**side, "player_id": str(first_player + seat)} for seat in range(5)]
     late = [{"match_id": "2", "team_1": "Bees Reborn", "team_2": "Ants"}]
-    feed_dir = made_up.write_feeds(tmp_path, picks=picks, players=players, results_late=late)
-    resolved = queries.merge_team_aliases(spark, feed_dir)
-    found = sorted_rows(resolved, "team_name", "canonical_name", "evidence")
+    found = resolve(spark, tmp_path, fixtures, results_late=late)
     assert len(found) == 11
     assert [row for row in found if row[2] != "canonical"] == [
         ("ANTS", "Ants", "same_form"),
@@ -56,6 +61,34 @@ def test_aliases_need_evidence(spark, tmp_path):
     ]
 
 
+def test_a_wrong_cell_or_a_shared_player_merges_no_real_teams(spark, tmp_path):
+    squads = {"Ants": 10, "Ants Academy": 20, "Owls A": 30, "Owls B": 34}
+    fixtures = [
+        (100 * first_player + day, f"2020-01-{day}", team, "Bees", first_player)
+        for team, first_player in squads.items()
+        for day in range(1, 21)
+    ]
+    fixtures.append((1, "2020-01-09", "Ants Junior", "Bees", 50))
+    mislabelled = made_up.table(
+        "match_id team_1 team_2", ("1001", "Ants Academy", "Bees"), ("1", "Ants", "Bees")
+    )
+    found = resolve(spark, tmp_path, fixtures, results=mislabelled)
+    assert [evidence for _, _, evidence in found] == ["canonical"] * 6
+
+
+def test_no_chain_of_links_joins_two_opponents(spark, tmp_path):
+    fixtures = [
+        (1, "2020-01-01", "Moths", "Wasps", 10),
+        (2, "2020-01-02", "Moths", "Bees", 10),
+        (3, "2020-01-03", "Moths", "Bees", 10),
+        (4, "2020-02-01", "Owls", "Bees", 10),
+        (5, "2020-02-02", "Owls", "Bees", 20),
+        (6, "2020-03-01", "Wasps", "Bees", 20),
+    ]
+    canonical = {name: team for name, team, _ in resolve(spark, tmp_path, fixtures)}
+    assert canonical == {"Moths": "Moths", "Owls": "Moths", "Wasps": "Wasps", "Bees": "Bees"}
+
+
 def test_merging_absorbs_stray_names_and_no_real_opponents(spark, sample_dir):
     found = rows_of(queries.merge_team_aliases(spark, sample_dir))
     canonical = {row[0]: row[1] for row in found}
