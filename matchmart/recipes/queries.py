@@ -25,6 +25,10 @@ def _matches(spark: SparkSession, feed_dir: str) -> DataFrame:
     return cleaned.matches(open_feeds(spark, feed_dir)["picks"])
 
 
+def _count_matches(match_rows: DataFrame, *by: str) -> DataFrame:
+    return summarize(match_rows, by, matches="count(DISTINCT match_id)")
+
+
 def _played(spark: SparkSession, feed_dir: str) -> DataFrame:
     return cleaned.played_maps(open_feeds(spark, feed_dir)["results"])
 
@@ -80,7 +84,7 @@ def player_directory(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def match_days(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The number of matches on each day of play, with the day's calendar attributes."""
-    days = count_by(_matches(spark, feed_dir), ["match_date"], "matches")
+    days = _count_matches(_matches(spark, feed_dir), "match_date")
     return derive(days, **dates.calendar_parts("match_date"))
 
 
@@ -95,7 +99,7 @@ def event_date_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
 def matches_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The number of matches in each month; undated ones are under null."""
     months = derive(_matches(spark, feed_dir), year_month=dates.month_label("match_date"))
-    return count_by(months, ["year_month"], "matches")
+    return _count_matches(months, "year_month")
 
 
 def score_margins(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -163,10 +167,10 @@ def winners_against_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def deciders_with_ids(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The decider of each match that has one, with its id in the map dimension."""
+    """The decider of each match that has one, with its map id. A placeholder is no decider."""
     deciders = _matches(spark, feed_dir).selectExpr("match_id", "left_over AS map_name")
     maps = dimensions.maps(open_feeds(spark, feed_dir))
-    return joins.lookup_required(deciders, maps, ["map_name"])
+    return joins.lookup_required(deciders.where(cleaned.IS_MAP).distinct(), maps, ["map_name"])
 
 
 def matches_with_event_names(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -197,14 +201,18 @@ def dated_results(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def event_weeks(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The warehouse's matches per named event and week, through the event and date dimensions."""
+    """The warehouse's matches per named event and week, through the event and date dimensions.
+
+    A week is known by its Monday, and a match with repeated picks rows counts once in it.
+    """
     feeds = open_feeds(spark, feed_dir)
     headers = cleaned.dated_matches(feeds["picks"])
     dwh = {"dim_event": dimensions.events(feeds), "dim_date": warehouse.dim_date(headers)}
-    facts = count_by(derive(headers, date_sk=dates.date_key("match_date")), ["event_id", "date_sk"])
+    facts = derive(headers, date_sk=dates.date_key("match_date"))
     described = published.star_join(facts, dwh, "event_id", "date_sk")
-    week = ["event_id", "event_name", "year", "iso_week"]
-    return summarize(described, week, matches="sum(n_rows)")
+    named = reshape.keep_all_present(described, "event_name")
+    weeks = derive(named, week_start=dates.week_start("full_date"))
+    return _count_matches(weeks, "event_id", "event_name", "week_start")
 
 
 def squad_lists(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -294,7 +302,7 @@ def country_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The number of matches on every day of the covered period, which shows gaps in a delivery."""
-    days = count_by(_matches(spark, feed_dir), ["match_date"], "matches")
+    days = _count_matches(_matches(spark, feed_dir), "match_date")
     calendar = keys.date_spine(days, "match_date", "match_date")
     return joins.lookup_optional(calendar, days, ["match_date"]).fillna({"matches": 0})
 

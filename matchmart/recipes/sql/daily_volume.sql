@@ -1,4 +1,4 @@
-SELECT match_date, count(match_id) AS matches
+SELECT match_date, count(DISTINCT match_id) AS matches
 FROM (
     SELECT unnest(generate_series(min(match_date), max(match_date), INTERVAL 1 DAY))::DATE
                AS match_date

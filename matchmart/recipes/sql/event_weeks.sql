@@ -1,3 +1,5 @@
-SELECT event_id, event_name, year, iso_week, count(*) AS matches
-FROM paired_matches JOIN dim_event USING (event_id) JOIN dim_date ON full_date = match_date
+SELECT event_id, event_name, date_trunc('week', match_date)::DATE AS week_start,
+       count(DISTINCT match_id) AS matches
+FROM paired_matches JOIN dim_event USING (event_id)
+WHERE event_name IS NOT NULL AND match_date IS NOT NULL
 GROUP BY ALL

@@ -1,4 +1,4 @@
-SELECT match_date, count(*) AS matches,
+SELECT match_date, count(DISTINCT match_id) AS matches,
        day(match_date)::SMALLINT AS day,
        month(match_date)::SMALLINT AS month,
        year(match_date)::SMALLINT AS year,
