@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.jobs import dashboard, extract, screening, staging
 from matchmart.jobs.refresh import RefreshRefused, refresh_layer
 from matchmart.jobs.stored_layers import StoredLayers, open_layer
+from matchmart.jobs.version_changes import compare_versions
 from matchmart.plans.layers import LAYERS
 from matchmart.reports import published
 from matchmart.session import build_session
-from matchmart.sources.csv_files import FaultyCsv
-from matchmart.sources.versions import NotPublished
+from matchmart.sources.csv_dialect import FaultyCsv
+from matchmart.sources.tables import TableFolder
+from matchmart.sources.versions import NotPublished, VersionedFolder
 
 log = logging.getLogger("matchmart")
 
@@ -78,6 +80,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return StoredLayers(spark, args.output_dir).sql(args.statement)
 
 
+def _diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the rows that differ between two versions of a layer, by default the last two."""
+    history = VersionedFolder(spark, f"{args.output_dir}/{args.layer}").history()
+    numbers = args.versions or (len(history) - 1, len(history))
+    if not all(1 <= number <= len(history) for number in numbers):
+        raise NotPublished(f"The layer {args.layer} has only {len(history)} published versions.")
+    before, after = (history[number - 1] for number in numbers)
+    return compare_versions(LAYERS[args.layer], before, after, TableFolder(spark, args.changes_dir))
+
+
 def _sample(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish a share of the staged matches as smaller feeds, for trial runs."""
     staged = open_layer(spark, args.output_dir, "staging")
@@ -119,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--source", choices=("staging", "screened"), default="screened")
     command(_report, "output_dir").add_argument("name", choices=published.REPORTS)
     command(_sql, "output_dir", "statement")
+    diff = command(_diff, "output_dir", "changes_dir")
+    diff.add_argument("--layer", choices=LAYERS, default="dwh")
+    diff.add_argument("--versions", nargs=2, type=int, metavar="N", help="counted from 1")
     command(_sample, "output_dir").add_argument("--fraction", type=float, default=0.1)
     query = command(_query, "folder")
     query.add_argument("name", choices=feed_queries(), metavar="name", help="one of %(choices)s")

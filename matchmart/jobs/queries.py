@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.jobs import dashboard, drills, extract, late_results, screening, staging
 from matchmart.jobs.refresh import refresh_layer
 from matchmart.jobs.stored_layers import StoredLayers, open_layer
+from matchmart.jobs.version_changes import compare_versions
 from matchmart.operators.joins import lookup_optional
+from matchmart.operators.reshape import union_all
 from matchmart.plans import dimensions, normalized
-from matchmart.plans.layers import DWH, REL
+from matchmart.plans.layers import DWH, REL, Layer
 from matchmart.sources.csv_records import file_report
-from matchmart.sources.feeds import LAYOUTS, open_feeds
+from matchmart.sources.feeds import FEED_NAMES, LAYOUTS, open_feeds
 from matchmart.sources.scratch import scratch_path
 from matchmart.sources.tables import TableFolder
 
@@ -41,6 +43,18 @@ MAP_FUNNEL_SQL = """
     LEFT JOIN star USING (map_id)
 """
 
+# Who won each map, written with the names in all the ways that analysts write them.
+MAP_WINNERS_SQL = (
+    "SELECT f.match_id, `match`.match_date, dim_map.map_name, dim_team.team_name, "
+    "rival.team_name AS opponent_name, f.round_diff "
+    "FROM dwh.fact_team_map_result f "
+    "JOIN rel.`match` ON `match`.match_id=f.match_id "
+    "JOIN dwh.dim_team ON dim_team.team_id=f.team_id "
+    "JOIN `dwh`.`dim_team` rival ON rival.team_id=f.opponent_id "
+    "JOIN DWH.DIM_MAP ON dim_map.map_id=f.map_id "
+    "WHERE f.is_winner"
+)
+
 
 def _new_location(spark: SparkSession) -> str:
     return scratch_path(spark, "output")
@@ -52,6 +66,20 @@ def _kept_feeds(spark: SparkSession, feed_dir: str) -> str:
     return open_layer(spark, location, "screened").path
 
 
+def _before_and_after_deliveries(
+    spark: SparkSession, feed_dir: str, layers: list[Layer]
+) -> dict[str, StoredLayers]:
+    """Two open readers of one location: without the late results, and after a refresh with them."""
+    location, feeds = _new_location(spark), open_feeds(spark, feed_dir)
+    dashboard.publish_layers(spark, feed_dir, location, layers)
+    before = StoredLayers(spark, location)
+    corrected = {feed: feeds[feed] for feed in FEED_NAMES}
+    corrected["results"] = late_results.corrected_results(feeds["results"], feeds["results_late"])
+    staging.stage_tables(spark, corrected, location)
+    dashboard.publish_layers(spark, open_layer(spark, location, "staging").path, location, layers)
+    return {"before": before, "after": StoredLayers(spark, location)}
+
+
 def csv_file_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """For each delivered picks file, whether it can be loaded and what is wrong with it."""
     return file_report(open_feeds(spark, feed_dir)["picks_csv"], list(LAYOUTS["picks"]))
@@ -118,6 +146,24 @@ def sql_over_stored_layers(
     return StoredLayers(spark, location).sql(query)
 
 
+def sql_across_versions(
+    spark: SparkSession, feed_dir: str, query: str = MAP_WINNERS_SQL
+) -> DataFrame:
+    """Publish both layers without and with the late results, and ask each ``version`` the query."""
+    readers = _before_and_after_deliveries(spark, feed_dir, [REL, DWH])
+    return union_all(
+        reader.sql(query).selectExpr(f"'{version}' AS version", "*")
+        for version, reader in readers.items()
+    )
+
+
+def diff_warehouse_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Publish the warehouse without and with the late results, and count what they change."""
+    readers = _before_and_after_deliveries(spark, feed_dir, [DWH])
+    before, after = (reader.layer(DWH.name) for reader in readers.values())
+    return compare_versions(DWH, before, after, TableFolder(spark, _new_location(spark)))
+
+
 def upsert_late_results(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store the played maps, merge the late deliveries in, and return the merged table."""
     feeds = open_feeds(spark, feed_dir)
