@@ -33,8 +33,15 @@ def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _join_ids(docs, ids, "left_anti")
 
 
+def broadcast_if_small(df: DataFrame, n_ids: str = "count(*)") -> DataFrame:
+    """The rows as a side of a join, broadcast only if they are counted to hold few enough ids.
+
+    The texts or shingles on the other side then stay where they lie. Otherwise both are shuffled.
+    """
+    df, seen = materialize_measured(df, n_ids=f"coalesce({n_ids}, 0)")
+    return F.broadcast(df) if seen["n_ids"] <= MAX_BROADCAST_IDS else df
+
+
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Few enough ids are broadcast, so that the texts stay where they lie; more are shuffled."""
-    ids, seen = materialize_measured(ids.select("doc_id"), n_ids="count(*)")
-    side = F.broadcast(ids) if seen["n_ids"] <= MAX_BROADCAST_IDS else ids
-    return docs.join(side, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+    ids = broadcast_if_small(ids.select("doc_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)

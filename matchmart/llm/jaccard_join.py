@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.divide_skip import InvertedLists
-from matchmart.llm.documents import drop_documents, keep_documents, texts
+from matchmart.llm.documents import broadcast_if_small, drop_documents, keep_documents, texts
 from matchmart.llm.ragged import Ragged, bounded_batches, offsets_of
 from matchmart.llm.words import Words, as_sets, shingles
 from matchmart.operators.aggregates import count_by, summarize
@@ -57,18 +57,10 @@ def link_similar(
     members = materialize(
         keep_documents(docs, screened.where("NOT alone")).mapInArrow(
             partial(_whole_sets, width=width),
-            "doc_id long, n_shingles long, digest binary, shingles array<long>",
+            "doc_id long, n_shingles long, min_hash long, digest binary, shingles array<long>",
         )
     )
-    sets = materialize(
-        summarize(
-            members.where("n_shingles > 0"),
-            ["digest", "n_shingles"],
-            shingles="first(shingles)",
-            copies="count(*)",
-            first_id="min(doc_id)",
-        ).withColumn("set_id", F.monotonically_increasing_id())
-    )
+    sets = materialize(_distinct_sets(members))
     found = materialize(_search_cells(sets, _cells(sets, percent), percent, tile_shingles))
     compared = members.join(_components(sets, found), "digest", "left").selectExpr(
         "doc_id",
@@ -93,18 +85,39 @@ def _sets_of(batch: pa.RecordBatch, width: int) -> Ragged:
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each document's set. Only the first of a task's equal sets carries its ``shingles``."""
+    seen = set()
     for batch in bounded_batches(batches, "text"):
         sets = _sets_of(batch, width)
+        digests, is_first = [xxhash.xxh3_128_digest(members) for members in sets], []
+        for digest in digests:
+            is_first.append(digest not in seen)
+            seen.add(digest)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": sets.lengths,
-                "digest": [xxhash.xxh3_128_digest(members) for members in sets],
-                "shingles": sets.to_lists(),
+                "min_hash": np.append(sets.values.view(np.int64), 0)[sets.offsets[:-1]],
+                "digest": digests,
+                "shingles": sets.where(np.repeat(is_first, sets.lengths)).to_lists(),
             }
         )
 
 
+def _distinct_sets(members: DataFrame) -> DataFrame:
+    """Each non-empty set once, with a ``set_id``, its number of ``copies`` and their ``first_id``.
+
+    The sets are laid out by their least hash, which near copies mostly share. Their shingles then
+    combine and compress within a task before any shuffle, while a crowd still spans many ranges.
+    """
+    same_set, members = ["min_hash", "digest", "n_shingles"], members.where("n_shingles > 0")
+    counts = summarize(members, same_set, copies="count(*)", first_id="min(doc_id)")
+    contents = members.where("size(shingles) > 0").select(*same_set, "shingles")
+    both = counts.unionByName(contents, allowMissingColumns=True).repartitionByRange(*same_set)
+    known = {name: f"first({name}, true)" for name in ("copies", "first_id", "shingles")}
+    return summarize(both, same_set, **known).withColumn("set_id", F.monotonically_increasing_id())
+
+
 def _screen(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """For each ``doc_id``, whether it is proven to be ``alone``, and then its ``n_shingles``.
 
@@ -175,7 +188,8 @@ def _search_cells(sets: DataFrame, cells: DataFrame, percent: int, tile_shingles
         "int(pmod(xxhash64(set_id), tiles)) AS tile",
     )
     dealt = (
-        tiled.join(sets.select("set_id", "copies", "shingles"), "set_id")
+        broadcast_if_small(tiled, "sum(2 + size(earlier_cells))")
+        .join(sets.select("set_id", "copies", "shingles"), "set_id")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
         .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
     )
