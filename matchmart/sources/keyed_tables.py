@@ -10,7 +10,7 @@ from matchmart.operators.aggregates import latest_by
 from matchmart.operators.joins import keep_without_parent
 from matchmart.operators.reshape import derive, union_all
 from matchmart.sources.files import StoragePath
-from matchmart.sources.tables import report_table, write_measured, write_rows
+from matchmart.sources.tables import Layout, report_table, write_measured, write_rows
 from matchmart.sources.versions import NotPublished, VersionedFolder
 
 _PARTITION = "key_range"
@@ -80,7 +80,8 @@ class KeyedTable:
     def _publish(self, kind: str, rows: DataFrame) -> int:
         draft = self._versions.draft()
         placed = derive(rows, **{_PARTITION: self._partition}).hint("rebalance", _PARTITION)
-        _, written = write_measured(placed, draft.table_path(kind), [_PARTITION], n_rows="count(*)")
+        layout = Layout(partition_by=[_PARTITION])
+        _, written = write_measured(placed, draft.table_path(kind), layout, n_rows="count(*)")
         if kind == "whole":
             write_rows(self._no_rows(rows.schema), draft.table_path("columns"))
         if kind == "whole" or written["n_rows"]:

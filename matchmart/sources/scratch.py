@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.session import is_local
 from matchmart.sources.files import StoragePath
-from matchmart.sources.tables import write_measured, write_rows
+from matchmart.sources.tables import Layout, write_measured, write_rows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,18 +38,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     Besides cutting the lineage, this tells Spark their true size, so a later join broadcasts them
-    exactly when they are small enough. ``codec`` overrides the session's Parquet compression.
+    exactly when they are small enough.
     """
-    return write_rows(df, scratch_path(df.sparkSession, "rows"), codec=codec)
+    return write_rows(df, scratch_path(df.sparkSession, "rows"), layout)
 
 
-def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    df: DataFrame, layout: Layout = Layout(), /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also taking the named SQL aggregates during the same pass."""
-    return write_measured(df, scratch_path(df.sparkSession, "rows"), **measures)
+    return write_measured(df, scratch_path(df.sparkSession, "rows"), layout, **measures)
 
 
 class Relay:

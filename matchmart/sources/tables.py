@@ -17,21 +17,30 @@ SUFFIX = ".parquet"
 Tables = Mapping[str, DataFrame]
 
 
-def write_rows(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None
-) -> DataFrame:
+class Layout(NamedTuple):
+    """How a table's rows are laid out in files, where the session's settings don't suit it."""
+
+    partition_by: Sequence[str] | None = None
+    codec: str | None = None
+    max_rows_per_file: int | None = None
+
+
+def write_rows(df: DataFrame, path: str, layout: Layout = Layout()) -> DataFrame:
     """Write the rows to a path that must not exist yet, and return a scan of the copy."""
-    df.write.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
+    writer = df.write
+    if layout.max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", layout.max_rows_per_file)
+    writer.parquet(path, partitionBy=layout.partition_by, compression=layout.codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_measured(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), /, **measures: str
+    df: DataFrame, path: str, layout: Layout = Layout(), /, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`write_rows`, also taking the named SQL aggregates during the same pass."""
     observation = Observation()
     columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return write_rows(df.observe(observation, *columns), path, partition_by), observation.get
+    return write_rows(df.observe(observation, *columns), path, layout), observation.get
 
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
