@@ -31,7 +31,7 @@ from matchmart.llm.tokenizing import BatchTokenizer
 from matchmart.operators.aggregates import sum_by
 from matchmart.sources.files import StoragePath
 from matchmart.sources.scratch import materialize
-from matchmart.sources.tables import TableFolder
+from matchmart.sources.tables import Layout, TableFolder
 
 _MAGIC = b"SVB1"
 _HEADER = "<4sII"
@@ -39,6 +39,7 @@ _INDEX = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
 # Words are looked up once for this much text.
 _TOKENIZED_AT_ONCE = 1 << 25
 _DECODED_AT_ONCE = 1 << 18
+_COMPACT = Layout(codec="zstd")
 
 
 def write_token_files(
@@ -64,7 +65,7 @@ def write_token_files(
 
     placed = texts(docs).where("doc_id IS NOT NULL").withColumn("text", F.make_valid_utf8("text"))
     tokenize = partial(_tokenize, definition=definition, end_id=end_id, id_type=id_type)
-    tokenized = materialize(placed.mapInArrow(tokenize, "doc_id long, ids binary"), codec="zstd")
+    tokenized = materialize(placed.mapInArrow(tokenize, "doc_id long, ids binary"), _COMPACT)
     ids_by_rank = _rank_ids(tokenized, id_type)
     coded = tokenized.mapInArrow(
         partial(_encode, ids_by_rank=ids_by_rank, id_type=id_type),
