@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from matchmart.llm.documents import drop_documents, texts, whole_text
+from matchmart.llm.documents import drop_documents, texts, use_small_batches, whole_text
 from matchmart.llm.ragged import Ragged, bounded_batches, offsets_of, ranges
 from matchmart.llm.words import Words, as_sets, mix, shingles
 from matchmart.operators.aggregates import summarize
@@ -52,6 +52,7 @@ def find_leaks(
     """
     if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("The width must be positive, and the threshold and miss rate shares.")
+    use_small_batches(docs.sparkSession)
     schema = "doc_id long, item_id long, n_shared long, containment double"
     scans = (
         texts(docs).mapInArrow(_ItemIndex(block, width, threshold, miss_rate).search, schema)

@@ -1,12 +1,14 @@
 """Reading the texts of a corpus, and keeping or dropping its documents by id."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.sources.scratch import materialize_measured
 
 MAX_BROADCAST_IDS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def whole_text() -> Column:
     """The ``text`` column, with a missing text read as an empty one."""
@@ -18,6 +20,15 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has set that itself.
+
+    Each batch is held several times outside the JVM's heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def fold(folds: int) -> Column:
     """A stable number below ``folds`` from the ``doc_id``, for holding documents out."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm.divide_skip import InvertedLists
-from matchmart.llm.documents import broadcast_if_small, drop_documents, keep_documents, texts
+from matchmart.llm.documents import (
+    broadcast_if_small,
+    drop_documents,
+    keep_documents,
+    texts,
+    use_small_batches,
+)
 from matchmart.llm.ragged import Ragged, bounded_batches, offsets_of
 from matchmart.llm.words import Words, as_sets, shingles
 from matchmart.operators.aggregates import count_by, summarize
@@ -52,6 +58,7 @@ def link_similar(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive and the percentage from 1 to 100.")
+    use_small_batches(docs.sparkSession)
     docs = texts(docs)
     screened = materialize(_screen(docs, width, percent))
     members = materialize(

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.documents import texts
+from matchmart.llm.documents import texts, use_small_batches
 from matchmart.llm.hidden_markov import HiddenMarkov
-from matchmart.llm.ragged import Ragged, bounded_batches, ranges
+from matchmart.llm.ragged import Ragged, bounded_batches, gathered, ranges
 from matchmart.llm.words import Words
 from matchmart.operators.aggregates import sum_by, summarize
 from matchmart.operators.joins import lookup_required
@@ -59,6 +59,7 @@ def score_documents(
     null ids count like any other row. Without training rows all endings are equally likely, and no
     rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     trains = F.lit(True) if training is None else training.eqNullSafe(True)
     marked = texts(docs, trains.alias("trains"))
     counted = marked.where("trains").mapInArrow(_count_words, "word long, ending int, n long")
@@ -112,8 +113,8 @@ def _tokens(batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, "text", 1 << 23):
-        parts = [_tokens(part) for part in bounded_batches([batch], "text")]
+    for group in gathered(bounded_batches(batches, "text"), 1 << 23):
+        parts = [_tokens(batch) for batch in group]
         codes, words = pd.factorize(np.concatenate([tokens.values for tokens, _ in parts]))
         endings = np.empty(len(words), np.int32)
         endings[codes] = np.concatenate([part_endings for _, part_endings in parts])

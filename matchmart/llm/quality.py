@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.documents import texts, whole_text
+from matchmart.llm.documents import texts, use_small_batches, whole_text
 from matchmart.llm.quality_terms import term_vectors
 from matchmart.llm.ragged import Ragged, bounded_slices, offsets_of
 from matchmart.operators.aggregates import summarize
@@ -104,6 +104,7 @@ def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")

@@ -37,6 +37,19 @@ def bounded_batches(
             yield batch[rows]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches in groups, each of which ends as soon as it holds ``n_bytes``."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.nbytes
+        if held >= n_bytes:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``, and the first offset is 0."""

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmart.llm import stream_vbyte
-from matchmart.llm.documents import texts
-from matchmart.llm.ragged import Ragged, bounded_batches, bounded_slices, offsets_of
+from matchmart.llm.documents import texts, use_small_batches
+from matchmart.llm.ragged import Ragged, bounded_batches, bounded_slices, gathered, offsets_of
 from matchmart.llm.tokenizing import BatchTokenizer
 from matchmart.operators.aggregates import sum_by
 from matchmart.sources.files import StoragePath
@@ -63,6 +63,7 @@ def write_token_files(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(BatchTokenizer(definition).n_ids - 1, end_id))
 
+    use_small_batches(spark)
     placed = texts(docs).where("doc_id IS NOT NULL").withColumn("text", F.make_valid_utf8("text"))
     tokenize = partial(_tokenize, definition=definition, end_id=end_id, id_type=id_type)
     tokenized = materialize(placed.mapInArrow(tokenize, "doc_id long, ids binary"), _COMPACT)
@@ -145,10 +146,10 @@ def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = BatchTokenizer(definition)
-    for batch in bounded_batches(batches, "text", _TOKENIZED_AT_ONCE):
-        for rows, ids in tokenizer.encode(batch["text"]):
+    for group in gathered(bounded_batches(batches, "text"), _TOKENIZED_AT_ONCE):
+        for batch, ids in zip(group, tokenizer.encode([batch["text"] for batch in group])):
             ended = ids.holding(ids.values.astype(id_type)).padded(end_id)
-            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ended.to_bytes()})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_bytes()})
 
 
 def _rank_ids(tokenized: DataFrame, id_type: np.dtype) -> np.ndarray:
@@ -188,23 +189,12 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _fill_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, n_bytes = [], 0
-    for batch in bounded_batches(batches, "data", max(size // 16, 1)):
-        held.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= size:
-            yield pa.Table.from_batches(held)
-            held, n_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _write_shards(
     batches: Iterator[pa.RecordBatch], uri: str, ids_by_rank: np.ndarray, size: int
 ) -> Iterator[pa.RecordBatch]:
     files, path = _open_folder(uri)
-    for number, rows in enumerate(_fill_shards(batches, size)):
+    for number, group in enumerate(gathered(bounded_batches(batches, "data", size // 16), size)):
+        rows = pa.Table.from_batches(group)
         control, data = ([*map(Ragged.of_bytes, rows[part].chunks)] for part in ("control", "data"))
         index = np.zeros(len(rows), _INDEX)
         index["doc_id"], index["n_tokens"] = rows["doc_id"].to_numpy(), rows["n_tokens"].to_numpy()

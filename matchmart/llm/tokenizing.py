@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -12,17 +13,18 @@ from tokenizers import Tokenizer
 from matchmart.llm.ragged import Ragged, bounded_slices, offsets_of
 
 _SPACE = ord(" ")
-# How the UTF-8 forms of Unicode's two-byte and three-byte white space begin.
-_TWO_BYTE_LEAD, _THREE_BYTE_LEADS = 0xC2, (0xE1, 0xE2, 0xE3)
+_STOPS = " \n" + string.punctuation
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+# How the UTF-8 forms of Unicode's two-byte and three-byte white space begin: C2, and E1 to E3.
+_TWO_BYTE_LEAD, _THREE_BYTE_LEAD = 0xC2, 0xE1
 _BYTES_PER_CALL = 1 << 16
-_BYTES_PER_STEP = 1 << 20
 
 
 class BatchTokenizer:
     """Gives exactly the library's ids, without added special tokens.
 
     A byte-level BPE tokenizer never merges across the end of a word. For such a one, each distinct
-    word of a batch goes through the library only once, which is several times faster.
+    word of a call goes through the library only once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -32,26 +34,25 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _stops_at_word_ends(json.loads(definition))
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._stops = bytes(chr(byte) in _STOPS and chr(byte) not in added for byte in range(256))
         vocabulary = self._tokenizer.get_vocab()
         self.n_ids = max(vocabulary.values()) + 1
         # A byte-level token is spelt with one character for each of its bytes.
         self._token_bytes = np.zeros(self.n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
-        """The ids of texts without nulls, for one run of the texts after the other."""
-        utf8 = Ragged.of_bytes(texts)
-        steps = list(bounded_slices(utf8.offsets, _BYTES_PER_STEP))
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[Ragged]:
+        """The ids of each batch of texts without nulls."""
         if not self._by_word:
-            yield from ((rows, self._whole(texts[rows].to_pylist())) for rows in steps)
+            yield from (self._whole(texts.to_pylist()) for texts in batches)
             return
-        words, first_words = zip(*(_cut_at_word_ends(texts[rows]) for rows in steps))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        known, codes = self._words(coded.dictionary), coded.indices.to_numpy()
-        step_starts = offsets_of([len(step) for step in words])
-        for rows, firsts, start in zip(steps, first_words, step_starts):
-            ids = known.take(codes[start : start + firsts[-1]])
-            yield rows, Ragged(ids.values, ids.offsets[firsts])
+        words, first_words = zip(*map(self._cut_at_word_ends, batches))
+        coded = pa.chunked_array(words).dictionary_encode()
+        known = self._words(coded[:1].combine_chunks().dictionary)
+        for firsts, start in zip(first_words, offsets_of([*map(len, words)])):
+            ids = known.take(coded.slice(start, firsts[-1]).combine_chunks().indices.to_numpy())
+            yield Ragged(ids.values, ids.offsets[firsts])
 
     def _whole(self, texts: Sequence[str]) -> Ragged:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -62,7 +63,7 @@ class BatchTokenizer:
         """The ids of each word. Neighbours go to the library as one text where that is safe."""
         utf8 = Ragged.of_bytes(words)
         starts = utf8.offsets[:-1]
-        apart = ~_is_word_end(utf8.values, starts)
+        apart = ~self._is_word_end(utf8.values, starts)
         ids = [np.zeros(0, np.uint32)]
         for rows in bounded_slices(utf8.offsets, _BYTES_PER_CALL):
             cuts = np.union1d(starts[rows][apart[rows]], utf8.offsets[[rows.start, rows.stop]])
@@ -71,6 +72,23 @@ class BatchTokenizer:
         ids = np.concatenate(ids)
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), utf8.offsets))
 
+    def _cut_at_word_ends(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts' words, each with the space before it, and the first word of each text."""
+        utf8 = Ragged.of_bytes(texts)
+        stops = np.flatnonzero(np.frombuffer(utf8.values.tobytes().translate(self._stops), bool))
+        is_cut = np.zeros(len(utf8.values) + 1, bool)
+        is_cut[stops] = self._is_word_end(utf8.values, stops)
+        is_cut[utf8.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return Ragged(utf8.values, cuts).to_bytes(), np.searchsorted(cuts, utf8.offsets)
+
+    def _is_word_end(self, utf8: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where punctuation follows a letter, or white space follows what is certainly none."""
+        own, last, second_last, third_last = (utf8.take(at - n, mode="clip") for n in range(4))
+        doubtful = (second_last == _TWO_BYTE_LEAD) | (third_last >> 2 == _THREE_BYTE_LEAD >> 2)
+        first_space = (own <= _SPACE) & (last > _SPACE) & ~doubtful
+        return np.frombuffer(self._stops, bool).take(own) & (first_space | _IS_LETTER.take(last))
+
 
 def _stops_at_word_ends(definition: dict) -> bool:
     """Whether the tokenizer keeps every byte and splits by the standard byte-level pattern."""
@@ -84,27 +102,9 @@ def _stops_at_word_ends(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(mark) for mark in marks)
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and all(
-            token["content"].isascii()
-            and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+        and not any(
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or not token["content"].isascii()
             for token in definition.get("added_tokens", [])
         )
     )
-
-
-def _is_word_end(utf8: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Which positions hold a space that follows what is certainly not white space."""
-    last, second_last, third_last = (utf8.take(at - back, mode="clip") for back in (1, 2, 3))
-    doubtful = (second_last == _TWO_BYTE_LEAD) | np.isin(third_last, _THREE_BYTE_LEADS, kind="sort")
-    return (utf8[at] == _SPACE) & (last > _SPACE) & ~doubtful
-
-
-def _cut_at_word_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' words, each with the space before it, and the first word of each text."""
-    utf8 = Ragged.of_bytes(texts)
-    spaces = np.flatnonzero(utf8.values == _SPACE)
-    is_cut = np.zeros(len(utf8.values) + 1, bool)
-    is_cut[spaces] = _is_word_end(utf8.values, spaces)
-    is_cut[utf8.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return Ragged(utf8.values, cuts).to_bytes(), np.searchsorted(cuts, utf8.offsets)

@@ -41,9 +41,9 @@ def test_batches_get_the_ids_of_whole_texts(name):
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(5000)]
     texts += [prose(draw, 100_000) for _ in range(2)]
     tokenizer = BatchTokenizer(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
-    for batch in (texts, [""], [" "]):
-        found = [row.tolist() for _, ids in tokenizer.encode(pa.array(batch)) for row in ids]
-        assert found == library_ids(tokenizer_path(name), batch)
+    for batches in ([[""], texts[:99], [""], texts[99:]], [[""]], [[" "]]):
+        found = [row.tolist() for ids in tokenizer.encode([*map(pa.array, batches)]) for row in ids]
+        assert found == library_ids(tokenizer_path(name), sum(batches, []))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
