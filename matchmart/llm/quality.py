@@ -19,8 +19,10 @@ MIN_SCORE = 0.3
 _BLOCK_BYTES, _LEAST_TEXT_BYTES = 1 << 20, 1 << 12
 # Cosines this close are tied, so that rounding never decides who is a neighbour.
 _TIE = 1e-9
+# A vote is the cosine to this power, so that a few close examples outweigh many distant ones.
+_SHARPNESS = 4
 # The overall share of good labels has this small a vote; it decides where nothing is similar.
-_PRIOR_VOTE = 0.01
+_PRIOR_VOTE = 0.001
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class QualityModel:
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - _TIE, _TIE)
         rows, voters = np.divmod(np.flatnonzero(cosines >= least[:, None]), len(self.labels))
-        votes = cosines[rows, voters]
+        votes = cosines[rows, voters] ** _SHARPNESS
         good = np.bincount(rows, votes * self.labels[voters], len(terms))
         total = np.bincount(rows, votes, len(terms))
         return ((good + _PRIOR_VOTE * self.labels.mean()) / (total + _PRIOR_VOTE)).round(9)

@@ -46,8 +46,8 @@ def test_scores_equal_a_plain_vote_and_follow_the_text_alone(spark, model):
     for text, (n, score) in zip(texts, scores, strict=True):
         latent = (term_vectors(pa.array([text or ""]))[0] - model.mean) @ model.basis
         cosines = [example @ latent / np.linalg.norm(latent) for example in model.examples]
-        votes = [(max(c, 0), label) for c, label in sorted(zip(cosines, model.labels))[-9:]]
-        weights, labels = zip(*votes, (0.01, model.labels.mean()))
+        votes = [(max(c, 0) ** 4, label) for c, label in sorted(zip(cosines, model.labels))[-9:]]
+        weights, labels = zip(*votes, (0.001, model.labels.mean()))
         assert score == pytest.approx(np.average(labels, weights=weights), abs=1e-8)
         assert score == scores[n % (len(texts) // 2)][1]
 
