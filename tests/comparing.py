@@ -19,10 +19,10 @@ FEED_TABLES = ("picks", "results", "economy", "players", "results_late", "picks_
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
 
-def duckdb_over(feed_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each feed of the folder."""
+def duckdb_over(feed_dir: str, tables: Iterable[str] = FEED_TABLES) -> duckdb.DuckDBPyConnection:
+    """An in-process connection with a view for each of the tables that the folder has."""
     connection = duckdb.connect()
-    for name in FEED_TABLES:
+    for name in tables:
         path = Path(feed_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
