@@ -81,10 +81,18 @@ def link_similar(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the least id of each of :func:`link_similar`'s components.
 
-    All columns stay as they are. Rows that share an id stay or go together.
+    All columns stay as they are. Rows that share an id stay or go together, but of those that also
+    share their text, only one stays.
     """
-    linked = link_similar(docs, width, percent)
-    return drop_documents(docs, linked.where("NOT doc_id <=> component_id"))
+    fates = summarize(
+        link_similar(docs, width, percent),
+        ["doc_id"],
+        stays="bool_and(doc_id <=> component_id)",
+        n_rows="count(*)",
+    )
+    affected = materialize(fates.where("NOT stays OR n_rows > 1"))
+    repeated = keep_documents(docs, affected.where("stays")).dropDuplicates(["doc_id", "text"])
+    return drop_documents(docs, affected).union(repeated)
 
 
 def _sets_of(batch: pa.RecordBatch, width: int) -> Ragged:

@@ -5,8 +5,10 @@ from itertools import combinations
 
 import pytest
 
+from matchmart.duckdb_sql import statement
+from matchmart.llm import queries
 from matchmart.llm.jaccard_join import drop_near_duplicates, link_similar
-from tests.comparing import rows_of, sorted_rows
+from tests.comparing import Answer, assert_same_as_sql, duckdb_over, rows_of, sorted_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingle_set, table, words_of
 
 
@@ -46,6 +48,12 @@ def test_join_equals_comparing_all_pairs(spark, width, percent, tile):
     assert sorted_rows(found) == compare_all_pairs(texts, width, percent)
 
 
+def test_groups_of_the_sample_equal_their_statement(spark, sample_dir):
+    answer = Answer.of(queries.near_duplicate_groups(spark, sample_dir))
+    connection = duckdb_over(sample_dir, ["documents"])
+    assert_same_as_sql(answer, connection, statement("near_duplicate_groups"))
+
+
 def test_a_tie_with_the_threshold_links(spark):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
@@ -68,7 +76,7 @@ def test_every_row_is_a_document_whatever_its_id(spark):
 def test_dropping_keeps_the_first_of_each_group_and_all_columns(spark, monkeypatch):
     monkeypatch.setattr("matchmart.llm.documents.MAX_BROADCAST_IDS", 0)
     docs = documents(spark, [None, "a b", "", "A  b", "c"])
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs.union(docs.where("doc_id IN (1, 3)")))
     assert sorted_rows(kept) == [row for row in sorted_rows(docs) if row[0] != 3]
 
 

@@ -43,8 +43,8 @@ def ids_in(df):
 
 
 def test_each_filter_drops_just_its_own_cases(stages):
-    clean = sorted([*range(60), 5])
-    assert ids_in(stages["quality"]) == [*clean, 80, 81, 82]
+    clean = list(range(60))
+    assert ids_in(stages["quality"]) == sorted([*clean, 5, 80, 81, 82])
     assert ids_in(stages["near_duplicates"]) == [*clean, 82]
     assert ids_in(stages["decontamination"]) == clean
 
