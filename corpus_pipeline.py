@@ -5,6 +5,8 @@ corpus's tables. All but the last return the documents' own columns, whatever th
 Every stage reads a null text as an empty one, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from matchmart.llm.jaccard_join import drop_near_duplicates
 from matchmart.llm.mixing import mixed_documents
 from matchmart.llm.quality import fit_quality_model, keep_good
 from matchmart.llm.queries import export_tokens, standard_mix
+from matchmart.session import build_session
 from matchmart.sources.scratch import scratch_path
 from matchmart.sources.tables import TableFolder
 
@@ -24,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that shares 80% of its five-word shingles.
 
-    Texts without words are in no group and stay. Rows with the same id stay or go together.
+    Texts without words are in no group and stay. A repeated row stays once.
     """
     return drop_near_duplicates(docs, width=5, percent=80)
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         results.write(name, stage(spark, docs, sf_dir, **options.get(stage, {})))
         docs = results[name]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sf_dir", metavar="corpus_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.sf_dir, arguments.output_dir)
