@@ -1,5 +1,7 @@
 """Team names that stand for one team, so that its record is split between them."""
 
+from itertools import combinations
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +10,24 @@ from matchmart.functions.cells import clean_id, clean_text
 from matchmart.operators.aggregates import count_by, distinct_rows, latest_by, sum_by, summarize
 from matchmart.operators.graphs import connected_components
 from matchmart.operators.joins import (
+    forget_partitioning,
     keep_with_parent,
     keep_without_parent,
     lookup_optional,
     lookup_required,
     lookup_roles,
 )
+from matchmart.operators.ordered import over
 from matchmart.operators.pairs import one_edit_pairs, pairs_sharing
-from matchmart.operators.reshape import derive, keep_all_present, mirror_sides, union_all
+from matchmart.operators.reshape import (
+    derive,
+    keep_all_present,
+    mirror_sides,
+    union_all,
+    unpivot_named,
+)
 from matchmart.plans import cleaned
+from matchmart.plans.cleaned import LINEUP_SIZE, MATCH
 from matchmart.plans.dimensions import TEAM_COLUMNS
 from matchmart.sources.scratch import materialize, materialize_measured
 from matchmart.sources.tables import Tables
@@ -48,20 +59,29 @@ def name_variants(names: DataFrame) -> DataFrame:
     )
 
 
-def resolve_aliases(feeds: Tables, max_pause_days: int = 180) -> DataFrame:
+def resolve_aliases(
+    feeds: Tables, sheets: DataFrame | None = None, max_pause_days: int = 180
+) -> DataFrame:
     """Give every team name the ``canonical_name`` of its team: the team's most mentioned name.
 
     Names with the same folded form are always one team. Other names need ``evidence``:
 
     ``same_match``   they look alike, and share a side in half of the rarer name's matches or more;
     ``same_player``  they are one edit apart, and a player has appeared under both;
-    ``rebrand``      one name's last line-up is the other's first, at most ``max_pause_days`` later.
+    ``rebrand``      most of one name's last line-up is the other's first, within ``max_pause_days``.
 
     Look-alikes that field different rosters over the same dates, like a club and its academy, stay
     apart. A misspelling is linked to one name only, and no chain of links joins two names that
-    played each other. ``results_late`` is used if it is among the feeds.
+    played each other. ``results_late`` is used if it is among the feeds, and ``sheets`` may add
+    more matches: ``match_id``, ``played_on``, ``team``, ``opponent`` and ``player_id``.
     """
-    mentions = materialize(_mentions(feeds))
+    fielded = cleaned.fielded_players(feeds["players"]).select("player_id", "match_id", "team_name")
+    dated = cleaned.matches(feeds["picks"]).select("match_id", "match_date")
+    if sheets is not None:
+        fielded = fielded.union(sheets.selectExpr("player_id", "match_id", clean_text("team")))
+        dated = dated.union(sheets.select("match_id", "played_on"))
+    dates = materialize(summarize(dated.dropna(), MATCH, match_date="min(match_date)"))
+    mentions = materialize(_mentions(feeds, sheets))
     spellings = materialize(with_folded_name(sum_by(mentions, ["team_name"], "mentions")))
 
     def fold(df: DataFrame, **roles: str) -> DataFrame:
@@ -74,7 +94,7 @@ def resolve_aliases(feeds: Tables, max_pause_days: int = 180) -> DataFrame:
             "mentions",
         )
     )
-    fielded = fold(cleaned.fielded_players(feeds["players"]), name="team_name")
+    fielded = fold(fielded.dropna(), name="team_name")
     players = materialize(
         fielded.selectExpr("player_id", "match_id", "name AS team_name").distinct()
     )
@@ -86,13 +106,13 @@ def resolve_aliases(feeds: Tables, max_pause_days: int = 180) -> DataFrame:
 
     lookalikes = _stand_ins(sides).unionByName(_typos(usage, players))
     lookalikes = materialize(_rarer_first(unless(rivals, lookalikes), usage))
-    misspellings = unless(_separate_squads(lookalikes, players, feeds["picks"]), lookalikes)
-    rebrands = unless(rivals, _rebrands(players, feeds["picks"], max_pause_days))
+    misspellings = unless(_separate_squads(lookalikes, players, dates), lookalikes)
+    rebrands = unless(rivals, _rebrands(players, dates, max_pause_days))
     links = materialize(_towards_best_known(misspellings).unionByName(rebrands))
     return _name_the_teams(spellings, *_part_rivals(links, rivals, usage))
 
 
-def _mentions(feeds: Tables) -> DataFrame:
+def _mentions(feeds: Tables, sheets: DataFrame | None) -> DataFrame:
     """How often each name stands against each opponent in each match, over all feeds."""
     columns = dict(TEAM_COLUMNS)
     if "results_late" in feeds:
@@ -101,6 +121,8 @@ def _mentions(feeds: Tables) -> DataFrame:
         feeds[feed].selectExpr("match_id", f"{one} AS one", f"{other} AS other")
         for feed, (one, other) in columns.items()
     )
+    if sheets is not None:
+        rows = rows.union(sheets.selectExpr("string(match_id)", "team", "opponent"))
     counted = derive(
         count_by(rows, rows.columns, "mentions"),
         match_id=clean_id("match_id"),
@@ -124,6 +146,7 @@ def _stand_ins(sides: DataFrame) -> DataFrame:
     )
     alike = summarize(unordered, _PAIR, together="count(DISTINCT match_id)").where(
         "levenshtein(first, second, 2) > 0 OR startswith(second, first || ' ')"
+        " OR endswith(first, ' ' || second) OR endswith(second, ' ' || first)"
     )
     matches = summarize(known, ["name"], n="count(DISTINCT match_id)")
     counted = lookup_roles(alike, matches, "name", "n", n_first="first", n_second="second")
@@ -131,7 +154,7 @@ def _stand_ins(sides: DataFrame) -> DataFrame:
     return covered.selectExpr(*_PAIR, "'same_match' AS evidence")
 
 
-def _separate_squads(pairs: DataFrame, players: DataFrame, picks: DataFrame) -> DataFrame:
+def _separate_squads(pairs: DataFrame, players: DataFrame, dates: DataFrame) -> DataFrame:
     """The pairs that play over the same dates, ``first`` with a line-up mostly of its own."""
     squads = count_by(players, ["team_name", "player_id"])
     members = distinct_rows(pairs, *_PAIR).join(squads.toDF("first", "player_id", "n"), "first")
@@ -139,10 +162,10 @@ def _separate_squads(pairs: DataFrame, players: DataFrame, picks: DataFrame) ->
     compared = summarize(
         lookup_optional(members, other_squads, ["second", "player_id"]),
         _PAIR,
-        differ=f"count(*) >= {cleaned.LINEUP_SIZE} AND 2 * sum(nvl2(n_other, n, 0)) < sum(n)",
+        differ=f"count(*) >= {LINEUP_SIZE} AND 2 * sum(nvl2(n_other, n, 0)) < sum(n)",
     )
     periods = summarize(
-        cleaned.with_match_date(distinct_rows(players, "team_name", "match_id"), picks),
+        lookup_required(distinct_rows(players, "team_name", "match_id"), dates, MATCH),
         ["team_name"],
         period="array(min(match_date), max(match_date))",
     )
@@ -159,26 +182,32 @@ def _typos(usage: DataFrame, players: DataFrame) -> DataFrame:
     return derive(distinct_rows(shared, *_PAIR), evidence="'same_player'")
 
 
-def _rebrands(players: DataFrame, picks: DataFrame, max_pause_days: int) -> DataFrame:
-    """New names (``first``) that take over the whole line-up with which an old name ended."""
-    lineups = cleaned.with_match_date(cleaned.lineups(players), picks)
+def _rebrands(players: DataFrame, dates: DataFrame, max_pause_days: int) -> DataFrame:
+    """New names (``first``) that begin with most of the line-up with which an old name ended."""
+    lineups = forget_partitioning(lookup_required(cleaned.lineups(players), dates, MATCH))
     careers = summarize(
         lineups,
         ["team_name"],
         debut="min(struct(match_date, lineup))",
         farewell="max(struct(match_date, lineup))",
     )
-    # Each line-up is followed to one heir only, the name that it carried last.
-    heirs = latest_by(
-        careers.selectExpr("team_name AS first", "debut.lineup", "debut.match_date AS began"),
-        ["lineup"],
-        ["began", "first"],
+    majorities = (
+        f"concat_ws(',', {', '.join(f'seats[{seat}]' for seat in seats)})"
+        for seats in combinations(range(LINEUP_SIZE), LINEUP_SIZE // 2 + 1)
+    )
+    turns = (
+        unpivot_named(careers, ("debut", "farewell"), "turn", "side")
+        .selectExpr("team_name", "turn", "side.match_date", "split(side.lineup, ',') AS seats")
+        .selectExpr("*", f"explode(array({', '.join(majorities)})) AS core")
     )
-    ended = careers.selectExpr("team_name AS second", "farewell.*")
-    followed = lookup_required(ended, heirs, ["lineup"]).where(
-        f"datediff(began, match_date) BETWEEN 1 AND {max_pause_days}"
+    # Each core of players is followed to one heir only, the next name that begins with it.
+    in_order = over(["core"], ["match_date", "turn", "team_name"])
+    followed = derive(turns, heir=f"lead(struct(team_name, turn, match_date)) {in_order}").where(
+        "turn = 'farewell' AND heir.turn = 'debut'"
+        f" AND datediff(heir.match_date, match_date) BETWEEN 1 AND {max_pause_days}"
     )
-    return followed.selectExpr(*_PAIR, "'rebrand' AS evidence")
+    renamed = followed.selectExpr("heir.team_name AS first", "team_name AS second").distinct()
+    return derive(renamed, evidence="'rebrand'")
 
 
 def _rarer_first(pairs: DataFrame, usage: DataFrame) -> DataFrame:

@@ -65,3 +65,9 @@ def team_name_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
 def merge_team_aliases(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every team name with the one name under which its team's records belong."""
     return aliases.resolve_aliases(open_feeds(spark, feed_dir))
+
+
+def team_lineages(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """:func:`merge_team_aliases`, following the teams on through the later ``team_sheets``."""
+    feeds = open_feeds(spark, feed_dir)
+    return aliases.resolve_aliases(feeds, feeds["team_sheets"])

@@ -16,6 +16,15 @@ SCHEMAS["results_late"] = pa.schema(
 SCHEMAS["picks_csv"] = pa.schema(
     [("file_id", pa.int64()), ("record_no", pa.int64()), ("record_text", pa.string())]
 )
+SCHEMAS["team_sheets"] = pa.schema(
+    {
+        "match_id": pa.int64(),
+        "played_on": pa.date32(),
+        "team": pa.string(),
+        "opponent": pa.string(),
+        "player_id": pa.int64(),
+    }
+)
 
 Rows = list[dict]
 

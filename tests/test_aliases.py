@@ -1,6 +1,7 @@
 """Finding and resolving the names that stand for one team. All names here are made up."""
 
 import unicodedata
+from datetime import date
 from itertools import combinations
 
 from matchmart.quality import aliases, queries
@@ -89,6 +90,27 @@ def test_no_chain_of_links_joins_two_opponents(spark, tmp_path):
     assert canonical == {"Moths": "Moths", "Owls": "Moths", "Wasps": "Wasps", "Bees": "Bees"}
 
 
+def test_sheets_follow_most_of_a_lineup_through_two_rebrands(spark, tmp_path):
+    squads = [
+        ("Ants", (1, 2, 3, 4, 5)),
+        ("Ants", (1, 2, 3, 4, 5)),
+        ("Moths", (1, 2, 3, 4, 6)),
+        ("Wasps", (2, 4, 6, 7, 8)),
+        ("Wasps Again", (7, 8, 9, 10, 11)),
+    ]
+    sheets = made_up.table(
+        "match_id played_on team opponent player_id",
+        *(
+            (month, date(2022, month, 1), team, "Bees", player)
+            for month, (team, players) in enumerate(squads, start=1)
+            for player in (*players, None)
+        ),
+    )
+    found = queries.team_lineages(spark, made_up.write_feeds(tmp_path, team_sheets=sheets))
+    renamed = found.where("team_name <> canonical_name").select("team_name", "canonical_name")
+    assert sorted_rows(renamed) == [("Moths", "Ants"), ("Wasps", "Ants")]
+
+
 def test_merging_absorbs_stray_names_and_no_real_opponents(spark, sample_dir):
     found = rows_of(queries.merge_team_aliases(spark, sample_dir))
     canonical = {row[0]: row[1] for row in found}
