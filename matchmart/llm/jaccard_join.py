@@ -40,6 +40,8 @@ _SCREEN_MARGIN = 1.6
 _LEAST_LOAD = 512
 # An inverted list is replaced by its complement only if it is longer than this.
 _CROWD = 32
+# Stands in for a missing id, and sorts after all others.
+_NO_ID = 2**63 - 1
 
 
 def link_similar(
@@ -68,11 +70,11 @@ def link_similar(
         )
     )
     sets = materialize(_distinct_sets(members))
-    found = materialize(_search_cells(sets, _cells(sets, percent), percent, tile_shingles))
+    found = _search_cells(sets, _cells(sets, percent), percent, tile_shingles)
     compared = members.join(_components(sets, found), "digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
+        f"coalesce(nullif(component_id, {_NO_ID}), doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
     )
     return compared.union(screened.where("alone").selectExpr("doc_id", "n_shingles", "doc_id", "0"))
@@ -126,7 +128,8 @@ def _distinct_sets(members: DataFrame) -> DataFrame:
     combine and compress within a task before any shuffle, while a crowd still spans many ranges.
     """
     same_set, members = ["min_hash", "digest", "n_shingles"], members.where("n_shingles > 0")
-    counts = summarize(members, same_set, copies="count(*)", first_id="min(doc_id)")
+    first_id = f"coalesce(min(doc_id), {_NO_ID})"
+    counts = summarize(members, same_set, copies="count(*)", first_id=first_id)
     contents = members.where("size(shingles) > 0").select(*same_set, "shingles")
     both = counts.unionByName(contents, allowMissingColumns=True).repartitionByRange(*same_set)
     known = {name: f"first({name}, true)" for name in ("copies", "first_id", "shingles")}
@@ -204,12 +207,13 @@ def _search_cells(sets: DataFrame, cells: DataFrame, percent: int, tile_shingles
     )
     dealt = (
         broadcast_if_small(tiled, "sum(2 + size(earlier_cells))")
-        .join(sets.select("set_id", "copies", "shingles"), "set_id")
+        .join(sets.select("set_id", "first_id", "copies", "shingles"), "set_id")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
         .selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
     )
     return dealt.groupBy("cell", "low", "high").applyInArrow(
-        lambda tiles: _link_tiles(tiles, percent), "set_id long, root long, n_links long"
+        lambda tiles: _link_tiles(tiles, percent),
+        "set_id long, n_links long, root_id long, root_set long",
     )
 
 
@@ -218,7 +222,7 @@ def _link_tiles(tiles: pa.Table, percent: int) -> pa.Table:
 
     Two sets that also meet in an earlier cell are left to that one, so every link counts once.
     """
-    tiles = tiles.sort_by("tile")
+    tiles = tiles.sort_by([("first_id", "ascending"), ("set_id", "ascending")])
     sets, copies = Ragged.of_lists(tiles["shingles"]), tiles["copies"].to_numpy()
     tile, one_tile = tiles["tile"].to_numpy(), tiles["low"][0] == tiles["high"][0]
     deviations = _against_majority(sets)
@@ -246,11 +250,11 @@ def _link_tiles(tiles: pa.Table, percent: int) -> pa.Table:
             n_links[query] += copies[linked].sum()
             n_links[linked] += copies[query]
             merged = np.zeros(len(sets), bool)
-            merged[roots[linked]] = True
-            roots[merged[roots]] = query
+            merged[roots[linked]] = merged[roots[query]] = True
+            roots[merged[roots]] = merged.argmax()
 
-    ids = tiles["set_id"].to_numpy()
-    return pa.table({"set_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
+    named = {"root_id": tiles["first_id"].take(roots), "root_set": tiles["set_id"].take(roots)}
+    return pa.table({"set_id": tiles["set_id"], "n_links": n_links, **named}).filter(n_links > 0)
 
 
 def _against_majority(sets: Ragged) -> Ragged:
@@ -273,23 +277,27 @@ def _against_majority(sets: Ragged) -> Ragged:
 
 
 def _components(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Each set's ``digest`` with its documents' ``component_id`` and ``n_links``."""
-    groups = connected_components(found.where("set_id <> root").select("set_id", "root"))
-    facts = (
-        sets.select("set_id", "digest", "first_id", (F.col("copies") - 1).alias("n_links"))
-        .unionByName(found.select("set_id", "n_links"), allowMissingColumns=True)
-        .unionByName(groups.selectExpr("node AS set_id", "component"), allowMissingColumns=True)
+    """Each set's ``digest`` with its documents' ``component_id`` and ``n_links``.
+
+    A local group's root is its earliest set, so most cells already agree. Only the different roots
+    that one set was given remain to be joined up.
+    """
+    facts = sets.selectExpr("set_id", "digest", "first_id", "copies - 1 AS n_links").unionByName(
+        found.selectExpr("set_id", "n_links", "struct(root_id, root_set) AS root"),
+        allowMissingColumns=True,
     )
-    grouped = materialize(
+    rooted = materialize(
         summarize(
             facts,
             ["set_id"],
             digest="max(digest)",
             first_id="max(first_id)",
             n_links="sum(n_links)",
-            component="coalesce(max(component), set_id)",
+            node="min(root)",
+            others="array_remove(collect_set(root), min(root))",
         )
     )
-    names = summarize(grouped, ["component"], component_id="min(first_id)")
-    named = lookup_optional(grouped, names, ["component"])
-    return named.select("digest", "component_id", "n_links")
+    groups = connected_components(rooted.selectExpr("node", "explode(others)"))
+    return lookup_optional(rooted, groups, ["node"]).selectExpr(
+        "digest", "coalesce(component.root_id, node.root_id, first_id) AS component_id", "n_links"
+    )

@@ -1,5 +1,6 @@
 """A quality classifier: the labelled documents nearest in a latent-semantic space vote."""
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,11 +76,15 @@ def fit_quality_model(
         return pa.array([row.tobytes() for block in blocks for row in block], pa.binary())
 
     vectors = texts(docs).join(F.broadcast(chosen), "doc_id").withColumn("v", packed_terms("text"))
-    sample = summarize(vectors, ["doc_id", "label"], terms="min(v)").toArrow()
-    sample = sample.group_by("terms").aggregate([("label", "mean")]).sort_by("terms")
-    if not len(sample):
-        return QualityModel(*[np.zeros(0)] * 4, neighbours)
+    sample = summarize(vectors, ["doc_id", "label"], terms="min(v)")
+    fitted = sample.groupBy().applyInArrow(lambda rows: _embed(rows, dimensions), "part binary")
+    parts = [np.load(io.BytesIO(part)) for (part,) in fitted.collect()]
+    return QualityModel(*(parts or [np.zeros(0)] * 4), neighbours)
+
 
+def _embed(sample: pa.Table, dimensions: int) -> pa.Table:
+    """The four arrays of a model, from the bounded sample's term vectors and labels."""
+    sample = sample.group_by("terms").aggregate([("label", "mean")]).sort_by("terms")
     terms = Ragged.of_bytes(sample["terms"].combine_chunks(), np.float16).values
     terms = terms.reshape(len(sample), -1).astype(np.float32)
     mean = terms.mean(axis=0)
@@ -87,7 +92,11 @@ def fit_quality_model(
     variances, directions = np.linalg.eigh((terms.T @ terms).astype(np.float64))
     basis = directions[:, variances > 1e-4][:, -dimensions:].astype(np.float32)
     examples = _unit_rows((terms @ basis).astype(np.float64))
-    return QualityModel(mean, basis, examples, sample["label_mean"].to_numpy(), neighbours)
+    parts = []
+    for array in (mean, basis, examples, sample["label_mean"].to_numpy()):
+        np.save(packed := io.BytesIO(), array)
+        parts.append(packed.getvalue())
+    return pa.table({"part": parts})
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

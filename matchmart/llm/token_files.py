@@ -39,7 +39,6 @@ _INDEX = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
 # Words are looked up once for this much text.
 _TOKENIZED_AT_ONCE = 1 << 25
 _DECODED_AT_ONCE = 1 << 18
-_COMPACT = Layout(codec="zstd")
 
 
 def write_token_files(
@@ -61,15 +60,16 @@ def write_token_files(
     if location.exists():
         raise FileExistsError(f"{folder} already exists.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_type = np.min_scalar_type(max(BatchTokenizer(definition).n_ids - 1, end_id))
 
     use_small_batches(spark)
     placed = texts(docs).where("doc_id IS NOT NULL").withColumn("text", F.make_valid_utf8("text"))
-    tokenize = partial(_tokenize, definition=definition, end_id=end_id, id_type=id_type)
-    tokenized = materialize(placed.mapInArrow(tokenize, "doc_id long, ids binary"), _COMPACT)
-    ids_by_rank = _rank_ids(tokenized, id_type)
+    tokenize = partial(_tokenize, definition=definition, end_id=end_id)
+    tokenized = materialize(
+        placed.mapInArrow(tokenize, "doc_id long, id_bytes long, ids binary"), Layout(codec="zstd")
+    )
+    ids_by_rank = _rank_ids(tokenized)
     coded = tokenized.mapInArrow(
-        partial(_encode, ids_by_rank=ids_by_rank, id_type=id_type),
+        partial(_encode, ids_by_rank=ids_by_rank),
         "doc_id long, n_tokens long, control binary, data binary",
     )
     write = partial(_write_shards, uri=location.uri(), ids_by_rank=ids_by_rank, size=shard_bytes)
@@ -143,36 +143,45 @@ def decode_shard(content: bytes) -> Iterator[tuple[np.ndarray, Ragged]]:
 
 
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = BatchTokenizer(definition)
+    id_type = np.min_scalar_type(max(tokenizer.n_ids - 1, end_id))
     for group in gathered(bounded_batches(batches, "text"), _TOKENIZED_AT_ONCE):
         for batch, ids in zip(group, tokenizer.encode([batch["text"] for batch in group])):
             ended = ids.holding(ids.values.astype(id_type)).padded(end_id)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_bytes()})
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "id_bytes": pa.repeat(id_type.itemsize, len(batch)),
+                    "ids": ended.to_bytes(),
+                }
+            )
+
 
+def _ids_of(tokenized: pa.RecordBatch) -> Ragged:
+    return Ragged.of_bytes(tokenized["ids"], f"u{tokenized['id_bytes'][0]}")
 
-def _rank_ids(tokenized: DataFrame, id_type: np.dtype) -> np.ndarray:
+
+def _rank_ids(tokenized: DataFrame) -> np.ndarray:
     """The ids in use, at most the vocabulary, with the most frequent first and ties by id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "ids", 1 << 22):
-            counts = np.bincount(Ragged.of_bytes(batch["ids"], id_type).values)
+            counts = np.bincount(_ids_of(batch).values)
             yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    counts = tokenized.select("ids").mapInArrow(count, "id long, n long")
+    counts = tokenized.drop("doc_id").mapInArrow(count, "id long, n long")
     totals = sum_by(counts, ["id"], "n").toArrow()
     ranking = totals.sort_by([("n", "descending"), ("id", "ascending")])
     return ranking["id"].to_numpy().astype("<u4")
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], ids_by_rank: np.ndarray, id_type: np.dtype
-) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], ids_by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
     rank_of = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.uint32)
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
     for batch in bounded_batches(batches, "ids"):
-        ids = Ragged.of_bytes(batch["ids"], id_type)
+        ids = _ids_of(batch)
         control, data = stream_vbyte.encode(ids.holding(rank_of.take(ids.values)))
         yield pa.record_batch(
             {
