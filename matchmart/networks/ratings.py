@@ -96,7 +96,7 @@ def fit_strengths(scored: DataFrame, tolerance: float = 0.005) -> DataFrame:
     a damped Newton step at once, with Nesterov's momentum, which carries a change quickly along a
     chain of opponents. A step that lowers the likelihood is taken back and tried without momentum,
     and then at half the size. So the likelihood rises until no team's gradient exceeds
-    ``tolerance`` times its number of maps.
+    ``tolerance`` times its number of maps, or until only rounding is left to gain.
     """
     pairings = derive(_decided_pairings(scored), maps="wins + losses")
     start = _guess("0D", "0D", "0D")
@@ -108,7 +108,7 @@ def fit_strengths(scored: DataFrame, tolerance: float = 0.005) -> DataFrame:
             worst="coalesce(max(abs(gradient) / maps), 0)",
             objective="sum(log_likelihood - strength * strength / 2)",
         )
-        if fit["worst"] <= tolerance:
+        if fit["worst"] <= tolerance or step_size < math.ulp(1):
             return teams.select("team_name", "maps", "wins", "strength", "expected_wins")
         if run_up and fit["objective"] < best:
             step_size, run_up = step_size / 2 if run_up == 1 else step_size, 0

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +25,14 @@ def id_ranges(column: str, width: int = 1 << 20, n_partitions: int = 1024) -> st
     return f"pmod({column} div {width}, {n_partitions})"
 
 
+class _State(NamedTuple):
+    """After so many versions, each partition's folders from its snapshot to its newest changes."""
+
+    n_versions: int
+    schema: StructType
+    folders: dict[str, list[str]]
+
+
 class KeyedTable:
     """A stored table that one writer at a time updates by key, writing only what changed.
 
@@ -45,9 +54,7 @@ class KeyedTable:
         self._versions = VersionedFolder(spark, root)
         self._partition = f"string({partition})"
         self._max_change_sets = max_change_sets
-        self._schema = StructType()
-        self._folders: dict[str, list[str]] = {}
-        self._versions_seen = 0
+        self._known = _State(0, StructType(), {})
 
     def exists(self) -> bool:
         return bool(self._versions.history())
@@ -61,21 +68,19 @@ class KeyedTable:
 
         The rows' keys must be distinct and free of nulls. Without rows nothing is published.
         """
-        self._catch_up()
-        n_rows = self._publish("changes", rows)
-        self._catch_up()
-        most = 1 + self._max_change_sets
-        if due := [name for name, folders in self._folders.items() if len(folders) > most]:
-            self._publish("folded", self._read_partitions(due))
+        n_rows = self._publish("changes", rows.select(*self._current().schema.names))
+        state, most = self._current(), 1 + self._max_change_sets
+        if due := [name for name, folders in state.folders.items() if len(folders) > most]:
+            self._publish("folded", self._read_partitions(state, due))
         return n_rows
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as it is published now, or just the partitions of the keys in ``near``."""
-        self._catch_up()
+        state = self._current()
         if near is None:
-            return self._read_partitions(self._folders)
+            return self._read_partitions(state, state.folders)
         touched = near.selectExpr(self._partition).distinct().collect()
-        return self._read_partitions(partition for (partition,) in touched)
+        return self._read_partitions(state, [partition for (partition,) in touched])
 
     def _publish(self, kind: str, rows: DataFrame) -> int:
         draft = self._versions.draft()
@@ -88,25 +93,28 @@ class KeyedTable:
             self._versions.publish(draft)
         return written["n_rows"]
 
-    def _catch_up(self) -> None:
-        """Note each partition's folders, from its snapshot to its newest changes."""
+    def _current(self) -> _State:
+        """The published state. Versions never change, so only new ones are looked into."""
+        known = self._known
         history = self._versions.history()
         if not history:
             raise NotPublished(f"Nothing is published at {self._versions.root}.")
-        for version in history[self._versions_seen :]:
+        schema, folders = known.schema, dict(known.folders)
+        for version in history[known.n_versions :]:
             (kind,) = set(version) - {"columns"}
             if kind == "whole":
-                self._schema, self._folders = version["columns"].schema, {}
+                schema, folders = version["columns"].schema, {}
             for name in StoragePath(self._spark, version.table_path(kind)).names():
                 if partition := name.partition("=")[2]:
-                    earlier = self._folders.get(partition, []) if kind == "changes" else []
-                    self._folders[partition] = [*earlier, f"{version.table_path(kind)}/{name}"]
-        self._versions_seen = len(history)
-
-    def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        by_age = zip_longest(*(self._folders.get(partition, []) for partition in partitions))
-        scans = [self._spark.read.schema(self._schema).parquet(*filter(None, f)) for f in by_age]
-        stored, *change_sets = scans or [self._no_rows(self._schema)]
+                    earlier = folders.get(partition, []) if kind == "changes" else []
+                    folders[partition] = [*earlier, f"{version.table_path(kind)}/{name}"]
+        self._known = current = _State(len(history), schema, folders)
+        return current
+
+    def _read_partitions(self, state: _State, partitions: Iterable[str]) -> DataFrame:
+        by_age = zip_longest(*(state.folders.get(partition, []) for partition in partitions))
+        scans = [self._spark.read.schema(state.schema).parquet(*filter(None, f)) for f in by_age]
+        stored, *change_sets = scans or [self._no_rows(state.schema)]
         if not change_sets:
             return stored
         changes = union_all(derive(rows, _version=str(n)) for n, rows in enumerate(change_sets))
