@@ -10,11 +10,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.llm.documents import whole_text
+from matchmart.llm.documents import broadcast_if_small, whole_text
 from matchmart.llm.expressions import let
 from matchmart.llm.words import WORD
 from matchmart.operators.aggregates import summarize
-from matchmart.operators.joins import lookup_optional, lookup_required
+from matchmart.operators.joins import lookup_optional
 from matchmart.sources.scratch import materialize
 
 BITS = 64
@@ -131,7 +131,7 @@ def _search(classes: DataFrame, radius: int, blocks: int, tile_size: int) -> Dat
     entries = classes.selectExpr("*", f"posexplode({masks}) AS (table_no, mask)")
     entries = entries.selectExpr("table_no", "fingerprint & mask AS leading", *classes.columns)
     sizes = summarize(entries, bucket, n="count(*)", tiles=f"int(ceil(count(*) / {tile_size}))")
-    shared = lookup_required(entries, materialize(sizes.where("n > 1").drop("n")), bucket)
+    shared = entries.join(broadcast_if_small(sizes.where("n > 1").drop("n")), bucket)
     tiles = materialize(
         summarize(
             shared.selectExpr("*", "int(pmod(xxhash64(fingerprint), tiles)) AS tile"),
