@@ -68,7 +68,7 @@ def resolve_aliases(
 
     ``same_match``   they look alike, and share a side in half of the rarer name's matches or more;
     ``same_player``  they are one edit apart, and a player has appeared under both;
-    ``rebrand``      most of one name's last line-up is the other's first, within ``max_pause_days``.
+    ``rebrand``      most of one's last line-up is the other's first, within ``max_pause_days``.
 
     Look-alikes that field different rosters over the same dates, like a club and its academy, stay
     apart. A misspelling is linked to one name only, and no chain of links joins two names that
