@@ -2,9 +2,9 @@
 
 MinHash measures Jaccard similarity, which is tiny for a short item in a long document. So, after
 LSH Ensemble (Zhu and others, 2016), the items are partitioned by size, and each partition is held
-against windows of the documents that are twice its size and overlap by half. A copied item then
-lies whole in some window, the containment threshold becomes a Jaccard bound, and that says how
-many hash functions the partition needs. Every candidate is checked against the whole document.
+against windows of the documents that are twice its size and overlap by half. The containment
+threshold then bounds the chance that an item and some window agree on a hash function, and that
+says how many the partition needs. Every candidate is checked against the whole document.
 """
 
 import math
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from matchmart.llm.documents import drop_documents, texts, use_small_batches, whole_text
-from matchmart.llm.ragged import Ragged, bounded_batches, offsets_of, ranges
-from matchmart.llm.words import Words, as_sets, mix, shingles
+from matchmart.llm.documents import texts, use_small_batches, whole_text
+from matchmart.llm.ragged import Ragged, bounded_slices, offsets_of, ranges
+from matchmart.llm.words import Words, as_sets, folded, mix, shingles
 from matchmart.operators.aggregates import summarize
 
 _SEPARATORS = string.whitespace + string.punctuation
@@ -28,36 +28,51 @@ _SEPARATORS = string.whitespace + string.punctuation
 _LARGEST_FIRST_BLOCK = 16
 # What an item's signature adds to its block of items, in characters of text.
 _SIGNATURE_LOAD = 1000
+_BYTES_AT_ONCE = 1 << 19
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    width: int = 5,
-    threshold: float = 0.5,
-    miss_rate: float = 1e-6,
-    block_chars: int = 20_000_000,
-) -> DataFrame:
-    """The ``doc_id`` and ``item_id`` of each leak, with ``n_shared`` and the ``containment``.
+@dataclass(frozen=True)
+class LeakSearch:
+    """What counts as a leak, and how it is searched for.
+
+    A document leaks an item if it holds at least the share ``threshold`` of the item's distinct
+    runs of ``width`` words, a tie included; a shorter item must occur whole. Case, Unicode form and
+    punctuation don't matter. A leak is missed with a chance below ``miss_rate``, also if it is
+    scattered over the document. The items are indexed and sent to the executors in blocks of
+    ``block_chars`` characters.
+    """
+
+    width: int = 5
+    threshold: float = 0.5
+    miss_rate: float = 1e-6
+    block_chars: int = 20_000_000
+
+    def __post_init__(self):
+        if self.width < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
+            raise ValueError("The width must be positive, and the threshold and miss rate shares.")
+
+    def n_hashes(self, item_size: int, window_size: int) -> int:
+        """How many hash functions find a leaked item of at least so many shingles.
+
+        One finds it if a leaked shingle is the least of both the item and its own window. That can
+        be true of only one shingle at a time, so their chances add up wherever they lie.
+        """
+        chance = self.threshold * item_size / (item_size + window_size - 1)
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-chance))
+
 
-    A document leaks an item of ``benchmark`` (``item_id``, ``text``) if it holds at least the share
-    ``threshold`` of the item's distinct runs of ``width`` words, a tie included. The case of A to Z
-    and ASCII punctuation don't matter, and a shorter item must occur whole. Every reported leak is
-    exact; one in a single passage is missed with a chance below ``miss_rate``.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, **search: float) -> DataFrame:
+    """The ``doc_id`` and ``item_id`` of each leak, with ``n_shared`` and the exact ``containment``.
 
+    ``benchmark`` has ``item_id`` and ``text``, and ``search`` sets fields of :class:`LeakSearch`.
     Null and wordless texts match nothing, and an empty table gives no leaks. Repeated rows repeat
-    their leaks, and null ids are passed on. The items are indexed and sent to the executors in
-    blocks of ``block_chars`` characters. Each block costs one scan of the whole documents, however
-    long they are, and nothing is shuffled.
+    their leaks, and null ids are passed on. Each block of items costs one scan of the whole
+    documents, however long they are, and nothing is shuffled.
     """
-    if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("The width must be positive, and the threshold and miss rate shares.")
     use_small_batches(docs.sparkSession)
     schema = "doc_id long, item_id long, n_shared long, containment double"
-    scans = (
-        texts(docs).mapInArrow(_ItemIndex(block, width, threshold, miss_rate).search, schema)
-        for block in _item_blocks(benchmark, block_chars)
-    )
+    indexes = _indexes(benchmark, LeakSearch(**search))
+    scans = (texts(docs).mapInArrow(index.report, schema) for index in indexes)
     return reduce(DataFrame.union, scans)
 
 
@@ -74,20 +89,31 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **search: float) -> DataFrame:
-    """The documents in which :func:`find_leaks` finds nothing. Rows of one id go together."""
-    return drop_documents(docs, find_leaks(docs, benchmark, **search).select("doc_id").distinct())
+    """The rows in which :func:`find_leaks` finds nothing, with their columns as they are.
+
+    Each row is judged by its own text where it lies. So nothing is joined or shuffled however many
+    go, and a repeated or null id takes no other row with it.
+    """
+    use_small_batches(docs.sparkSession)
+    for index in _indexes(benchmark, LeakSearch(**search)):
+        docs = docs.where(F.arrow_udf(index.are_clean, "boolean")(whole_text()))
+    return docs
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
+def _indexes(benchmark: DataFrame, search: LeakSearch) -> Iterator["_ItemIndex"]:
     block, load = [], 0
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     for item in items.toLocalIterator():
-        if load >= block_chars:
-            yield block
+        if load >= search.block_chars:
+            yield _ItemIndex(block, search)
             block, load = [], 0
         block.append(item)
         load += len(item.text) + _SIGNATURE_LOAD
-    yield block
+    yield _ItemIndex(block, search)
+
+
+def _words(batch: pa.Array) -> Ragged:
+    return Words.of(folded(batch), _SEPARATORS).hashes()
 
 
 def _multipliers(n_hashes: int) -> np.ndarray:
@@ -130,43 +156,51 @@ class _Partition:
 class _ItemIndex:
     """One block of benchmark items, partitioned by shingle width and by size in powers of two."""
 
-    def __init__(self, items: list[Row], width: int, threshold: float, miss_rate: float):
-        words = Words.of(pa.array([item.text for item in items], pa.string()), _SEPARATORS).hashes()
+    def __init__(self, items: list[Row], search: LeakSearch):
+        words = _words(pa.array([item.text for item in items], pa.string()))
         self._ids = pa.array([item.item_id for item in items], pa.int64())
-        self._sets = as_sets(shingles(words, width))
-        self._threshold = threshold
+        self._sets = as_sets(shingles(words, search.width))
+        self._threshold = search.threshold
         self._partitions: dict[int, dict[int, _Partition]] = {}
 
-        widths = np.minimum(words.lengths, width)
+        widths = np.minimum(words.lengths, search.width)
         bounds = 1 << np.ceil(np.log2(np.maximum(self._sets.lengths, 1))).astype(np.int64)
-        for item_width, bound in set(zip(widths[widths > 0].tolist(), bounds[widths > 0].tolist())):
-            members = np.flatnonzero((widths == item_width) & (bounds == bound))
+        for width, bound in set(zip(widths[widths > 0].tolist(), bounds[widths > 0].tolist())):
+            members = np.flatnonzero((widths == width) & (bounds == bound))
             sets = self._sets.take(members)
-            smallest = sets.lengths.min()
-            jaccard = threshold * smallest / (2 * bound + (1 - threshold) * smallest)
-            n_hashes = math.ceil(math.log(miss_rate) / math.log1p(-jaccard))
-            by_size = self._partitions.setdefault(item_width, {})
-            by_size[bound] = _Partition.of(members, sets, n_hashes)
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text", 1 << 19):
-            words = Words.of(batch["text"], _SEPARATORS).hashes()
+            n_hashes = search.n_hashes(sets.lengths.min(), 2 * bound)
+            self._partitions.setdefault(width, {})[bound] = _Partition.of(members, sets, n_hashes)
+
+    def report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for docs, items, n_shared, containment in self._leaks(batch["text"]):
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(docs),
+                        "item_id": self._ids.take(items),
+                        "n_shared": n_shared,
+                        "containment": containment,
+                    }
+                )
+
+    def are_clean(self, batch: pa.Array) -> pa.Array:
+        clean = np.ones(len(batch), bool)
+        for docs, *_ in self._leaks(batch):
+            clean[docs] = False
+        return pa.array(clean)
+
+    def _leaks(self, batch: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """A few leaks at a time: positions of texts and items, shared shingles and containments."""
+        for rows in bounded_slices(Ragged.of_bytes(batch).offsets, _BYTES_AT_ONCE):
+            words = _words(batch[rows])
             for width, partitions in self._partitions.items():
                 runs = shingles(words, width)
                 leaks = [
-                    self._verify(doc, runs[doc], np.unique(np.concatenate(items)))
+                    self._verify(rows.start + doc, runs[doc], np.unique(np.concatenate(items)))
                     for doc, items in _candidates(runs, partitions).items()
                 ]
                 if leaks:
-                    docs, items, n_shared, containment = map(np.concatenate, zip(*leaks))
-                    yield pa.record_batch(
-                        {
-                            "doc_id": batch["doc_id"].take(docs),
-                            "item_id": self._ids.take(items),
-                            "n_shared": n_shared,
-                            "containment": containment,
-                        }
-                    )
+                    yield tuple(map(np.concatenate, zip(*leaks)))
 
     def _verify(self, doc: int, runs: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
         sets = self._sets.take(items)

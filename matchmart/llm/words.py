@@ -5,10 +5,12 @@ operators treat equal hashes as equal text.
 """
 
 import string
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from matchmart.llm.ragged import Ragged, offsets_of, ranges
@@ -21,6 +23,13 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 64
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP, _FIRST, _SECOND = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+# Invisible characters go, signs and spaces beyond ASCII separate words, and in scripts that are
+# written without spaces each character is a word.
+_RESPELLINGS = (
+    (r"\p{Cf}", ""),
+    (r"[^\x00-\x7F\pL\pM\pN]", " "),
+    (r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 "),
+)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -30,6 +39,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """Texts without nulls in one spelling, whatever their case, Unicode form and typography."""
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+    texts = pa.array([unicodedata.normalize("NFKC", text).casefold() for text in decoded], "string")
+    for pattern, replacement in _RESPELLINGS:
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
+    return texts
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as spans of their UTF-8 bytes, both ``raw`` and ``lowered``."""

@@ -2,14 +2,14 @@
 
 import random
 import re
-import string
+import unicodedata
 
 import pytest
 
 from matchmart.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from matchmart.sources.tables import report_table
 from tests.comparing import rows_of, sorted_rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingle_set, table, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingle_set, table
 
 
 def benchmark(spark, items):
@@ -18,7 +18,7 @@ def benchmark(spark, items):
 
 def intersect_all(texts, items):
     def plain(text):
-        return words_of(re.sub(f"[{re.escape(string.punctuation)}]", " ", text or ""))
+        return re.findall(r"(?:[^\W_]|\0)+", (text or "").casefold())
 
     for doc_id, doc in enumerate(map(plain, texts)):
         by_width = {width: shingle_set(doc, width) for width in range(1, 6)}
@@ -62,6 +62,47 @@ def test_half_an_item_is_a_leak_and_less_is_not(spark):
     assert sorted_rows(drop_contaminated(docs, items)) == sorted_rows(clean)
 
 
+def test_case_unicode_form_and_typography_hide_no_leak(spark):
+    item, unspaced = "L'été où José vit la große Straße fini", "青い鳥は山の上で何を見たのか"
+    respelt = [
+        item.upper(),
+        unicodedata.normalize("NFD", item),
+        "«" + item.replace("'", "\u2019").replace(" ", "\xa0").replace("fi", "\ufb01") + "»",
+        item.replace("Stra", "Stra\xad").replace(" ", "\u2014"),
+    ]
+    docs = documents(spark, [*respelt, f"昨日{unspaced}と聞いた", item.replace("é", "e")])
+    found = find_leaks(docs, benchmark(spark, [item, unspaced]))
+    expected = [(doc_id, 0, 1) for doc_id in range(len(respelt))] + [(len(respelt), 1, 1)]
+    assert sorted_rows(found, "doc_id", "item_id", "containment") == expected
+
+
+def test_bytes_that_are_no_text_only_separate_words(spark):
+    # The broken byte is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'x' || string(X'FF') || 'a b c d e' AS text")
+    assert rows_of(find_leaks(docs, benchmark(spark, ["a b c d e"]))) == [(1, 0, 1, 1)]
+
+
+def test_a_leak_is_found_when_its_shingles_lie_far_apart(spark):
+    draw = random.Random(3)
+    items = [[f"w{item}x{n}" for n in range(22)] for item in range(60)]
+    texts = [
+        " ".join(f"{' '.join(words[at : at + 5])} {prose(draw, 150)}" for at in range(0, 18, 2))
+        for words in items
+    ]
+    found = find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items)))
+    assert sorted_rows(found) == [(n, n, 9, 0.5) for n in range(60)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_row_is_dropped_for_its_own_text_without_a_shuffle(spark, capsys):
+    clean = [(1, "a clean text"), (None, "another one"), (2, None), (3, "long " * 200_000)]
+    docs = table(spark, [*clean, (1, "a b c d e"), (None, "so s t u v w")])
+    kept = drop_contaminated(docs, benchmark(spark, ["a b c d e", "s t u v w"]), block_chars=1)
+    assert sorted_rows(kept) == sorted_rows(table(spark, clean))
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_an_empty_table_has_no_leaks(spark):
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, ["a b"]))) == []
     assert rows_of(find_leaks(documents(spark, ["a b"]), benchmark(spark, []))) == []
