@@ -15,6 +15,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_hash() -> Column:
+    """A hash of the :func:`whole_text`, which tells apart the rows that share an id."""
+    return F.xxhash64(whole_text())
+
+
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Just the ``doc_id`` as a long, the :func:`whole_text` and any ``more`` columns."""
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
@@ -35,7 +40,10 @@ def fold(folds: int) -> Column:
 
 
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``ids``. Null counts as an id."""
+    """The documents whose ``doc_id`` is among ``ids``. Null counts as an id.
+
+    If ``ids`` also has a :func:`text_hash` under that name, it must match as well.
+    """
     return _join_ids(docs, ids, "left_semi")
 
 
@@ -54,5 +62,6 @@ def broadcast_if_small(df: DataFrame, n_ids: str = "count(*)") -> DataFrame:
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = broadcast_if_small(ids.select("doc_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+    keys = {"doc_id": docs["doc_id"], "text_hash": text_hash()}
+    ids = broadcast_if_small(ids.select(*(name for name in keys if name in ids.columns)))
+    return docs.join(ids, [keys[name].eqNullSafe(ids[name]) for name in ids.columns], how)

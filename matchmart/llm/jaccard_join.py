@@ -24,6 +24,7 @@ from matchmart.llm.documents import (
     broadcast_if_small,
     drop_documents,
     keep_documents,
+    text_hash,
     texts,
     use_small_batches,
 )
@@ -32,8 +33,11 @@ from matchmart.llm.words import Words, as_sets, shingles
 from matchmart.operators.aggregates import count_by, summarize
 from matchmart.operators.graphs import connected_components
 from matchmart.operators.joins import lookup_optional, lookup_required
+from matchmart.operators.reshape import derive
 from matchmart.sources.scratch import materialize
 
+TILE_SHINGLES = 1 << 19
+
 # The first step looks at this many times the share of its shingles that a set may have alone.
 _SCREEN_MARGIN = 1.6
 # However short, a set takes this much of a tile, which bounds the number of sets in it.
@@ -45,7 +49,7 @@ _NO_ID = 2**63 - 1
 
 
 def link_similar(
-    docs: DataFrame, width: int = 5, percent: int = 80, tile_shingles: int = 1 << 19
+    docs: DataFrame, width: int = 5, percent: int = 80, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -58,45 +62,58 @@ def link_similar(
     gets a result row, also if its id is null or repeated; no rows give no rows. A task holds two
     tiles of about ``tile_shingles`` shingles, and a longer text is still compared whole.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("The width must be positive and the percentage from 1 to 100.")
-    use_small_batches(docs.sparkSession)
-    docs = texts(docs)
-    screened = materialize(_screen(docs, width, percent))
-    members = materialize(
-        keep_documents(docs, screened.where("NOT alone")).mapInArrow(
-            partial(_whole_sets, width=width),
-            "doc_id long, n_shingles long, min_hash long, digest binary, shingles array<long>",
-        )
-    )
-    sets = materialize(_distinct_sets(members))
-    found = _search_cells(sets, _cells(sets, percent), percent, tile_shingles)
-    compared = members.join(_components(sets, found), "digest", "left").selectExpr(
+    compared, alone = _compare(docs, width, percent, tile_shingles)
+    linked = compared.selectExpr(
         "doc_id",
         "n_shingles",
-        f"coalesce(nullif(component_id, {_NO_ID}), doc_id) AS component_id",
+        f"coalesce(nullif(root_id, {_NO_ID}), doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
     )
-    return compared.union(screened.where("alone").selectExpr("doc_id", "n_shingles", "doc_id", "0"))
+    return linked.union(alone.selectExpr("doc_id", "n_shingles", "doc_id", "0"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the least id of each of :func:`link_similar`'s components.
+    """Keep exactly one row of each of :func:`link_similar`'s components: that with the least id.
 
-    All columns stay as they are. Rows that share an id stay or go together, but of those that also
-    share their text, only one stays.
+    All columns stay as they are. A null id comes last, and a tie goes by a hash of the text. Rows
+    that share an id are judged each by its own text. Texts without words are in no component and
+    stay, but rows that repeat both id and text stay only once.
     """
-    fates = summarize(
-        link_similar(docs, width, percent),
-        ["doc_id"],
-        stays="bool_and(doc_id <=> component_id)",
-        n_rows="count(*)",
+    compared, _ = _compare(docs, width, percent, TILE_SHINGLES)
+    counted = count_by(compared, ["doc_id", "text_hash", "root_set", "n_links"])
+    rivals = materialize(counted.where("n_links > 0 OR n_rows > 1"))
+    place = f"struct(coalesce(doc_id, {_NO_ID}), text_hash)"
+    firsts = summarize(rivals, ["root_set"], first_place=f"min({place})")
+    fates = derive(
+        lookup_optional(rivals, firsts, ["root_set"]),
+        stays=f"coalesce({place} = first_place, true)",
     )
     affected = materialize(fates.where("NOT stays OR n_rows > 1"))
     repeated = keep_documents(docs, affected.where("stays")).dropDuplicates(["doc_id", "text"])
     return drop_documents(docs, affected).union(repeated)
 
 
+def _compare(
+    docs: DataFrame, width: int, percent: int, tile_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that were compared in full, with their components, and those proven to be alone."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("The width must be positive and the percentage from 1 to 100.")
+    use_small_batches(docs.sparkSession)
+    screened = materialize(_screen(texts(docs), width, percent))
+    doubtful = keep_documents(texts(docs), screened.where("NOT alone"))
+    members = materialize(
+        doubtful.withColumn("text_hash", text_hash()).mapInArrow(
+            partial(_whole_sets, width=width),
+            "doc_id long, text_hash long, n_shingles long, "
+            "min_hash long, digest binary, shingles array<long>",
+        )
+    )
+    sets = materialize(_distinct_sets(members))
+    found = _search_cells(sets, _cells(sets, percent), percent, tile_shingles)
+    return members.join(_components(sets, found), "digest", "left"), screened.where("alone")
+
+
 def _sets_of(batch: pa.RecordBatch, width: int) -> Ragged:
     return as_sets(shingles(Words.of(batch["text"]).hashes(), width))
 
@@ -113,6 +130,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "text_hash": batch["text_hash"],
                 "n_shingles": sets.lengths,
                 "min_hash": np.append(sets.values.view(np.int64), 0)[sets.offsets[:-1]],
                 "digest": digests,
@@ -277,7 +295,7 @@ def _against_majority(sets: Ragged) -> Ragged:
 
 
 def _components(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Each set's ``digest`` with its documents' ``component_id`` and ``n_links``.
+    """Each set's ``digest`` and ``n_links``, with its component's ``root_id`` and ``root_set``.
 
     A local group's root is its earliest set, so most cells already agree. Only the different roots
     that one set was given remain to be joined up.
@@ -299,5 +317,8 @@ def _components(sets: DataFrame, found: DataFrame) -> DataFrame:
     )
     groups = connected_components(rooted.selectExpr("node", "explode(others)"))
     return lookup_optional(rooted, groups, ["node"]).selectExpr(
-        "digest", "coalesce(component.root_id, node.root_id, first_id) AS component_id", "n_links"
+        "digest",
+        "n_links",
+        "coalesce(component.root_id, node.root_id, first_id) AS root_id",
+        "coalesce(component.root_set, node.root_set, set_id) AS root_set",
     )

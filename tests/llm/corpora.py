@@ -28,7 +28,8 @@ ODD_TEXTS = [
 # Names that the operators give to their own columns.
 CLASHING = (
     "score size copies rank doc stratum weight word hash total shingle shingles digest cell host "
-    "path features probability grams spans candidates has_digit trains row_id ids rules label v"
+    "path features probability grams spans candidates has_digit trains row_id ids rules label v "
+    "text_hash root_set stays"
 ).split()
 
 

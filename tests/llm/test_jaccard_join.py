@@ -80,5 +80,15 @@ def test_dropping_keeps_the_first_of_each_group_and_all_columns(spark, monkeypat
     assert sorted_rows(kept) == [row for row in sorted_rows(docs) if row[0] != 3]
 
 
+def test_one_row_of_each_group_stays_whatever_ids_they_share(spark):
+    one, two, three, four, five = (prose(random.Random(seed), 104) for seed in range(5))
+    stay = [(3, one), (5, two), (None, three), (None, four)]
+    go = [(5, one), (None, one), (6, two), (None, four)]
+    tied = [(7, five), (7, f"{five} more")]
+    kept = rows_of(drop_near_duplicates(table(spark, go + tied + stay)), "doc_id", "text")
+    assert len(kept) == len(stay) + 1
+    assert set(stay) < set(kept) < {*stay, *tied}
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(link_similar(documents(spark, []))) == []
