@@ -33,7 +33,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that holds an item of the ``benchmark`` table, and all rows of its id."""
+    """Drop each document that holds an item of the ``benchmark`` table; without items, none."""
     return drop_contaminated(docs, TableFolder(spark, sf_dir)["benchmark"])
 
 
