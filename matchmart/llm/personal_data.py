@@ -28,6 +28,8 @@ from matchmart.sources.scratch import materialize
 KINDS = (*CHECKED_KINDS, *LEARNED_KINDS)
 
 _CONTEXT_CHARS = 40
+# What a checked span leaves of an added one is reported if it has this many characters.
+_LEAST_REST = 7
 # A candidate's features are its kind, and the bands of its length and of its share of digits.
 _BANDS = 4
 _N_FEATURES = len(KINDS) + 2 * _BANDS
@@ -48,8 +50,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     A span has its ``kind``, its ``start`` from 0 and exclusive ``end`` in code points, and whether
     it is ``checked``: a valid email or IP address, card number or international phone number.
     Those are always reported. The classifier adds spelt-out email contacts, street addresses,
-    secrets, other identifying numbers and names, where they overlap no checked span. Spans are in
-    order of their start, and ties in the order of :data:`KINDS`.
+    secrets, other identifying numbers and names, as far as they lie outside the checked spans.
+    Spans are in order of their start, and ties in the order of :data:`KINDS`.
 
     Whole texts are searched, and a null or empty one has no spans. Every row gets a result row,
     also a repeated one or one without an id; no rows give no rows.
@@ -169,13 +171,29 @@ def _log_odds(span: Column, model: SpanModel) -> Column:
 
 
 def _without_overlaps(spans: Column) -> Column:
-    """Of spans in order of their start, the checked ones and those that overlap no other."""
+    """Of spans in order of their start, the checked ones and what those leave of the added ones.
 
-    def keep(reach: Column) -> Column:
-        def stays(span: Column, i: Column) -> Column:
-            overlaps = (F.get(reach, i - 1) > span.start) | (F.get(spans, i + 1).start < span.end)
-            return span.checked | ~overlaps.eqNullSafe(True)
+    A card number right behind an IP address is one candidate with it, and must not vanish. Added
+    spans never overlap each other, so between two starts only the latest of them can be open.
+    """
+
+    def state(covered_to: Column, added: Column) -> Column:
+        return F.struct(covered_to.alias("covered_to"), added.alias("added"))
+
+    def own_state(span: Column) -> Column:
+        return state(F.when(span.checked, span.end), F.when(~span.checked, span))
+
+    def carry(earlier: Column, own: Column) -> Column:
+        covered_to = F.greatest(earlier.covered_to, own.covered_to)
+        return state(covered_to, F.coalesce(own.added, earlier.added))
 
-        return F.filter(spans, stays)
+    def pieces(so_far: Column, i: Column) -> Column:
+        span, added = spans[i], so_far.added
+        start = F.greatest(span.start, so_far.covered_to)
+        end = F.least(added.end, F.get(spans, i + 1).start)
+        is_enough = end - start >= F.least(added.end - added.start, F.lit(_LEAST_REST))
+        rest = added.withField("start", start).withField("end", end)
+        return F.array(F.when(span.checked, span), F.when(is_enough, rest))
 
-    return let(running(spans["end"], F.greatest), keep)
+    states = running(F.transform(spans, own_state), carry)
+    return F.filter(F.flatten(F.transform(states, pieces)), lambda piece: piece.isNotNull())

@@ -73,6 +73,11 @@ def test_the_classifier_adds_private_spans_and_leaves_look_alikes(spark):
             ("number", "4111111111111112"),
             ("number", "000-12-3456"),
         ],
+        "From 192.0.2.100 4111111111111111 192.0.2.7 12": [
+            ("ip", "192.0.2.100"),
+            ("number", " 4111111111111111 "),
+            ("ip", "192.0.2.7"),
+        ],
         'password = "madeup4tests"': [("secret", "madeup4tests")],
         "On 2021-03-04 the Green Valley had 12 000 000 ants, ISBN 978-0-00-000000-2.": [],
         "See the John Antler Museum, order 1234567, and pi is 3.14159265 in utf8codec.": [],
