@@ -11,6 +11,8 @@ from matchmart.plans.dimensions import Dimensions
 from matchmart.sources.tables import Tables
 
 Builders = dict[str, Callable[[], DataFrame]]
+# Opens one of a layer's own tables by name, once it is written.
+Stored = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class Layer:
     name: str
     tables: Mapping[str, TableSpec]
     from_feeds: Callable[[Tables, Dimensions], Builders]
-    from_stored: Callable[[Tables], Builders] | None = None
+    from_stored: Callable[[Stored], Builders] | None = None
 
 
 def _normalized_model(feeds: Tables, shared: Dimensions) -> Builders:
@@ -58,14 +60,16 @@ def _warehouse_base(feeds: Tables, shared: Dimensions) -> Builders:
     }
 
 
-def _star(stored: Tables) -> Builders:
-    matches, lines = stored["fact_match"], stored["fact_player_map"]
-    played = stored["fact_match_map"]
+def _star(stored: Stored) -> Builders:
+    def reading(build: Callable[..., DataFrame], *names: str) -> Callable[[], DataFrame]:
+        return lambda: build(*map(stored, names))
+
+    matches, played, lines = "fact_match", "fact_match_map", "fact_player_map"
     return {
-        "dim_date": lambda: warehouse.dim_date(matches),
-        "dim_player": lambda: warehouse.dim_player(lines),
-        "fact_team_map_result": lambda: warehouse.fact_team_map_result(matches, played),
-        "fact_player_map_star": lambda: warehouse.fact_player_map_star(matches, lines),
+        "dim_date": reading(warehouse.dim_date, matches),
+        "dim_player": reading(warehouse.dim_player, lines),
+        "fact_team_map_result": reading(warehouse.fact_team_map_result, matches, played),
+        "fact_player_map_star": reading(warehouse.fact_player_map_star, matches, lines),
     }
 
 
