@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from matchmart.jobs.screening import screen_feeds
 from matchmart.jobs.version_changes import compare_versions
 from matchmart.plans.catalog import TableSpec
 from matchmart.plans.layers import DWH, Layer
@@ -34,6 +35,14 @@ def written(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def large_files(spark):
+    """A session in which no file looks small enough to be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    return session
+
+
 def test_versions_are_paired_only_within_the_matches_that_differ(spark, written, tmp_path):
     facts = TableSpec("match_id bigint, map_id bigint, a int, b int", key=("match_id", "map_id"))
     specs = {"dim_team": DWH.tables["dim_team"], "dim_map": DWH.tables["dim_map"], "facts": facts}
@@ -55,3 +64,10 @@ def test_versions_are_paired_only_within_the_matches_that_differ(spark, written,
     changed = sorted_rows(output["facts"], "match_id", "map_name", "before.a", "after.a")
     assert changed == [(2, "Cave", 7, None), (3, "Cave", 1, 2), (3, "Dock", 2, 1)]
     assert written[output.table_path("facts")].count("Join type: LeftSemi") == 2
+
+
+def test_screening_leaves_sound_rows_where_they_are(large_files, written, example_dir, tmp_path):
+    screen_feeds(large_files, example_dir, str(tmp_path))
+    (kept,) = (plan for path, plan in written.items() if re.search(r"screened/\w+/players", path))
+    assert "BroadcastHashJoin LeftAnti" in kept
+    assert "Exchange" not in kept.partition("Union")[0]
