@@ -9,6 +9,7 @@ from matchmart.jobs.screening import screen_feeds
 from matchmart.jobs.version_changes import compare_versions
 from matchmart.plans.catalog import TableSpec
 from matchmart.plans.layers import DWH, Layer
+from matchmart.sources.csv_files import read_text_csv, write_text_csv
 from matchmart.sources.tables import TableFolder
 from tests.comparing import sorted_rows
 
@@ -71,3 +72,11 @@ def test_screening_leaves_sound_rows_where_they_are(large_files, written, exampl
     (kept,) = (plan for path, plan in written.items() if re.search(r"screened/\w+/players", path))
     assert "BroadcastHashJoin LeftAnti" in kept
     assert "Exchange" not in kept.partition("Union")[0]
+
+
+def test_compressed_csv_reads_back_as_the_same_text(spark, tmp_path):
+    rows = [("1", 'a\n"b", '), ("2", ""), ("3", None)]
+    folder = tmp_path / "out"
+    write_text_csv(spark.createDataFrame(rows, "n string, cell string"), str(folder), "gzip")
+    assert {file.suffix for file in folder.glob("part-*")} == {".gz"}
+    assert sorted_rows(read_text_csv(spark, str(folder))) == rows
