@@ -6,6 +6,7 @@ keeps only the rows that also have those values; ``extra`` adds expressions over
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,12 @@ from matchmart.operators.reshape import (
     derive,
     keep_all_present,
     mirror_sides,
+    union_all,
     unpivot_groups,
     unpivot_indexed,
 )
 from matchmart.sources.feeds import (
+    FEED_NAMES,
     LAYOUTS,
     MAP_SLOTS,
     PLAYER_STATS,
@@ -38,6 +41,16 @@ LINEUP_SIZE = 5
 IS_MAP = f"map_name <> '{UNUSED_VETO_STEP}'"
 
 _HAS_VALUES = [has_value(value, Kind.INTEGER) for value in ("t1_value", "t2_value")]
+_HAS_BOTH_TEAMS = "team_1 IS NOT NULL AND team_2 IS NOT NULL"
+
+
+class AllBut(NamedTuple):
+    """A choice of matches, given by the ids that it leaves out."""
+
+    ids: DataFrame
+
+
+Matches = DataFrame | AllBut
 
 
 def typed(
@@ -76,13 +89,26 @@ def paired_matches(picks: DataFrame) -> DataFrame:
 
 def match_ids(picks: DataFrame) -> DataFrame:
     """Each match id once, and whether it is among the :func:`paired_matches`."""
-    both_teams = "bool_or(team_1 IS NOT NULL AND team_2 IS NOT NULL)"
-    return summarize(matches(picks), MATCH, paired=both_teams)
+    return summarize(matches(picks), MATCH, paired=f"bool_or({_HAS_BOTH_TEAMS})")
+
+
+def stray_match_ids(feeds: Tables) -> DataFrame:
+    """The ids in any feed that no :func:`paired_matches` have; ``known`` if picks lists them."""
+
+    def mentions(feed: str) -> DataFrame:
+        known, paired = ("true", _HAS_BOTH_TEAMS) if feed == "picks" else ("false", "false")
+        rows = typed(feeds[feed], feed, MATCH, only=TEAMS if feed == "picks" else [])
+        return rows.selectExpr(*MATCH, f"{known} AS known", f"{paired} AS paired")
+
+    ids = collapse_max(union_all(map(mentions, FEED_NAMES)), MATCH, "known", "paired")
+    return ids.where("NOT paired").drop("paired")
 
 
-def of_matches(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose match is among some of the :func:`match_ids`."""
-    return df.join(forget_partitioning(ids), list(MATCH), "left_semi")
+def of_matches(df: DataFrame, chosen: Matches) -> DataFrame:
+    """Of rows that have a match id, those whose match is among the chosen ones."""
+    if isinstance(chosen, AllBut):
+        return df.join(forget_partitioning(chosen.ids), list(MATCH), "left_anti")
+    return df.join(forget_partitioning(chosen), list(MATCH), "left_semi")
 
 
 def dated_matches(picks: DataFrame) -> DataFrame:

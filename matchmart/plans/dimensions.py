@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.functions.cells import clean_text
 from matchmart.operators.aggregates import collapse_max, distinct_rows
-from matchmart.operators.joins import lookup_roles
+from matchmart.operators.joins import as_lookup, lookup_roles
 from matchmart.operators.keys import assign_keys
 from matchmart.operators.reshape import derive, gather_values, union_all
-from matchmart.plans.cleaned import match_ids, typed
+from matchmart.plans.cleaned import stray_match_ids, typed
 from matchmart.session import concurrently, in_background
 from matchmart.sources.feeds import FEED_NAMES, MAP_SLOTS, VETO_STEPS
 from matchmart.sources.scratch import materialize
@@ -34,17 +34,21 @@ MAP_COLUMNS = {
 
 
 class Dimensions(NamedTuple):
-    """The three shared tables, and the :func:`matchmart.plans.cleaned.match_ids`."""
+    """The three shared tables, and the :func:`matchmart.plans.cleaned.stray_match_ids`.
+
+    The matches that a layer leaves out are far fewer than those that it keeps, so their list can
+    go to the feeds' wide rows instead of these being shuffled.
+    """
 
     teams: DataFrame
     maps: DataFrame
     events: DataFrame
-    match_ids: DataFrame
+    strays: DataFrame
 
 
 def build_dimensions(spark: SparkSession, feeds: Tables) -> Dimensions:
     """Compute what the layers share once, for all that will read it."""
-    with in_background(spark, lambda: materialize(match_ids(feeds["picks"]))) as known:
+    with in_background(spark, lambda: as_lookup(stray_match_ids(feeds))) as strays:
         cells = materialize(dimension_cells(feeds).distinct())
 
         def numbered(kind: str) -> DataFrame:
@@ -53,7 +57,7 @@ def build_dimensions(spark: SparkSession, feeds: Tables) -> Dimensions:
 
         built = concurrently(spark, {kind: partial(numbered, kind) for kind in ("team", "map")})
     mentions = cells.where("kind = 'event'").selectExpr("cell AS event_id", "event_name")
-    return Dimensions(built["team"], built["map"], _one_row_per_event(mentions), known.result())
+    return Dimensions(built["team"], built["map"], _one_row_per_event(mentions), strays.result())
 
 
 def dimension_cells(feeds: Tables) -> DataFrame:

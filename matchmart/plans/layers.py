@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from matchmart.plans import normalized, warehouse
 from matchmart.plans.catalog import DWH_TABLES, REL_TABLES, TableSpec
+from matchmart.plans.cleaned import AllBut
 from matchmart.plans.dimensions import Dimensions
 from matchmart.sources.tables import Tables
 
@@ -30,7 +31,8 @@ class Layer:
 
 
 def _normalized_model(feeds: Tables, shared: Dimensions) -> Builders:
-    teams, maps, events, known = shared
+    teams, maps, events, strays = shared
+    known = AllBut(strays.where("NOT known"))
     return {
         "team": lambda: teams,
         "map": lambda: maps,
@@ -46,8 +48,8 @@ def _normalized_model(feeds: Tables, shared: Dimensions) -> Builders:
 
 
 def _warehouse_base(feeds: Tables, shared: Dimensions) -> Builders:
-    teams, maps, events, known = shared
-    paired = known.where("paired")
+    teams, maps, events, strays = shared
+    paired = AllBut(strays)
     return {
         "dim_team": lambda: teams,
         "dim_map": lambda: maps,

@@ -3,7 +3,7 @@
 A match exists as soon as a picks row gives its id, and labels are resolved to slots. No builder
 chooses among repeated rows: they all stay, and validation then refuses the layer. Ids are looked
 up before a row fans out, and the names stay beside them until the table is stored. ``known``
-holds the ids of the matches that exist.
+stands for the matches that exist.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from matchmart.functions.outcomes import resolve_slot, winner_by_name
 from matchmart.operators.joins import forget_partitioning, keep_with_parent, lookup_optional
 from matchmart.operators.reshape import derive, keep_all_present, unpivot_sides
 from matchmart.plans import cleaned
-from matchmart.plans.cleaned import MATCH, PLAYED_MAP, of_matches
+from matchmart.plans.cleaned import MATCH, PLAYED_MAP, Matches, of_matches
 from matchmart.plans.dimensions import with_map_id, with_team_ids
 from matchmart.sources.tables import Tables
 
@@ -40,7 +40,7 @@ def match_team(feeds: Tables, teams: DataFrame) -> DataFrame:
     return with_team_ids(keep_all_present(judged, "team_name"), teams, team_id="team_name")
 
 
-def match_map(feeds: Tables, known: DataFrame, maps: DataFrame) -> DataFrame:
+def match_map(feeds: Tables, known: Matches, maps: DataFrame) -> DataFrame:
     """The played maps of known matches, with the winner and the starting side as slots."""
     labelled = cleaned.played_maps(
         feeds["results"],
@@ -63,7 +63,7 @@ def veto_action(match_rows: DataFrame, teams: DataFrame, maps: DataFrame) -> Dat
     return with_map_id(steps.where("team_name IS NOT NULL OR action_type = 'decider'"), maps)
 
 
-def economy_round(feeds: Tables, known: DataFrame, maps: DataFrame) -> DataFrame:
+def economy_round(feeds: Tables, known: Matches, maps: DataFrame) -> DataFrame:
     """The rounds of those maps that have a result in a known match, with the winner as a slot."""
     with_result = cleaned.played_maps(feeds["results"]).select(*PLAYED_MAP)
     played = forget_partitioning(of_matches(with_result, known))
@@ -83,7 +83,7 @@ def player(feeds: Tables) -> DataFrame:
     return rows.select("player_id", "player_name", "country").distinct()
 
 
-def player_map(feeds: Tables, known: DataFrame, teams: DataFrame, maps: DataFrame) -> DataFrame:
+def player_map(feeds: Tables, known: Matches, teams: DataFrame, maps: DataFrame) -> DataFrame:
     """A fielded player's statistics on each map of a known match, even where all are missing."""
     rows = of_matches(cleaned.fielded_players(feeds["players"]), known)
     sides = with_team_ids(

@@ -2,7 +2,7 @@
 
 It is not derived from the normalized model, because it keeps other rows: a match needs both
 teams, a recorded map needs no result, and labels stay text. The star also needs a date.
-``paired`` holds the ids of the matches that have both teams.
+``paired`` stands for the matches that have both teams.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from matchmart.operators.joins import lookup_optional, lookup_required
 from matchmart.operators.keys import date_spine
 from matchmart.operators.reshape import derive, keep_all_present, mirror_sides
 from matchmart.plans import cleaned, normalized
-from matchmart.plans.cleaned import MATCH, of_matches
+from matchmart.plans.cleaned import MATCH, Matches, of_matches
 from matchmart.plans.dimensions import with_map_id, with_team_ids
 from matchmart.sources.tables import Tables
 
@@ -39,19 +39,19 @@ def fact_match(feeds: Tables, teams: DataFrame) -> DataFrame:
     return lookup_optional(sides, cleaned.match_summaries(feeds["results"]), MATCH)
 
 
-def fact_match_map(feeds: Tables, paired: DataFrame, maps: DataFrame) -> DataFrame:
+def fact_match_map(feeds: Tables, paired: Matches, maps: DataFrame) -> DataFrame:
     """The played maps, with cleaned scores and raw labels."""
     return with_map_id(of_matches(cleaned.played_maps(feeds["results"]), paired), maps)
 
 
 def fact_veto_action(
-    feeds: Tables, paired: DataFrame, teams: DataFrame, maps: DataFrame
+    feeds: Tables, paired: Matches, teams: DataFrame, maps: DataFrame
 ) -> DataFrame:
     """The numbered bans, picks and deciders."""
     return normalized.veto_action(of_matches(cleaned.matches(feeds["picks"]), paired), teams, maps)
 
 
-def fact_economy_round(feeds: Tables, paired: DataFrame, maps: DataFrame) -> DataFrame:
+def fact_economy_round(feeds: Tables, paired: Matches, maps: DataFrame) -> DataFrame:
     """The recorded rounds, whether or not their map has a result."""
     recorded = of_matches(cleaned.economy_maps(feeds["economy"]), paired)
     return cleaned.economy_rounds(with_map_id(recorded, maps))
@@ -64,9 +64,7 @@ def player_facts(player_rows: DataFrame, teams: DataFrame, maps: DataFrame) -> D
     return with_map_id(lines, maps)
 
 
-def fact_player_map(
-    feeds: Tables, paired: DataFrame, teams: DataFrame, maps: DataFrame
-) -> DataFrame:
+def fact_player_map(feeds: Tables, paired: Matches, teams: DataFrame, maps: DataFrame) -> DataFrame:
     """Each fielded player's statistics per map, carrying the raw name and country."""
     return player_facts(of_matches(cleaned.fielded_players(feeds["players"]), paired), teams, maps)
 

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrameWriter
 from matchmart.jobs.screening import screen_feeds
 from matchmart.jobs.version_changes import compare_versions
 from matchmart.plans.catalog import TableSpec
+from matchmart.plans.dimensions import build_dimensions
 from matchmart.plans.layers import DWH, Layer
 from matchmart.sources.csv_files import read_text_csv, write_text_csv
+from matchmart.sources.feeds import open_feeds
 from matchmart.sources.tables import TableFolder
+from tests import made_up
 from tests.comparing import sorted_rows
 
 
@@ -80,3 +83,14 @@ def test_compressed_csv_reads_back_as_the_same_text(spark, tmp_path):
     write_text_csv(spark.createDataFrame(rows, "n string, cell string"), str(folder), "gzip")
     assert {file.suffix for file in folder.glob("part-*")} == {".gz"}
     assert sorted_rows(read_text_csv(spark, str(folder))) == rows
+
+
+def test_a_refresh_lists_only_the_matches_that_it_leaves_out(spark, tmp_path):
+    picks = [("1", "Ants", "Bees"), ("2", "Ants", " "), ("3", "Ants", None), ("#3", "Ants", "Bees")]
+    feed_dir = made_up.write_feeds(
+        tmp_path,
+        picks=made_up.table("match_id team_1 team_2", *picks),
+        players=made_up.table("match_id", ("1",), ("4",), ("04",), (None,)),
+    )
+    shared = build_dimensions(spark, open_feeds(spark, feed_dir))
+    assert sorted_rows(shared.strays) == [(2, True), (4, False)]
