@@ -53,7 +53,8 @@ def build_dimensions(spark: SparkSession, feeds: Tables) -> Dimensions:
 
         def numbered(kind: str) -> DataFrame:
             names = cells.where(f"kind = '{kind}'").selectExpr(f"cell AS {kind}_name")
-            return assign_keys(distinct_names(names, f"{kind}_name"), f"{kind}_name", f"{kind}_id")
+            names = distinct_names(names, f"{kind}_name")
+            return as_lookup(assign_keys(names, f"{kind}_name", f"{kind}_id"))
 
         built = concurrently(spark, {kind: partial(numbered, kind) for kind in ("team", "map")})
     mentions = cells.where("kind = 'event'").selectExpr("cell AS event_id", "event_name")

@@ -9,7 +9,7 @@ from matchmart.jobs.screening import screen_feeds
 from matchmart.jobs.version_changes import compare_versions
 from matchmart.plans.catalog import TableSpec
 from matchmart.plans.dimensions import build_dimensions
-from matchmart.plans.layers import DWH, Layer
+from matchmart.plans.layers import DWH, REL, Layer
 from matchmart.sources.csv_files import read_text_csv, write_text_csv
 from matchmart.sources.feeds import open_feeds
 from matchmart.sources.tables import TableFolder
@@ -94,3 +94,11 @@ def test_a_refresh_lists_only_the_matches_that_it_leaves_out(spark, tmp_path):
     )
     shared = build_dimensions(spark, open_feeds(spark, feed_dir))
     assert sorted_rows(shared.strays) == [(2, True), (4, False)]
+
+
+def test_player_lines_and_rounds_get_their_ids_without_a_shuffle(large_files, example_dir):
+    feeds = open_feeds(large_files, example_dir)
+    shared = build_dimensions(large_files, feeds)
+    builders = REL.from_feeds(feeds, shared) | DWH.from_feeds(feeds, shared)
+    for name in ("player_map", "fact_player_map", "fact_economy_round", "fact_veto_action"):
+        assert not columns_into("Exchange", plan_of(builders[name]()))
