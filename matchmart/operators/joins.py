@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from matchmart.operators.reshape import keep_all_present
 from matchmart.sources.scratch import materialize_measured
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
@@ -73,3 +74,10 @@ def keep_with_parent(df: DataFrame, parent: DataFrame, keys: Sequence[str]) -> D
 def keep_without_parent(df: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``parent``; a key with a null occurs nowhere."""
     return df.join(forget_partitioning(parent.select(*keys).distinct()), list(keys), "left_anti")
+
+
+def drop_orphans(df: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`keep_with_parent` for wide rows. While orphans are few, only keys are shuffled."""
+    keyed = keep_all_present(df, *keys)
+    orphans = keep_without_parent(keyed.select(*keys).distinct(), by_shuffle(parent), keys)
+    return keyed.join(as_lookup(orphans), list(keys), "left_anti")

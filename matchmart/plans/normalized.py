@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from matchmart.functions.cells import clean_text
 from matchmart.functions.outcomes import resolve_slot, winner_by_name
-from matchmart.operators.joins import forget_partitioning, keep_with_parent, lookup_optional
+from matchmart.operators.joins import drop_orphans, forget_partitioning, lookup_optional
 from matchmart.operators.reshape import derive, keep_all_present, unpivot_sides
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH, PLAYED_MAP, Matches, of_matches
@@ -68,7 +68,7 @@ def economy_round(feeds: Tables, known: Matches, maps: DataFrame) -> DataFrame:
     with_result = cleaned.played_maps(feeds["results"]).select(*PLAYED_MAP)
     played = forget_partitioning(of_matches(with_result, known))
     economy = cleaned.economy_maps(feeds["economy"], label_1="trim(team_1)", label_2="trim(team_2)")
-    recorded = keep_with_parent(economy, played, PLAYED_MAP)
+    recorded = drop_orphans(economy, played, PLAYED_MAP)
     return derive(
         cleaned.economy_rounds(with_map_id(recorded, maps)),
         team1_value="t1_value",

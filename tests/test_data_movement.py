@@ -102,3 +102,9 @@ def test_player_lines_and_rounds_get_their_ids_without_a_shuffle(large_files, ex
     builders = REL.from_feeds(feeds, shared) | DWH.from_feeds(feeds, shared)
     for name in ("player_map", "fact_player_map", "fact_economy_round", "fact_veto_action"):
         assert not columns_into("Exchange", plan_of(builders[name]()))
+
+
+def test_economy_rows_find_their_results_by_their_keys_alone(large_files, example_dir):
+    feeds = open_feeds(large_files, example_dir)
+    builders = REL.from_feeds(feeds, build_dimensions(large_files, feeds))
+    assert not columns_into("Exchange", plan_of(builders["economy_round"]()))
