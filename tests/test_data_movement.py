@@ -10,6 +10,7 @@ from matchmart.jobs.version_changes import compare_versions
 from matchmart.plans.catalog import TableSpec
 from matchmart.plans.dimensions import build_dimensions
 from matchmart.plans.layers import DWH, REL, Layer
+from matchmart.quality.validation import check_rows
 from matchmart.sources.csv_files import read_text_csv, write_text_csv
 from matchmart.sources.feeds import open_feeds
 from matchmart.sources.tables import TableFolder
@@ -108,3 +109,22 @@ def test_economy_rows_find_their_results_by_their_keys_alone(large_files, exampl
     feeds = open_feeds(large_files, example_dir)
     builders = REL.from_feeds(feeds, build_dimensions(large_files, feeds))
     assert not columns_into("Exchange", plan_of(builders["economy_round"]()))
+
+
+def test_only_doubtful_rounds_are_grouped_by_their_whole_key(spark, written):
+    sound = [(1, 1, n, 1) for n in range(1, 31)] + [(2, 1, 1, 1), (2, 1, 65, 2)]
+    repeated = [(3, 1, 63, 1), (3, 1, 63, 7), (3, 1, 63, 1), (3, 1, 2, 1)]
+    faulty = [(4, 1, 1, 7), (4, 1, 2, None), (5, 1, None, 1), (None, 1, 1, 1), (None, 1, 1, 1)]
+    schema = "match_id bigint, map_id bigint, round_number int, winner_slot smallint"
+    rounds = spark.createDataFrame(sound + repeated + faulty, schema)
+    found = check_rows(rounds, REL.tables["economy_round"]).first()
+    assert found.bad_rows == 7
+    assert found.rules == {
+        "required(match_id)": 2,
+        "required(map_id)": 0,
+        "required(round_number)": 1,
+        "slot(winner_slot)": 2,
+        "unique(match_id, map_id, round_number)": 3,
+    }
+    (crowded,) = written
+    assert sorted_rows(spark.read.parquet(crowded), "match_id") == [(2,), (3,), (None,)]
