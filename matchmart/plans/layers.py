@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from matchmart.operators.joins import by_shuffle
 from matchmart.plans import normalized, warehouse
 from matchmart.plans.catalog import DWH_TABLES, REL_TABLES, TableSpec
 from matchmart.plans.cleaned import AllBut
@@ -66,12 +67,15 @@ def _star(stored: Stored) -> Builders:
     def reading(build: Callable[..., DataFrame], *names: str) -> Callable[[], DataFrame]:
         return lambda: build(*map(stored, names))
 
+    def joining(build: Callable[..., DataFrame], details: str) -> Callable[[], DataFrame]:
+        return lambda: build(by_shuffle(stored(matches)), stored(details))
+
     matches, played, lines = "fact_match", "fact_match_map", "fact_player_map"
     return {
         "dim_date": reading(warehouse.dim_date, matches),
         "dim_player": reading(warehouse.dim_player, lines),
-        "fact_team_map_result": reading(warehouse.fact_team_map_result, matches, played),
-        "fact_player_map_star": reading(warehouse.fact_player_map_star, matches, lines),
+        "fact_team_map_result": joining(warehouse.fact_team_map_result, played),
+        "fact_player_map_star": joining(warehouse.fact_player_map_star, lines),
     }
 
 

@@ -128,3 +128,13 @@ def test_only_doubtful_rounds_are_grouped_by_their_whole_key(spark, written):
     }
     (crowded,) = written
     assert sorted_rows(spark.read.parquet(crowded), "match_id") == [(2,), (3,), (None,)]
+
+
+@pytest.mark.parametrize("name", ["fact_team_map_result", "fact_player_map_star"])
+def test_the_stored_star_broadcasts_no_match_headers(spark, name):
+    def stored(table):
+        cells = (f"NULL AS {c}" for c in DWH.tables[table].columns if not c.startswith("match_"))
+        match = ("id AS match_id", "current_date() AS match_date", "'Ants' AS match_winner")
+        return DWH.tables[table].stored(spark.range(3).selectExpr(*match, *cells))
+
+    assert "Broadcast" not in plan_of(DWH.from_stored(stored)[name]())
