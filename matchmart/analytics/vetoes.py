@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from matchmart.operators.aggregates import distinct_rows, summarize
-from matchmart.operators.joins import keep_with_parent, lookup_optional, lookup_required
+from matchmart.operators.joins import by_shuffle, keep_with_parent, lookup_optional, lookup_required
 from matchmart.operators.reshape import derive, unpivot_sides
 from matchmart.plans import cleaned
 from matchmart.plans.cleaned import MATCH, PLAYED_MAP
@@ -40,7 +40,7 @@ def preferences(match_rows: DataFrame) -> DataFrame:
 
 def with_pickers(scored: DataFrame, match_rows: DataFrame) -> DataFrame:
     """Add ``picked_1`` and ``picked_2``: whether that team, found by name, picked the map."""
-    picked = choices(match_rows)
+    picked = by_shuffle(choices(match_rows))
     for slot in (1, 2):
         team = f"team_{slot}"
         by_team = picked.selectExpr(*PLAYED_MAP, f"team_name AS {team}", f"true AS picked_{slot}")
@@ -53,9 +53,9 @@ def win_rate_by_origin(scored: DataFrame, match_rows: DataFrame) -> DataFrame:
     deciders = distinct_rows(match_rows, "match_id", "left_over").selectExpr(
         "match_id", "left_over AS map_name", "true AS is_decider"
     )
-    vetoed = with_pickers(keep_with_parent(scored, match_rows, MATCH), match_rows)
+    vetoed = with_pickers(keep_with_parent(scored, by_shuffle(match_rows), MATCH), match_rows)
     sides = unpivot_sides(
-        lookup_optional(vetoed, deciders, PLAYED_MAP),
+        lookup_optional(vetoed, by_shuffle(deciders), PLAYED_MAP),
         team_name=("team_1", "team_2"),
         won=("result_1 > result_2", "result_2 > result_1"),
         by_own=("picked_1", "picked_2"),

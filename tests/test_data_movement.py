@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from matchmart.cli import feed_queries
 from matchmart.jobs.screening import screen_feeds
 from matchmart.jobs.version_changes import compare_versions
 from matchmart.plans.catalog import TableSpec
@@ -138,3 +139,15 @@ def test_the_stored_star_broadcasts_no_match_headers(spark, name):
         return DWH.tables[table].stored(spark.range(3).selectExpr(*match, *cells))
 
     assert "Broadcast" not in plan_of(DWH.from_stored(stored)[name]())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "own_pick_win_rate",
+    ],
+)
+def test_no_table_that_grows_with_the_matches_is_broadcast(spark, written, example_dir, name):
+    plan = plan_of(feed_queries()[name](spark, example_dir))
+    broadcast = columns_into("BroadcastExchange", plan, *written.values())
+    assert not broadcast & {"match_id", "team_name", "team_1", "team_2"}
