@@ -7,7 +7,7 @@ from matchmart.analytics.teams import sum_of_earlier_days
 from matchmart.functions.ratios import clamp
 from matchmart.models.regression import fit_logistic
 from matchmart.operators.aggregates import count_by, summarize
-from matchmart.operators.joins import lookup_optional
+from matchmart.operators.joins import by_shuffle, lookup_optional
 from matchmart.operators.ordered import BEFORE_THIS_ROW, UP_TO_THIS_ROW, over
 from matchmart.operators.reshape import derive, unpivot_sides
 from matchmart.plans import cleaned
@@ -37,7 +37,7 @@ def forecast_map_winners(feeds: Tables) -> DataFrame:
     decided = cleaned.dated_scored_maps(feeds).where("result_1 <> result_2")
     ranks = cleaned.match_summaries(feeds["results"]).select("match_id", "rank_1", "rank_2")
     vetoed = vetoes.with_pickers(decided, cleaned.matches(feeds["picks"]))
-    known = lookup_optional(vetoed, ranks, MATCH)
+    known = lookup_optional(vetoed, by_shuffle(ranks), MATCH)
     maps, span = materialize_measured(known, year=_LATEST_YEAR)
     examples = materialize(_with_form(_with_form(maps, maps, "form"), maps, "map_form", "map_name"))
     earlier = examples.where(f"year(match_date) < {span['year']}")
@@ -57,7 +57,7 @@ def _with_form(examples: DataFrame, maps: DataFrame, out: str, *per: str) -> Dat
     form = days.selectExpr(*keys, "match_date", f"{margin} / ({played} + {_PRIOR_MAPS})")
     for slot in (1, 2):
         on = [f"team_{slot}", *per, "match_date"]
-        examples = lookup_optional(examples, form.toDF(*on, f"{out}_{slot}"), on)
+        examples = lookup_optional(examples, by_shuffle(form.toDF(*on, f"{out}_{slot}")), on)
     return examples
 
 

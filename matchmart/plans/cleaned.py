@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from matchmart.functions.cells import Kind, clean, clean_int, has_value
 from matchmart.operators.aggregates import collapse_max, summarize, top_k_by
-from matchmart.operators.joins import forget_partitioning, lookup_required
+from matchmart.operators.joins import by_shuffle, forget_partitioning, lookup_required
 from matchmart.operators.reshape import (
     derive,
     keep_all_present,
@@ -128,7 +128,8 @@ def meetings(picks: DataFrame) -> DataFrame:
 def with_match_date(df: DataFrame, picks: DataFrame) -> DataFrame:
     """Add the earliest picks date of each row's match; rows of undated matches are dropped."""
     dates = summarize(matches(picks), MATCH, match_date="min(match_date)")
-    return forget_partitioning(lookup_required(df, keep_all_present(dates, "match_date"), MATCH))
+    dated = by_shuffle(keep_all_present(dates, "match_date"))
+    return forget_partitioning(lookup_required(df, dated, MATCH))
 
 
 def veto_steps(match_rows: DataFrame, **of_team: str) -> DataFrame:
