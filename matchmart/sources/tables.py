@@ -13,6 +13,8 @@ from matchmart.session import concurrently
 from matchmart.sources.files import StoragePath
 
 SUFFIX = ".parquet"
+# Every version of a table is kept, so tables are packed tightly unless the session names a codec.
+_CODEC = "spark.sql.parquet.compression.codec"
 
 Tables = Mapping[str, DataFrame]
 
@@ -67,7 +69,8 @@ class TableFolder(Tables):
 
     def write(self, name: str, df: DataFrame) -> int:
         """Add a new table and return its number of rows. No table is ever overwritten."""
-        self._opened[name], measured = write_measured(df, self.table_path(name), n_rows="count(*)")
+        path, layout = self.table_path(name), Layout(codec=self.spark.conf.get(_CODEC, "zstd"))
+        self._opened[name], measured = write_measured(df, path, layout, n_rows="count(*)")
         return measured["n_rows"]
 
     def write_all(self, tables: Tables) -> dict[str, int]:

@@ -152,3 +152,13 @@ def test_no_table_that_grows_with_the_matches_is_broadcast(spark, written, examp
     plan = plan_of(feed_queries()[name](spark, example_dir))
     broadcast = columns_into("BroadcastExchange", plan, *written.values())
     assert not broadcast & {"match_id", "team_name", "team_1", "team_2"}
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path):
+    session = spark.newSession()
+    folder = TableFolder(session, tmp_path)
+    folder.write("tight", session.range(1))
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    folder.write("named", session.range(1))
+    assert folder["tight"].inputFiles()[0].endswith(".zstd.parquet")
+    assert folder["named"].inputFiles()[0].endswith(".snappy.parquet")
