@@ -13,7 +13,8 @@ from matchmart.plans.dimensions import build_dimensions
 from matchmart.plans.layers import DWH, REL, Layer
 from matchmart.quality.validation import check_rows
 from matchmart.sources.csv_files import read_text_csv, write_text_csv
-from matchmart.sources.feeds import open_feeds
+from matchmart.sources.feeds import FEED_NAMES, open_feeds
+from matchmart.sources.files import StoragePath
 from matchmart.sources.tables import TableFolder
 from tests import made_up
 from tests.comparing import sorted_rows
@@ -162,3 +163,18 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp
     folder.write("named", session.range(1))
     assert folder["tight"].inputFiles()[0].endswith(".zstd.parquet")
     assert folder["named"].inputFiles()[0].endswith(".snappy.parquet")
+
+
+def test_larger_feeds_get_more_tasks_instead_of_larger_ones(spark, example_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    cores = spark.sparkContext.defaultParallelism
+
+    def tasks_of_a_grouping():
+        open_feeds(session, example_dir)
+        return session.range(50_000).selectExpr("-id").distinct().rdd.getNumPartitions()
+
+    assert tasks_of_a_grouping() <= 2 * cores
+    size = sum(StoragePath(spark, f"{example_dir}/{feed}.parquet").size() for feed in FEED_NAMES)
+    monkeypatch.setattr("matchmart.session.INPUT_BYTES_PER_TASK", size // (8 * cores))
+    assert tasks_of_a_grouping() >= 4 * cores
