@@ -179,3 +179,12 @@ def test_larger_feeds_get_more_tasks_instead_of_larger_ones(spark, example_dir,
     size = sum(StoragePath(spark, f"{example_dir}/{feed}.parquet").size() for feed in FEED_NAMES)
     monkeypatch.setattr("matchmart.session.INPUT_BYTES_PER_TASK", size // (8 * cores))
     assert tasks_of_a_grouping() >= 4 * cores
+
+
+def test_larger_feeds_are_scanned_in_more_pieces(spark, example_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    monkeypatch.setattr("matchmart.session.INPUT_BYTES_PER_TASK", 100)
+    players = open_feeds(session, example_dir)["players"]
+    size = StoragePath(spark, f"{example_dir}/players.parquet").size()
+    assert players.rdd.getNumPartitions() >= size // 100
