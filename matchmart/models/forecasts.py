@@ -76,9 +76,8 @@ def forecast_picks(picks: DataFrame, half_life_days: int = 365) -> DataFrame:
     of_team = favourites.selectExpr("chooser AS team_name", "match_date", "favourite AS own")
     of_all = favourites.where("chooser IS NULL").select("match_date", "favourite")
     held_out = choices.where(f"year(match_date) = {span['year']}")
-    informed = lookup_optional(
-        lookup_optional(held_out, of_team, ["team_name", "match_date"]), of_all, ["match_date"]
-    )
+    with_own = lookup_optional(held_out, by_shuffle(of_team), ["team_name", "match_date"])
+    informed = lookup_optional(with_own, of_all, ["match_date"])
     return informed.selectExpr(
         "match_id", "team_name", "map_name", "coalesce(own, favourite) AS predicted_map"
     )
