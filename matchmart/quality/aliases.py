@@ -99,14 +99,15 @@ def resolve_aliases(
         fielded.selectExpr("player_id", "match_id", "name AS team_name").distinct()
     )
     usage = sum_by(spellings, ["folded"], "mentions")
-    rivals = sides.where("name <> rival").select("name", "rival").toDF(*_PAIR)
+    rivals = materialize(distinct_rows(sides.where("name <> rival"), "name", "rival").toDF(*_PAIR))
+    squads = materialize(count_by(players, ["team_name", "player_id"]))
 
     def unless(others: DataFrame, pairs: DataFrame) -> DataFrame:
         return keep_without_parent(pairs, others, _PAIR)
 
-    lookalikes = _stand_ins(sides).unionByName(_typos(usage, players))
+    lookalikes = _stand_ins(sides).unionByName(_typos(usage, squads))
     lookalikes = materialize(_rarer_first(unless(rivals, lookalikes), usage))
-    misspellings = unless(_separate_squads(lookalikes, players, dates), lookalikes)
+    misspellings = unless(_separate_squads(lookalikes, squads, players, dates), lookalikes)
     rebrands = unless(rivals, _rebrands(players, dates, max_pause_days))
     links = materialize(_towards_best_known(misspellings).unionByName(rebrands))
     return _name_the_teams(spellings, *_part_rivals(links, rivals, usage))
@@ -154,9 +155,10 @@ def _stand_ins(sides: DataFrame) -> DataFrame:
     return covered.selectExpr(*_PAIR, "'same_match' AS evidence")
 
 
-def _separate_squads(pairs: DataFrame, players: DataFrame, dates: DataFrame) -> DataFrame:
+def _separate_squads(
+    pairs: DataFrame, squads: DataFrame, players: DataFrame, dates: DataFrame
+) -> DataFrame:
     """The pairs that play over the same dates, ``first`` with a line-up mostly of its own."""
-    squads = count_by(players, ["team_name", "player_id"])
     members = distinct_rows(pairs, *_PAIR).join(squads.toDF("first", "player_id", "n"), "first")
     other_squads = squads.toDF("second", "player_id", "n_other")
     compared = summarize(
@@ -173,9 +175,9 @@ def _separate_squads(pairs: DataFrame, players: DataFrame, dates: DataFrame) ->
     return dated.where("differ AND coalesce(a[0] <= b[1] AND b[0] <= a[1], true)")
 
 
-def _typos(usage: DataFrame, players: DataFrame) -> DataFrame:
+def _typos(usage: DataFrame, squads: DataFrame) -> DataFrame:
     """Names that are one edit apart and have a player in common."""
-    squads = distinct_rows(players, "team_name", "player_id")
+    squads = squads.select("team_name", "player_id")
     pairs = _rarer_first(one_edit_pairs(usage, "folded"), usage)
     members = pairs.join(squads.toDF("first", "player_id"), "first")
     shared = keep_with_parent(members, squads.toDF("second", "player_id"), ["second", "player_id"])

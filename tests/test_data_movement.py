@@ -189,3 +189,9 @@ def test_larger_feeds_are_scanned_in_more_pieces(spark, example_dir, monkeypatch
     players = open_feeds(session, example_dir)["players"]
     size = StoragePath(spark, f"{example_dir}/players.parquet").size()
     assert players.rdd.getNumPartitions() >= size // 100
+
+
+def test_aliases_group_the_appearances_into_squads_once(spark, written, example_dir):
+    feed_queries()["merge_team_aliases"](spark, example_dir)
+    by_squad = r"Keys \[2\]: \[team_name#\d+, player_id#"
+    assert sum(bool(re.search(by_squad, plan)) for plan in written.values()) == 1
