@@ -5,11 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from matchmart.functions.cells import Kind, clean_id, clean_text, has_value
-from matchmart.operators.aggregates import summarize
-from matchmart.operators.joins import forget_partitioning, keep_with_parent
+from matchmart.operators.aggregates import count_by, summarize
+from matchmart.operators.joins import by_shuffle, forget_partitioning, lookup_required
 from matchmart.operators.reshape import union_all, unpivot_named
 from matchmart.plans import cleaned, dimensions, normalized
-from matchmart.plans.cleaned import PLAYED_MAP, TEAMS, of_matches
+from matchmart.plans.cleaned import MATCH, PLAYED_MAP, TEAMS, of_matches
 from matchmart.sources.feeds import MAP_SLOTS, VETO_STEPS
 from matchmart.sources.tables import Tables
 
@@ -18,11 +18,17 @@ def normalized_counts(feeds: Tables) -> DataFrame:
     """The ``table_name`` and ``n_rows`` of each of the ten tables.
 
     Tables that come from the same feed rows are counted in one aggregate, by counting cells rather
-    than unpivoting them. All detail rows are held against one shared set of match ids.
+    than unpivoting them. All detail rows are held against one shared set of match ids, rounds and
+    player lines as subtotals.
     """
-    known = cleaned.match_ids(feeds["picks"]).select("match_id")
+    known = by_shuffle(cleaned.match_ids(feeds["picks"]).select("match_id"))
     played = forget_partitioning(of_matches(cleaned.played_maps(feeds["results"]), known))
-    recorded = keep_with_parent(cleaned.economy_maps(feeds["economy"]), played, PLAYED_MAP)
+    rounds = count_by(cleaned.economy_rounds(cleaned.economy_maps(feeds["economy"])), PLAYED_MAP)
+    # Spark may move a semi-join below the subtotals, but leaves an inner join where it is.
+    with_result = by_shuffle(played.select(*PLAYED_MAP).distinct())
+    recorded = lookup_required(rounds, with_result, PLAYED_MAP)
+    slots = _total(has_value(f"map_{slot}", Kind.NAME) for slot in MAP_SLOTS)
+    lines = summarize(cleaned.fielded_players(feeds["players"]), MATCH, n_rows=slots)
     name = f"if(kind = 'event', string({clean_id('cell')}), {clean_text('cell')}) AS name"
     names = dimensions.dimension_cells(feeds).select("kind", "cell").distinct()
     steps = (f"{step.column} IS NOT NULL AND {step.team or 1} IS NOT NULL" for step in VETO_STEPS)
@@ -39,12 +45,9 @@ def normalized_counts(feeds: Tables) -> DataFrame:
                 veto_action=_total(steps),
             ),
             _counts(played, match_map="count(*)"),
-            _counts(cleaned.economy_rounds(recorded), economy_round="count(*)"),
+            _counts(recorded, economy_round="coalesce(sum(n_rows), 0)"),
             _counts(normalized.player(feeds), player="count(*)"),
-            _counts(
-                of_matches(cleaned.fielded_players(feeds["players"]), known),
-                player_map=_total(has_value(f"map_{slot}", Kind.NAME) for slot in MAP_SLOTS),
-            ),
+            _counts(lookup_required(lines, known, MATCH), player_map="coalesce(sum(n_rows), 0)"),
         )
     )
 

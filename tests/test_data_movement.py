@@ -149,6 +149,7 @@ def test_the_stored_star_broadcasts_no_match_headers(spark, name):
         "map_winner_forecast",
         "player_stats_cube",
         "veto_pick_forecast",
+        "rel_table_counts",
     ],
 )
 def test_no_table_that_grows_with_the_matches_is_broadcast(spark, written, example_dir, name):
