@@ -196,3 +196,12 @@ def test_aliases_group_the_appearances_into_squads_once(spark, written, example_
     feed_queries()["merge_team_aliases"](spark, example_dir)
     by_squad = r"Keys \[2\]: \[team_name#\d+, player_id#"
     assert sum(bool(re.search(by_squad, plan)) for plan in written.values()) == 1
+
+
+def test_rating_estimates_raise_the_task_counts_and_lower_none(spark, example_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "100000")
+    monkeypatch.setattr("matchmart.session.INPUT_BYTES_PER_TASK", 1000)
+    feed_queries()["estimate_missing_ratings"](session, example_dir)
+    assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 8
+    assert session.conf.get("spark.sql.files.minPartitionNum") == "100000"
