@@ -3,6 +3,8 @@
 They go through Hadoop's file system, so a path means the same here as it does to Spark.
 """
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,14 @@ class StoragePath:
         """The path in full, with its scheme, for libraries that don't know Spark's defaults."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def mounted_path(self) -> Path | None:
+        """The operating system's path for it, also behind a mount table; None on other storage."""
+        existing, below = self._file_system.makeQualified(self._path), []
+        while not (existing.isRoot() or self._file_system.exists(existing)):
+            existing, below = existing.getParent(), [existing.getName(), *below]
+        location = self._file_system.resolvePath(existing).toUri()
+        return Path(location.getPath(), *below) if location.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
