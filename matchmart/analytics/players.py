@@ -11,7 +11,7 @@ from matchmart.operators.joins import lookup_required
 from matchmart.operators.ordered import find_runs, with_median
 from matchmart.operators.pairs import pairs_sharing
 from matchmart.operators.reshape import derive, keep_all_present, unpivot_named
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import materialize, materialize_in_pieces
 
 COUNTED_STATS = ("kills", "assists", "deaths")
 PLAYER_STAT = ("player_id", "stat")
@@ -20,11 +20,13 @@ PLAYER_STAT = ("player_id", "stat")
 def stats_cube(dated_lines: DataFrame) -> DataFrame:
     """Totals for every subset of year, map and country; a column that is left out is null.
 
-    Lines are summed per player first, so only those sums are copied into the eight subsets.
+    Lines are summed per player first, so only those sums are copied into the eight subsets. They
+    are written down before that, so no task holds both its sums and the sort that dated its lines.
     """
     dimensions = ("year", "map_name", "country")
+    lines = derive(dated_lines, year="year(match_date)", country=text_or_unknown("country"))
     per_player = summarize(
-        derive(dated_lines, year="year(match_date)", country=text_or_unknown("country")),
+        materialize_in_pieces(lines.select(*dimensions, "player_id", "kills", "deaths", "rating")),
         [*dimensions, "player_id"],
         n_lines="count(*)",
         kills="sum(kills)",

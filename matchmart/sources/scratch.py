@@ -12,6 +12,7 @@ from matchmart.sources.files import StoragePath
 from matchmart.sources.tables import Layout, write_measured, write_rows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_PIECE = 200_000
 
 _THIS_RUN = f"matchmart-{uuid.uuid4().hex}"
 
@@ -47,6 +48,16 @@ def materialize(df: DataFrame, layout: Layout = Layout()) -> DataFrame:
     return write_rows(df, scratch_path(df.sparkSession, "rows"), layout)
 
 
+def materialize_in_pieces(df: DataFrame) -> DataFrame:
+    """:func:`materialize` in small files, ahead of a grouping with about as many groups as rows.
+
+    No setting splits a Parquet row group, so a task that groups what it scans holds all groups of
+    a row group, which can have millions of rows. Writing them out takes no such memory, and each
+    task that reads the copy gets only a few of its files.
+    """
+    return materialize(df, Layout(max_rows_per_file=ROWS_PER_PIECE))
+
+
 def materialize_measured(
     df: DataFrame, layout: Layout = Layout(), /, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:

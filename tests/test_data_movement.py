@@ -1,7 +1,9 @@
 """What the jobs shuffle, broadcast and hand to one task once the feeds are large."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -205,3 +207,29 @@ def test_rating_estimates_raise_the_task_counts_and_lower_none(spark, example_di
     feed_queries()["estimate_missing_ratings"](session, example_dir)
     assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 8
     assert session.conf.get("spark.sql.files.minPartitionNum") == "100000"
+
+
+@pytest.mark.parametrize(
+    ("name", "raw_cell", "key"),
+    [
+        ("player_stats_cube", "m1_kills", "player_id"),
+    ],
+)
+def test_a_large_row_group_is_cut_into_pieces_before_it_is_grouped(
+    spark, written, tmp_path, monkeypatch, name, raw_cell, key
+):
+    monkeypatch.setattr("matchmart.sources.scratch.ROWS_PER_PIECE", 10, raising=False)
+    ids = [str(n) for n in range(1, 41)]
+    columns = "match_id player_id map_1 m1_kills m1_assists m1_deaths m1_kast m1_adr m1_rating"
+    line = ("7", "Cave", "20", "3", "15", "70.0", "80.5", "1.1")
+    feed_dir = made_up.write_feeds(
+        tmp_path,
+        picks=made_up.table("match_id date", *((n, "2020-01-05") for n in ids)),
+        economy=made_up.table("match_id _map r1_winner", *((n, "Cave", "Ants") for n in ids)),
+        players=made_up.table(columns, *((n, *line) for n in ids)),
+    )
+    last_plan = plan_of(feed_queries()[name](spark, feed_dir))
+    assert raw_cell not in last_plan
+    (cleaned,) = (path for path, plan in written.items() if raw_cell in plan)
+    assert not re.search(rf"Keys \[\d+\]: .*\b{key}#", written[cleaned])
+    assert [pq.read_metadata(file).num_rows for file in Path(cleaned).glob("part-*")] == [10] * 4
