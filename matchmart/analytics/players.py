@@ -96,7 +96,8 @@ def stat_outliers(lines: DataFrame, min_values: int = 30, max_deviations: int =
 
     The unit is ``mad``, the median distance from the median. Where it is 0, nothing is flagged.
     """
-    values = stat_values(lines, COUNTED_STATS)
+    numbers = lines.select("player_id", "match_id", "map_name", *COUNTED_STATS)
+    values = stat_values(materialize_in_pieces(numbers), COUNTED_STATS)
     distances = derive(
         stat_medians(values).where(f"n_values >= {min_values}"),
         distance="abs(stat_value - median_value)",

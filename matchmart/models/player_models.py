@@ -13,7 +13,7 @@ from matchmart.operators.aggregates import sole_rows, summarize
 from matchmart.operators.ordered import exact_quantiles
 from matchmart.operators.reshape import derive, keep_all_present
 from matchmart.plans.cleaned import player_lines
-from matchmart.sources.scratch import materialize, materialize_measured
+from matchmart.sources.scratch import materialize, materialize_in_pieces, materialize_measured
 
 LINE = ("match_id", "map_name", "player_id")
 RATING_INPUTS = ("kills", "assists", "deaths", "kast", "adr")
@@ -71,7 +71,8 @@ def style_clusters(
     The medians are scaled to unit variance, and any that is the same for all players is ignored.
     """
     lines = _as_doubles(player_lines(player_rows, *STYLE_STATS), STYLE_STATS)
-    medians = stat_medians(stat_values(lines, STYLE_STATS))
+    numbers = materialize_in_pieces(lines.select("player_id", *STYLE_STATS))
+    medians = stat_medians(stat_values(numbers, STYLE_STATS))
     columns = {f"median_{s}": f"max(if(stat = '{s}', median_value, NULL))" for s in STYLE_STATS}
     regulars, spreads = materialize_measured(
         summarize(medians, ["player_id"], n_lines="max(n_values)", **columns).where(

@@ -213,6 +213,8 @@ def test_rating_estimates_raise_the_task_counts_and_lower_none(spark, example_di
     ("name", "raw_cell", "key"),
     [
         ("player_stats_cube", "m1_kills", "player_id"),
+        ("player_style_clusters", "m1_kills", "stat_value"),
+        ("player_stat_outliers", "m1_kills", "stat_value"),
     ],
 )
 def test_a_large_row_group_is_cut_into_pieces_before_it_is_grouped(
