@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.cells import quoted
 from matchmart.functions.ratios import rounded_mean
 from matchmart.operators.reshape import derive, keep_all_present
+from matchmart.sources.scratch import materialize_in_pieces
 
 
 def summarize(df: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -46,7 +47,8 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 def sole_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their key with no other row, not even a copy."""
     others = {column: f"first({column})" for column in df.columns if column not in keys}
-    return summarize(df, keys, _rows="count(*)", **others).where("_rows = 1").drop("_rows")
+    counted = summarize(materialize_in_pieces(df), keys, _rows="count(*)", **others)
+    return counted.where("_rows = 1").drop("_rows")
 
 
 def mean_by(

@@ -215,6 +215,8 @@ def test_rating_estimates_raise_the_task_counts_and_lower_none(spark, example_di
         ("player_stats_cube", "m1_kills", "player_id"),
         ("player_style_clusters", "m1_kills", "stat_value"),
         ("player_stat_outliers", "m1_kills", "stat_value"),
+        ("estimate_missing_ratings", "m1_kills", "player_id"),
+        ("check_rounds_against_scores", "r1_winner", "map_name"),
     ],
 )
 def test_a_large_row_group_is_cut_into_pieces_before_it_is_grouped(
